@@ -33,15 +33,23 @@ def _clean_title(c: str, default: str | None = None) -> str:
     return _title(_strip(v))
 
 
-def _ts(s: str) -> str:
+def _ts_iso_datetime(s: str) -> str:
     iso = "'[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]'"
+    return f"CASE WHEN regexp_full_match({s}, {iso}) THEN try_strptime({s}, '%Y-%m-%d %H:%M:%S') END"
+
+
+def _ts_day_first(s: str) -> str:
     dayfirst = "'[0-9]{2}/[0-9]{2}/[0-9]{4} ([01][0-9]|2[0-3]):[0-5][0-9]'"
+    return f"CASE WHEN regexp_full_match({s}, {dayfirst}) THEN try_strptime({s}, '%d/%m/%Y %H:%M') END"
+
+
+def _ts_iso_date(s: str) -> str:
     isodate = "'[0-9]{4}-[0-9]{2}-[0-9]{2}'"
-    return (
-        f"coalesce(CASE WHEN regexp_full_match({s}, {iso}) THEN try_strptime({s}, '%Y-%m-%d %H:%M:%S') END, "
-        f"CASE WHEN regexp_full_match({s}, {dayfirst}) THEN try_strptime({s}, '%d/%m/%Y %H:%M') END, "
-        f"CASE WHEN regexp_full_match({s}, {isodate}) THEN try_strptime({s}, '%Y-%m-%d') END)"
-    )
+    return f"CASE WHEN regexp_full_match({s}, {isodate}) THEN try_strptime({s}, '%Y-%m-%d') END"
+
+
+def _ts(s: str) -> str:
+    return f"coalesce({_ts_iso_datetime(s)}, {_ts_day_first(s)}, {_ts_iso_date(s)})"
 
 
 _AMOUNT_TEXT = "'[+-]?([0-9]{1,16}(\\.[0-9]*)?|\\.[0-9]+)'"
@@ -100,3 +108,114 @@ transactions AS (
     FROM staged_payments WHERE reason IS NULL
 )
 """
+
+# Outputs of the cleaning jobs, over the WITH clause above.
+CLEAN_ACCOUNT_HOLDERS_SQL = "SELECT * FROM customers"
+CLEAN_PAYMENTS_SQL = "SELECT * FROM transactions"
+
+REJECTED_PAYMENT_ROWS_SQL = """
+SELECT transaction_id, extract_file, line_no, reason FROM staged_payments WHERE reason IS NOT NULL
+"""
+
+REJECTED_HOLDER_ROWS_SQL = """
+SELECT customer_id, extract_file, line_no,
+       CASE WHEN copy_rank > 1 THEN 'duplicate' ELSE 'bad_date' END AS reason
+FROM staged_holders WHERE copy_rank > 1 OR customer_since IS NULL
+"""
+
+ORPHAN_PAYMENTS_SQL = """
+SELECT s.transaction_id, s.customer_id, s.transaction_date, s.amount,
+       s.customer_id IN (SELECT customer_id FROM account_holders) AS holder_in_extract
+FROM staged_payments s WHERE s.reason = 'unknown_holder'
+"""
+
+CLEANING_SUMMARY_SQL = """
+SELECT 'customers' AS table_name, COUNT(*)::BIGINT AS rows_in,
+       (COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT customer_id, age, gender, city, occupation,
+                     account_type, customer_since FROM account_holders)))::BIGINT AS duplicates,
+       COUNT(*) FILTER (WHERE copy_rank > 1)::BIGINT AS removed_duplicates,
+       0::BIGINT AS invalid_amounts, 0::BIGINT AS missing_amounts,
+       COUNT(*) FILTER (WHERE copy_rank = 1 AND customer_since IS NULL)::BIGINT AS bad_dates,
+       0::BIGINT AS orphans,
+       COUNT(*) FILTER (WHERE copy_rank = 1 AND customer_since IS NOT NULL)::BIGINT AS rows_out
+FROM staged_holders
+UNION ALL
+SELECT 'transactions', COUNT(*)::BIGINT,
+       COUNT(*) FILTER (WHERE reason = 'duplicate')::BIGINT,
+       COUNT(*) FILTER (WHERE reason = 'duplicate')::BIGINT,
+       COUNT(*) FILTER (WHERE reason = 'invalid_amount')::BIGINT,
+       COUNT(*) FILTER (WHERE reason = 'missing_amount')::BIGINT,
+       COUNT(*) FILTER (WHERE reason = 'bad_date')::BIGINT,
+       COUNT(*) FILTER (WHERE reason = 'unknown_holder')::BIGINT,
+       COUNT(*) FILTER (WHERE reason IS NULL)::BIGINT
+FROM staged_payments
+"""
+
+LOAD_AND_VALIDATE_SQL = """
+SELECT (SELECT COUNT(*) FROM customers)::BIGINT AS customer_count,
+       (SELECT COUNT(DISTINCT customer_id) FROM customers)::BIGINT AS distinct_customers,
+       (SELECT COUNT(*) FROM transactions)::BIGINT AS transaction_count,
+       (SELECT COUNT(DISTINCT transaction_id) FROM transactions)::BIGINT AS distinct_transactions,
+       (SELECT COUNT(*) FROM transactions WHERE customer_id NOT IN (SELECT customer_id FROM customers))::BIGINT
+           AS orphan_transactions,
+       'PASSED' AS status
+"""
+
+NULL_VIOLATION_REPORT_SQL = """
+SELECT 'customers' AS table_name, column_name, violations::BIGINT AS violations FROM (
+    UNPIVOT (SELECT COUNT(*) FILTER (WHERE customer_id IS NULL) AS customer_id,
+                    COUNT(*) FILTER (WHERE age IS NULL) AS age,
+                    COUNT(*) FILTER (WHERE gender IS NULL) AS gender,
+                    COUNT(*) FILTER (WHERE city IS NULL) AS city,
+                    COUNT(*) FILTER (WHERE occupation IS NULL) AS occupation,
+                    COUNT(*) FILTER (WHERE account_type IS NULL) AS account_type,
+                    COUNT(*) FILTER (WHERE customer_since IS NULL) AS customer_since FROM customers)
+    ON COLUMNS(*) INTO NAME column_name VALUE violations)
+UNION ALL
+SELECT 'transactions', column_name, violations::BIGINT FROM (
+    UNPIVOT (SELECT COUNT(*) FILTER (WHERE transaction_id IS NULL) AS transaction_id,
+                    COUNT(*) FILTER (WHERE customer_id IS NULL) AS customer_id,
+                    COUNT(*) FILTER (WHERE transaction_date IS NULL) AS transaction_date,
+                    COUNT(*) FILTER (WHERE transaction_type IS NULL) AS transaction_type,
+                    COUNT(*) FILTER (WHERE amount IS NULL) AS amount,
+                    COUNT(*) FILTER (WHERE transaction_status IS NULL) AS transaction_status,
+                    COUNT(*) FILTER (WHERE channel IS NULL) AS channel,
+                    COUNT(*) FILTER (WHERE branch IS NULL) AS branch FROM transactions)
+    ON COLUMNS(*) INTO NAME column_name VALUE violations)
+"""
+
+CASCADE_CLOSE_ACCOUNTS_SQL = """
+SELECT c.customer_id, COUNT(t.transaction_id)::BIGINT AS payments_removed,
+       COALESCE(SUM(t.amount), 0)::DECIMAL(18,2) AS value_removed
+FROM customers c LEFT JOIN transactions t ON t.customer_id = c.customer_id
+WHERE c.customer_id IN (SELECT customer_id FROM account_closures)
+GROUP BY c.customer_id
+"""
+
+NIGHTLY_REFRESH_SQL = """
+, kept_customers AS (SELECT * FROM customers WHERE customer_id NOT IN (SELECT customer_id FROM account_closures))
+, kept_transactions AS (SELECT * FROM transactions WHERE customer_id NOT IN (SELECT customer_id FROM account_closures))
+SELECT (SELECT COUNT(*) FROM kept_customers)::BIGINT AS customer_count,
+       (SELECT COUNT(DISTINCT customer_id) FROM kept_customers)::BIGINT AS distinct_customers,
+       (SELECT COUNT(*) FROM kept_transactions)::BIGINT AS transaction_count,
+       (SELECT COUNT(DISTINCT transaction_id) FROM kept_transactions)::BIGINT AS distinct_transactions,
+       (SELECT COUNT(*) FROM kept_transactions
+        WHERE customer_id NOT IN (SELECT customer_id FROM kept_customers))::BIGINT AS orphan_transactions,
+       'PASSED' AS status
+"""
+
+DATE_FORMAT_AUDIT_SQL = f"""
+, classified AS (
+    SELECT CASE
+        WHEN {_strip(_nt('transaction_date'))} IS NULL THEN 'missing'
+        WHEN {_ts_iso_datetime('t')} IS NOT NULL THEN 'iso_datetime'
+        WHEN {_ts_day_first('t')} IS NOT NULL THEN 'day_first'
+        WHEN {_ts_iso_date('t')} IS NOT NULL THEN 'iso_date'
+        ELSE 'unparseable' END AS format,
+        TRY_CAST(substr(t, 1, 2) AS INTEGER) AS first_two
+    FROM (SELECT transaction_date, {_strip(_nt('transaction_date'))} AS t FROM payments)
+)
+SELECT format, COUNT(*)::BIGINT AS rows,
+       COUNT(*) FILTER (WHERE format = 'day_first' AND first_two <= 12)::BIGINT AS ambiguous
+FROM classified GROUP BY format
+"""

@@ -112,3 +112,51 @@ def dormant_holders(holders: DataFrame, payments: DataFrame) -> DataFrame:
             "last_attempt",
         )
     )
+
+
+# DuckDB oracles over tables `customers` and `transactions`.
+CUSTOMER_SEGMENTS_DUCKDB = """
+, spend AS (
+    SELECT customer_id, SUM(amount) AS spend, COUNT(*) AS frequency, MAX(transaction_date) AS last_active
+    FROM transactions WHERE transaction_status = 'Success' GROUP BY customer_id
+), metrics AS (
+    SELECT c.customer_id, c.city, c.occupation, c.account_type,
+           COALESCE(s.spend, 0) AS spend, COALESCE(s.frequency, 0)::BIGINT AS frequency, s.last_active
+    FROM customers c LEFT JOIN spend s ON s.customer_id = c.customer_id
+)
+SELECT customer_id, city, occupation, account_type, spend::DOUBLE AS total_spend, frequency, last_active,
+       CASE WHEN frequency = 0 OR spend = 0 THEN 'Inactive'
+            WHEN spend >= 40000 AND frequency >= 5 THEN 'High Value'
+            WHEN spend >= 5000 OR frequency >= 3 THEN 'Regular'
+            ELSE 'Low Activity' END AS segment
+FROM metrics
+"""
+
+SEGMENT_SUMMARY_DUCKDB = """
+, spend AS (
+    SELECT customer_id, SUM(amount) AS spend, COUNT(*) AS frequency
+    FROM transactions WHERE transaction_status = 'Success' GROUP BY customer_id
+), segmented AS (
+    SELECT COALESCE(s.spend, 0) AS spend, COALESCE(s.frequency, 0) AS frequency,
+           CASE WHEN COALESCE(s.frequency, 0) = 0 OR COALESCE(s.spend, 0) = 0 THEN 'Inactive'
+                WHEN s.spend >= 40000 AND s.frequency >= 5 THEN 'High Value'
+                WHEN s.spend >= 5000 OR s.frequency >= 3 THEN 'Regular'
+                ELSE 'Low Activity' END AS segment
+    FROM customers c LEFT JOIN spend s ON s.customer_id = c.customer_id
+)
+SELECT segment, COUNT(*)::BIGINT AS customer_count,
+       SUM(spend)::DOUBLE AS total_segment_spend,
+       round_even((SUM(spend) / COUNT(*))::DOUBLE, 2) AS avg_spend,
+       round_even(AVG(frequency), 1) AS avg_frequency,
+       round_even(100.0 * COUNT(*) / (SELECT COUNT(*) FROM customers), 2) AS pct_of_customers
+FROM segmented GROUP BY segment
+ORDER BY CASE segment WHEN 'High Value' THEN 1 WHEN 'Regular' THEN 2 WHEN 'Low Activity' THEN 3 ELSE 4 END
+"""
+
+DORMANT_HOLDERS_DUCKDB = """
+SELECT c.customer_id, c.city, c.account_type, c.customer_since,
+       COUNT(t.transaction_id)::BIGINT AS attempts, MAX(t.transaction_date) AS last_attempt
+FROM customers c LEFT JOIN transactions t ON t.customer_id = c.customer_id
+GROUP BY c.customer_id, c.city, c.account_type, c.customer_since
+HAVING COUNT(t.transaction_id) FILTER (WHERE t.transaction_status = 'Success') = 0
+"""

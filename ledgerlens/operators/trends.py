@@ -256,3 +256,110 @@ def summary_cube(payments: DataFrame) -> DataFrame:
         F.coalesce(money_half_even(F.col("success_sum")), F.lit(0.0)).alias("success_value"),
         F.col("failed_count").cast("bigint"),
     )
+
+
+# DuckDB oracles over tables `customers` and `transactions`.
+MONTHLY_ACTIVE_CUSTOMERS_DUCKDB = """
+SELECT strftime(transaction_date, '%Y-%m') AS month,
+       COUNT(DISTINCT customer_id) FILTER (WHERE transaction_status = 'Success')::BIGINT AS active_customers,
+       COUNT(DISTINCT customer_id)::BIGINT AS transacting_customers
+FROM transactions GROUP BY 1 ORDER BY 1
+"""
+
+CUSTOMER_MONTHLY_SPEND_DUCKDB = """
+SELECT customer_id, strftime(transaction_date, '%Y-%m') AS month, COUNT(*)::BIGINT AS txn_count,
+       COUNT(*) FILTER (WHERE transaction_status = 'Success')::BIGINT AS success_count,
+       COALESCE(SUM(amount) FILTER (WHERE transaction_status = 'Success'), 0)::DECIMAL(18,2) AS success_value
+FROM transactions GROUP BY 1, 2
+"""
+
+RETENTION_COHORTS_DUCKDB = """
+, months AS (
+    SELECT DISTINCT customer_id, date_trunc('month', transaction_date)::DATE AS month
+    FROM transactions WHERE transaction_status = 'Success'
+), firsts AS (SELECT customer_id, MIN(month) AS cohort FROM months GROUP BY customer_id)
+SELECT strftime(f.cohort, '%Y-%m') AS cohort_month, date_diff('month', f.cohort, m.month)::INTEGER AS months_since,
+       (SELECT COUNT(*) FROM firsts f2 WHERE f2.cohort = f.cohort)::BIGINT AS cohort_size,
+       COUNT(*)::BIGINT AS active_customers,
+       ROUND(100.0 * COUNT(*) / (SELECT COUNT(*) FROM firsts f2 WHERE f2.cohort = f.cohort), 2) AS retention_pct
+FROM months m JOIN firsts f USING (customer_id)
+GROUP BY f.cohort, m.month ORDER BY 1, 2
+"""
+
+DAILY_CHANNEL_FAILURE_ALERTS_DUCKDB = """
+SELECT CAST(transaction_date AS DATE) AS day, channel, COUNT(*)::BIGINT AS total_transactions,
+       COUNT(*) FILTER (WHERE transaction_status = 'Failed')::BIGINT AS failed_count,
+       round_even(100.0 * COUNT(*) FILTER (WHERE transaction_status = 'Failed') / COUNT(*), 2) AS failure_rate_pct
+FROM transactions GROUP BY 1, 2
+HAVING COUNT(*) FILTER (WHERE transaction_status = 'Failed') * 100 > COUNT(*) * 8
+ORDER BY 1, 2
+"""
+
+CITY_BRANCH_VALUE_DUCKDB = """
+SELECT c.city, t.branch, COUNT(*)::BIGINT AS success_count, SUM(t.amount)::DOUBLE AS success_value,
+       COUNT(DISTINCT t.customer_id)::BIGINT AS customers
+FROM transactions t JOIN customers c ON c.customer_id = t.customer_id
+WHERE t.transaction_status = 'Success' GROUP BY 1, 2
+"""
+
+ACTIVITY_DISTRIBUTION_DUCKDB = """
+, counts AS (
+    SELECT c.customer_id, COUNT(t.transaction_id)::BIGINT AS transaction_count
+    FROM customers c LEFT JOIN transactions t ON t.customer_id = c.customer_id GROUP BY c.customer_id
+)
+SELECT transaction_count, COUNT(*)::BIGINT AS customers,
+       ROUND(100.0 * COUNT(*) / (SELECT COUNT(*) FROM customers), 2) AS share_pct
+FROM counts GROUP BY 1 ORDER BY 1
+"""
+
+MONTH_OVER_MONTH_VALUE_DUCKDB = """
+, monthly AS (
+    SELECT date_trunc('month', transaction_date)::DATE AS m,
+           COALESCE(SUM(amount) FILTER (WHERE transaction_status = 'Success'), 0)::DOUBLE AS total_value
+    FROM transactions GROUP BY 1
+)
+SELECT strftime(a.m, '%Y-%m') AS month, a.total_value, b.total_value AS previous_value,
+       CASE WHEN b.total_value <> 0 THEN round_even((a.total_value - b.total_value) * 100 / b.total_value, 2) END
+           AS change_pct
+FROM monthly a LEFT JOIN monthly b ON b.m = a.m - INTERVAL 1 MONTH ORDER BY 1
+"""
+
+LATE_ARRIVAL_REPORT_DUCKDB = """
+SELECT CAST(transaction_date AS DATE) AS day, COUNT(*)::BIGINT AS payments,
+       COUNT(*) FILTER (WHERE received_at > transaction_date + INTERVAL 24 HOUR)::BIGINT AS late_payments,
+       ROUND(MAX(epoch_us(received_at) - epoch_us(transaction_date)) / 3600000000.0, 2) AS max_delay_hours
+FROM staged_payments WHERE reason IS NULL GROUP BY 1 ORDER BY 1
+"""
+
+SUMMARY_CUBE_DUCKDB = """
+, daily AS (
+    SELECT CAST(transaction_date AS DATE) AS period_start,
+           CASE WHEN GROUPING(transaction_type) = 0 THEN 'transaction_type'
+                WHEN GROUPING(channel) = 0 THEN 'channel'
+                WHEN GROUPING(transaction_status) = 0 THEN 'transaction_status'
+                WHEN GROUPING(branch) = 0 THEN 'branch' ELSE 'all' END AS dimension,
+           CASE WHEN GROUPING(transaction_type) = 0 THEN transaction_type
+                WHEN GROUPING(channel) = 0 THEN channel
+                WHEN GROUPING(transaction_status) = 0 THEN transaction_status
+                WHEN GROUPING(branch) = 0 THEN branch ELSE 'all' END AS value,
+           COUNT(*) AS txn_count, COUNT(*) FILTER (WHERE transaction_status = 'Success') AS success_count,
+           SUM(amount) FILTER (WHERE transaction_status = 'Success') AS success_sum,
+           COUNT(*) FILTER (WHERE transaction_status = 'Failed') AS failed_count
+    FROM transactions
+    GROUP BY GROUPING SETS ((1), (1, transaction_type), (1, channel), (1, transaction_status), (1, branch))
+)
+SELECT 'day' AS grain, period_start, dimension, value, txn_count::BIGINT AS txn_count,
+       success_count::BIGINT AS success_count, COALESCE(success_sum, 0)::DOUBLE AS success_value,
+       failed_count::BIGINT AS failed_count FROM daily
+UNION ALL
+SELECT 'month', date_trunc('month', period_start)::DATE, dimension, value, SUM(txn_count)::BIGINT,
+       SUM(success_count)::BIGINT, COALESCE(SUM(success_sum), 0)::DOUBLE, SUM(failed_count)::BIGINT
+FROM daily GROUP BY 1, 2, 3, 4
+"""
+
+PARTITIONED_PAYMENT_STORE_DUCKDB = """
+SELECT year(transaction_date)::INTEGER AS year, month(transaction_date)::INTEGER AS month,
+       COUNT(*)::BIGINT AS row_count, SUM(amount)::DECIMAL(18,2) AS value_total,
+       MIN(transaction_date) AS first_ts, MAX(transaction_date) AS last_ts
+FROM transactions GROUP BY 1, 2 ORDER BY 1, 2
+"""
