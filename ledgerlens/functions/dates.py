@@ -16,8 +16,9 @@ DAY_FIRST = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2})$"  # dd/MM
 ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"  # yyyy-MM-dd, meaning midnight
 
 
-def _part(s: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(s, pattern, idx).try_cast("int")
+def _at(s: Column, pos: int, length: int) -> Column:
+    """Integer at a fixed position (the layout was already matched by its pattern)."""
+    return F.substring(s, pos, length).try_cast("int")
 
 
 def _make_ts(y, mo, d, h, mi, sec) -> Column:
@@ -26,35 +27,31 @@ def _make_ts(y, mo, d, h, mi, sec) -> Column:
 
 
 def parse_iso_datetime(s: Column) -> Column:
-    p = ISO_DATETIME
     return F.when(
-        s.rlike(p),
-        _make_ts(_part(s, p, 1), _part(s, p, 2), _part(s, p, 3), _part(s, p, 4), _part(s, p, 5), _part(s, p, 6)),
+        s.rlike(ISO_DATETIME),
+        _make_ts(_at(s, 1, 4), _at(s, 6, 2), _at(s, 9, 2), _at(s, 12, 2), _at(s, 15, 2), _at(s, 18, 2)),
     )
 
 
 def parse_day_first(s: Column) -> Column:
-    p = DAY_FIRST
     return F.when(
-        s.rlike(p),
-        _make_ts(_part(s, p, 3), _part(s, p, 2), _part(s, p, 1), _part(s, p, 4), _part(s, p, 5), F.lit(0)),
+        s.rlike(DAY_FIRST),
+        _make_ts(_at(s, 7, 4), _at(s, 4, 2), _at(s, 1, 2), _at(s, 12, 2), _at(s, 15, 2), F.lit(0)),
     )
 
 
 def parse_month_first(s: Column) -> Column:
     """The same layout read month first (mm/dd/yyyy HH:mm), for compatibility checks."""
-    p = DAY_FIRST
     return F.when(
-        s.rlike(p),
-        _make_ts(_part(s, p, 3), _part(s, p, 1), _part(s, p, 2), _part(s, p, 4), _part(s, p, 5), F.lit(0)),
+        s.rlike(DAY_FIRST),
+        _make_ts(_at(s, 7, 4), _at(s, 1, 2), _at(s, 4, 2), _at(s, 12, 2), _at(s, 15, 2), F.lit(0)),
     )
 
 
 def parse_iso_date_midnight(s: Column) -> Column:
-    p = ISO_DATE
     return F.when(
-        s.rlike(p),
-        _make_ts(_part(s, p, 1), _part(s, p, 2), _part(s, p, 3), F.lit(0), F.lit(0), F.lit(0)),
+        s.rlike(ISO_DATE),
+        _make_ts(_at(s, 1, 4), _at(s, 6, 2), _at(s, 9, 2), F.lit(0), F.lit(0), F.lit(0)),
     )
 
 
@@ -94,7 +91,7 @@ def date_format_class(c) -> Column:
 def day_first_is_ambiguous(c) -> Column:
     """For a day-first time: True when its day is 12 or less (a month-first reader would misplace it)."""
     s = strip(null_tokens_to_null(as_col(c)))
-    return _part(s, DAY_FIRST, 1) <= 12
+    return _at(s, 1, 2) <= 12
 
 
 def month_text(ts) -> Column:

@@ -52,21 +52,22 @@ def is_padded(c) -> Column:
     return as_col(c).rlike(PADDED_PATTERN)
 
 
+# U+FFFF is a Unicode noncharacter: it never occurs in valid text, so it can mark
+# the word breaks inserted by title_case and be removed again afterwards.
+_BREAK = "\uffff"
+
+
 def title_case(c) -> Column:
     """Lower-case, then upper-case every letter at the start or after a non-letter.
 
     'self-employed' -> 'Self-Employed', "o'brien" -> "O'Brien", '3rd st' -> '3Rd St'.
-    Spark's initcap only capitalises after white space, so the text is split after
-    every non-letter and the first character of each piece is upper-cased.
+    Spark's initcap only capitalises after a space, so a marked space is put after
+    every other non-letter, initcap runs, and the marked spaces are removed: three
+    native string functions, no per-row lambda.
     """
-    pieces = F.split(F.lower(as_col(c)), r"(?<=\P{L})")
-    return F.array_join(
-        F.transform(
-            pieces,
-            lambda w: F.concat(F.upper(F.substring(w, 1, 1)), F.substring(w, 2, 1 << 30)),
-        ),
-        "",
-    )
+    lowered = F.lower(as_col(c))
+    spaced = F.regexp_replace(lowered, r"([^\p{L} ])", "$1" + _BREAK + " ")
+    return F.replace(F.initcap(spaced), F.lit(_BREAK + " "), F.lit(""))
 
 
 def clean_title(c, default: str | None = None) -> Column:

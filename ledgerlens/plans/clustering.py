@@ -9,4 +9,5 @@ from .common import clean_tables
 
 
 def learned_spend_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
-    return clusters.learned_spend_clusters(segments.customer_segments(*clean_tables(spark, source_dir)))
+    holders, payments = clean_tables(spark, source_dir, materialize=True)
+    return clusters.learned_spend_clusters(segments.customer_segments(holders, payments))

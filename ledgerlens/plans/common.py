@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import cleaning
-from ..session import store_dir
+from ..session import checkpoint_dir, store_dir
 from ..sources import SourceTables, TableStore
 
 
@@ -13,11 +13,21 @@ def sources(spark: SparkSession, source_dir: str) -> SourceTables:
     return SourceTables(spark, source_dir)
 
 
-def clean_tables(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(clean holders H, clean payments P) computed from the raw extracts, lazily."""
+def clean_tables(spark: SparkSession, source_dir: str, materialize: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(clean holders H, clean payments P) computed from the raw extracts.
+
+    Lazy by default. ``materialize=True`` is for jobs whose plan reads H and P in
+    many branches: both are written once to the session's reliable checkpoint
+    folder (which also cuts their lineage), so cleaning runs once, not per branch.
+    """
     src = sources(spark, source_dir)
     holders = cleaning.clean_holders(src.raw_holders())
+    if materialize:
+        checkpoint_dir(spark)
+        holders = holders.checkpoint(eager=True)
     payments = cleaning.clean_payments(src.raw_payments(), holders)
+    if materialize:
+        payments = payments.checkpoint(eager=True)
     return holders, payments
 
 

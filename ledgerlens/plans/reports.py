@@ -98,7 +98,8 @@ def dormant_holders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def spend_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
-    return trends.spend_concentration(segments.customer_segments(*clean_tables(spark, source_dir)))
+    holders, payments = clean_tables(spark, source_dir, materialize=True)
+    return trends.spend_concentration(segments.customer_segments(holders, payments))
 
 
 def retention_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -170,12 +171,12 @@ def _global_inputs(holders: DataFrame, payments: DataFrame):
 
 
 def insight_facts(spark: SparkSession, source_dir: str) -> DataFrame:
-    kpis, breakdowns, seg, cities = _global_inputs(*clean_tables(spark, source_dir))
+    kpis, breakdowns, seg, cities = _global_inputs(*clean_tables(spark, source_dir, materialize=True))
     return insights.insight_facts(kpis, breakdowns, seg, cities, key=SCOPE).drop(SCOPE)
 
 
 def business_insights(spark: SparkSession, source_dir: str) -> DataFrame:
-    kpis, breakdowns, seg, cities = _global_inputs(*clean_tables(spark, source_dir))
+    kpis, breakdowns, seg, cities = _global_inputs(*clean_tables(spark, source_dir, materialize=True))
     facts = insights.insight_facts(kpis, breakdowns, seg, cities, key=SCOPE)
     return insights.render_insights(facts, kpis, key=SCOPE).drop(SCOPE)
 

@@ -1,4 +1,8 @@
-"""Saved-view jobs: every dashboard report for all saved views in one run."""
+"""Saved-view jobs: every dashboard report for all saved views in one run.
+
+The clean tables are materialised once per job (each view report reads them in
+several branches) and the views' signature mapping is built once per scope.
+"""
 
 from __future__ import annotations
 
@@ -9,47 +13,51 @@ from ..operators import insights, views
 from .common import clean_tables, sources
 
 
-def _inputs(spark: SparkSession, source_dir: str):
-    holders, payments = clean_tables(spark, source_dir)
+def _inputs(spark: SparkSession, source_dir: str, materialize: bool = True):
+    holders, payments = clean_tables(spark, source_dir, materialize=materialize)
     return sources(spark, source_dir).saved_views(), holders, payments
 
 
+def _scope(spark: SparkSession, source_dir: str) -> views.ViewScope:
+    return views.ViewScope(*_inputs(spark, source_dir))
+
+
 def view_payments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return views.view_payments(*_inputs(spark, source_dir))
+    return views.view_payments(_scope(spark, source_dir))
 
 
 def branch_options_for_cities(spark: SparkSession, source_dir: str) -> DataFrame:
-    return views.branch_options_for_cities(*_inputs(spark, source_dir))
+    return views.branch_options_for_cities(*_inputs(spark, source_dir, materialize=False))
 
 
 def view_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    return views.view_kpis(*_inputs(spark, source_dir))
+    return views.view_kpis(_scope(spark, source_dir))
 
 
 def view_breakdowns(spark: SparkSession, source_dir: str) -> DataFrame:
-    return views.view_breakdowns(*_inputs(spark, source_dir))
+    return views.view_breakdowns(_scope(spark, source_dir))
 
 
 def view_top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return views.view_top_customers(*_inputs(spark, source_dir))
+    return views.view_top_customers(_scope(spark, source_dir))
 
 
 def view_segment_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return views.view_segment_summary(*_inputs(spark, source_dir))
+    return views.view_segment_summary(_scope(spark, source_dir))
 
 
 def view_city_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
-    saved, holders, _ = _inputs(spark, source_dir)
+    saved, holders, _ = _inputs(spark, source_dir, materialize=False)
     return views.view_city_distribution(saved, holders)
 
 
 def view_insights(spark: SparkSession, source_dir: str) -> DataFrame:
     """Insight cards of every saved view, built from the per-view reports."""
-    saved, holders, payments = _inputs(spark, source_dir)
-    kpis = views.view_kpis(saved, holders, payments)
-    breakdowns = views.breakdowns_from_cube(views.scoped_cube(saved, holders, payments))
-    seg = views.view_segment_summary(saved, holders, payments)
-    cities = views.view_city_distribution(saved, holders).select(
+    scope = _scope(spark, source_dir)
+    kpis = views.view_kpis(scope)
+    breakdowns = views.breakdowns_from_cube(scope.cube())
+    seg = views.view_segment_summary(scope)
+    cities = views.view_city_distribution(scope.views, scope.holders).select(
         "view_id", "city", F.col("total_customers").alias("city_customers")
     )
     facts = insights.insight_facts(kpis, breakdowns, seg, cities, key="view_id")

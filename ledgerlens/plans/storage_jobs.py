@@ -42,7 +42,7 @@ def null_violation_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cascade_close_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Apply all closure requests to the clean tables, store the result, report removals."""
-    holders, payments = clean_tables(spark, source_dir)
+    holders, payments = clean_tables(spark, source_dir, materialize=True)
     closures = sources(spark, source_dir).closures()
     kept_holders, kept_payments, removed = checks.cascade_close(holders, payments, closures)
     stored_h, stored_p = store_clean_tables(spark, kept_holders, kept_payments)
@@ -159,7 +159,7 @@ def star_schema(holders: DataFrame, payments: DataFrame):
 
 
 def payment_star_fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    holder_dim, branch_dim, fact = star_schema(*clean_tables(spark, source_dir))
+    holder_dim, branch_dim, fact = star_schema(*clean_tables(spark, source_dir, materialize=True))
     st = store(spark)
     st.replace("dim_holder", holder_dim)
     st.replace("dim_branch", branch_dim)
@@ -209,8 +209,8 @@ def read_view_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_filtered_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export every saved view's payments as CSV and return what reads back."""
-    holders, payments = clean_tables(spark, source_dir)
-    scoped = views.scoped_payments(sources(spark, source_dir).saved_views(), holders, payments)
+    holders, payments = clean_tables(spark, source_dir, materialize=True)
+    scoped = views.ViewScope(sources(spark, source_dir).saved_views(), holders, payments).scoped_payments()
     folder = f"{store(spark).root}/exports/views-{new_token()}"
     export_view_payments(scoped.select("view_id", *schemas.PAYMENT_COLUMNS), folder)
     return read_view_export(spark, folder)
