@@ -1,15 +1,21 @@
 """Cleaning of the raw holder and payment extracts.
 
-Each raw row is *staged* once: ranked among the copies of its key in delivery
-order (extract_file, line_no), standardised, and given the ``reason`` of the first
-rule that removes it (null when it is kept). The clean tables, the quarantine of
-rejected rows and the run summary are all projections of that one staged frame, so
-they can never disagree.
+Only the first delivered copy of a key (smallest extract_file, line_no) is ever
+considered; it is *staged*: standardised and given the ``reason`` of the first rule
+that removes it (null when it is kept). The clean tables, the quarantine of rejected
+rows and the run summary are all projections of that staged frame, so they can
+never disagree.
 
 Stage order (a later rule never rescues a row an earlier one removed, and only the
 first copy of a key is ever considered, so an invalid first copy loses all copies):
   holders:  duplicate -> (age must be an integer, else the job fails) -> bad_date
   payments: duplicate -> invalid_amount -> missing_amount -> bad_date -> unknown_holder
+
+Skew: a key may be delivered very many times. The first copy is selected with a
+``row_number() == 1`` filter, which Spark executes as a per-task group limit before
+the shuffle, so a hot key sends one row per map task. Later copies (needed only for
+the quarantine) are found by an anti join on (key, extract_file, line_no), a key
+that spreads even a hot id over many tasks.
 """
 
 from __future__ import annotations
@@ -32,14 +38,33 @@ MISSING_AMOUNT = "missing_amount"
 BAD_DATE = "bad_date"
 UNKNOWN_HOLDER = "unknown_holder"
 
-
 DELIVERY_ORDER = ("extract_file", "line_no")
 ARRIVAL_ORDER = ("received_at", "extract_file", "line_no")
+LINE = ("extract_file", "line_no")
+
 
+def first_copies(raw: DataFrame, key: str, order: tuple[str, ...] = DELIVERY_ORDER) -> DataFrame:
+    """Exactly one raw row per key: the first in ``order`` (identical copies: any one)."""
+    rank = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    return raw.withColumn(COPY_RANK, rank).filter(F.col(COPY_RANK) == 1).drop(COPY_RANK)
 
-def _copy_rank(key: str, order: tuple[str, ...] = DELIVERY_ORDER) -> Column:
-    """1 for the first copy of a key in ``order``, 2.. for later ones."""
-    return F.row_number().over(Window.partitionBy(key).orderBy(*order))
+
+def later_copies(raw: DataFrame, firsts: DataFrame, key: str) -> DataFrame:
+    """(key, extract_file, line_no) of every raw row that is not the kept first copy.
+
+    Rows on another line than the kept one come from an anti join on the line key;
+    re-deliveries of the kept line itself (identical rows) add copies - 1 rows.
+    """
+    kept = firsts.select(key, *LINE)
+    other_lines = raw.select(key, *LINE).join(kept, [key, *LINE], "left_anti")
+    repeats = (
+        raw.select(key, *LINE).join(kept, [key, *LINE], "left_semi")
+        .groupBy(key, *LINE).agg(F.count(F.lit(1)).alias("n"))
+        .filter(F.col("n") > 1)
+        .select(key, *LINE, F.explode(F.sequence(F.lit(2), F.col("n"))).alias("copy"))
+        .drop("copy")
+    )
+    return other_lines.unionByName(repeats)
 
 
 # ---------------------------------------------------------------------------
@@ -47,15 +72,14 @@ def _copy_rank(key: str, order: tuple[str, ...] = DELIVERY_ORDER) -> Column:
 # ---------------------------------------------------------------------------
 
 def stage_holders(raw: DataFrame, on_bad_age: str = "fail") -> DataFrame:
-    """Every raw holder row with its cleaned values and removal reason.
+    """The first copy of every holder with its cleaned values and removal reason.
 
-    A kept (first) copy whose age is missing or not an integer stops the job with an
-    error (``on_bad_age="fail"``, the bank's rule). ``on_bad_age="drop"`` instead
-    removes such holders with reason 'bad_age', for exploring damaged extracts.
+    A kept copy whose age is missing or not an integer stops the job with an error
+    (``on_bad_age="fail"``, the bank's rule). ``on_bad_age="drop"`` instead removes
+    such holders with reason 'bad_age', for exploring damaged extracts.
     """
     age = text.strip(text.null_tokens_to_null("age")).try_cast("int")
-    ranked = raw.withColumn(COPY_RANK, _copy_rank("customer_id"))
-    staged = ranked.select(
+    staged = first_copies(raw, "customer_id").select(
         "customer_id",
         age.alias("age"),
         text.clean_title("gender").alias("gender"),
@@ -63,9 +87,7 @@ def stage_holders(raw: DataFrame, on_bad_age: str = "fail") -> DataFrame:
         text.clean_title("occupation", OCCUPATION_DEFAULT).alias("occupation"),
         text.clean_title("account_type").alias("account_type"),
         dates.parse_iso_day("customer_since").alias("customer_since"),
-        "extract_file",
-        "line_no",
-        COPY_RANK,
+        *LINE,
     )
     if on_bad_age == "fail":
         bad_age = F.raise_error(
@@ -75,11 +97,7 @@ def stage_holders(raw: DataFrame, on_bad_age: str = "fail") -> DataFrame:
         bad_age = F.lit("bad_age")
     else:
         raise ValueError("on_bad_age must be 'fail' or 'drop'")
-    reason = (
-        F.when(F.col(COPY_RANK) > 1, F.lit(DUPLICATE))
-        .when(F.col("age").isNull(), bad_age)
-        .when(F.col("customer_since").isNull(), F.lit(BAD_DATE))
-    )
+    reason = F.when(F.col("age").isNull(), bad_age).when(F.col("customer_since").isNull(), F.lit(BAD_DATE))
     return staged.withColumn(REASON, reason)
 
 
@@ -90,11 +108,10 @@ def clean_holders(raw: DataFrame, on_bad_age: str = "fail") -> DataFrame:
 
 def rejected_holders(raw: DataFrame, on_bad_age: str = "fail") -> DataFrame:
     """Raw holder rows that do not reach the clean table, with the removing rule."""
-    return (
-        stage_holders(raw, on_bad_age)
-        .filter(F.col(REASON).isNotNull())
-        .select("customer_id", "extract_file", "line_no", REASON)
-    )
+    staged = stage_holders(raw, on_bad_age)
+    dropped = staged.filter(F.col(REASON).isNotNull()).select("customer_id", *LINE, REASON)
+    duplicates = later_copies(raw, staged, "customer_id").withColumn(REASON, F.lit(DUPLICATE))
+    return dropped.unionByName(duplicates)
 
 
 # ---------------------------------------------------------------------------
@@ -103,15 +120,14 @@ def rejected_holders(raw: DataFrame, on_bad_age: str = "fail") -> DataFrame:
 
 def stage_payments(raw: DataFrame, date_order: str = "day_first",
                    copy_order: tuple[str, ...] = DELIVERY_ORDER) -> DataFrame:
-    """Every raw payment row with cleaned values and the reason of the first
-    row-level rule that removes it; the holder check is added by the callers.
+    """The first copy of every payment with cleaned values and the reason of the
+    first row rule that removes it; the holder check is added by the callers.
 
     ``copy_order`` decides which copy of a transaction_id is the first: delivery
     order for batch loads, arrival order (received_at first) for streams.
     """
     amount = money.parse_amount("amount")
-    ranked = raw.withColumn(COPY_RANK, _copy_rank("transaction_id", copy_order))
-    staged = ranked.select(
+    staged = first_copies(raw, "transaction_id", copy_order).select(
         "transaction_id",
         "customer_id",
         dates.parse_payment_time("transaction_date", date_order).alias("transaction_date"),
@@ -120,15 +136,12 @@ def stage_payments(raw: DataFrame, date_order: str = "day_first",
         text.clean_title("transaction_status").alias("transaction_status"),
         text.clean_title("channel").alias("channel"),
         text.clean_title("branch", BRANCH_DEFAULT).alias("branch"),
-        "extract_file",
-        "line_no",
+        *LINE,
         "received_at",
-        COPY_RANK,
     )
     v = F.col("amount_value")
     reason = (
-        F.when(F.col(COPY_RANK) > 1, F.lit(DUPLICATE))
-        .when(v.isNotNull() & (v <= 0), F.lit(INVALID_AMOUNT))
+        F.when(v.isNotNull() & (v <= 0), F.lit(INVALID_AMOUNT))
         .when(v.isNull(), F.lit(MISSING_AMOUNT))
         .when(F.col("transaction_date").isNull(), F.lit(BAD_DATE))
     )
@@ -141,8 +154,7 @@ def holder_keys(holders: DataFrame) -> DataFrame:
     return holders.select("customer_id")
 
 
-def clean_payments(raw: DataFrame, holders: DataFrame, date_order: str = "day_first",
-                   extra_columns: tuple[str, ...] = ()) -> DataFrame:
+def clean_payments(raw: DataFrame, holders: DataFrame, date_order: str = "day_first") -> DataFrame:
     """The clean transactions table: one row per surviving transaction_id.
 
     Only rows that pass every row rule reach the (semi) join with the holder keys,
@@ -152,12 +164,12 @@ def clean_payments(raw: DataFrame, holders: DataFrame, date_order: str = "day_fi
         stage_payments(raw, date_order)
         .filter(F.col(REASON).isNull())
         .join(holder_keys(holders), "customer_id", "left_semi")
-        .select(*schemas.PAYMENT_COLUMNS, *extra_columns)
+        .select(*schemas.PAYMENT_COLUMNS)
     )
 
 
 def stage_payments_with_holders(raw: DataFrame, holders: DataFrame, date_order: str = "day_first") -> DataFrame:
-    """Staged payments whose reason also covers the holder check."""
+    """Staged first copies whose reason also covers the holder check."""
     known = holder_keys(holders).withColumn("holder_known", F.lit(True))
     return (
         stage_payments(raw, date_order)
@@ -172,11 +184,10 @@ def stage_payments_with_holders(raw: DataFrame, holders: DataFrame, date_order:
 
 def rejected_payments(raw: DataFrame, holders: DataFrame) -> DataFrame:
     """Raw payment rows that do not reach the clean table, with the first removing rule."""
-    return (
-        stage_payments_with_holders(raw, holders)
-        .filter(F.col(REASON).isNotNull())
-        .select("transaction_id", "extract_file", "line_no", REASON)
-    )
+    staged = stage_payments_with_holders(raw, holders)
+    dropped = staged.filter(F.col(REASON).isNotNull()).select("transaction_id", *LINE, REASON)
+    duplicates = later_copies(raw, staged, "transaction_id").withColumn(REASON, F.lit(DUPLICATE))
+    return dropped.unionByName(duplicates)
 
 
 def orphan_payments(raw: DataFrame, holders: DataFrame, raw_holders: DataFrame) -> DataFrame:
@@ -206,6 +217,10 @@ def _count_reason(name: str) -> Column:
     return F.count_if(F.col(REASON) == name)
 
 
+def _rows(df: DataFrame) -> Column:
+    return df.select(F.count(F.lit(1))).scalar()
+
+
 def cleaning_summary(raw_holders: DataFrame, raw_payments: DataFrame, on_bad_age: str = "fail") -> DataFrame:
     """Kept and removed row counts of both cleaning jobs, one row per table.
 
@@ -213,41 +228,44 @@ def cleaning_summary(raw_holders: DataFrame, raw_payments: DataFrame, on_bad_age
     business columns for customers, repeated keys for transactions;
     ``removed_duplicates`` is always rows minus distinct keys. For each table,
     rows_out = rows_in - removed_duplicates - invalid_amounts - missing_amounts
-    - bad_dates - orphans.
+    - bad_dates - orphans. Every figure is an aggregate (map-side combined); raw row
+    counts enter as scalar subqueries.
     """
     holders_staged = stage_holders(raw_holders, on_bad_age)
     holders = holders_staged.filter(F.col(REASON).isNull()).select(*schemas.HOLDER_COLUMNS)
-    customers_row = raw_holders.agg(
-        F.count(F.lit(1)).alias("rows_in"),
-        F.count_distinct(F.struct(*schemas.HOLDER_BUSINESS_COLUMNS)).alias("distinct_rows"),
+    distinct_rows = raw_holders.select(F.count_distinct(F.struct(*schemas.HOLDER_BUSINESS_COLUMNS))).scalar()
+    holder_rows = _rows(raw_holders)
+    customers = holders_staged.agg(
+        F.count(F.lit(1)).alias("firsts"),
+        _count_reason(BAD_DATE).alias("bad_dates"),
+        F.count_if(F.col(REASON).isNull()).alias("rows_out"),
     ).select(
         F.lit("customers").alias("table_name"),
-        "rows_in",
-        (F.col("rows_in") - F.col("distinct_rows")).alias("duplicates"),
-    )
-    customers_counts = holders_staged.agg(
-        _count_reason(DUPLICATE).alias("removed_duplicates"),
+        holder_rows.alias("rows_in"),
+        (holder_rows - distinct_rows).alias("duplicates"),
+        (holder_rows - F.col("firsts")).alias("removed_duplicates"),
         F.lit(0).cast("bigint").alias("invalid_amounts"),
         F.lit(0).cast("bigint").alias("missing_amounts"),
-        _count_reason(BAD_DATE).alias("bad_dates"),
+        "bad_dates",
         F.lit(0).cast("bigint").alias("orphans"),
-        F.count_if(F.col(REASON).isNull()).alias("rows_out"),
+        "rows_out",
     )
-    payments_counts = stage_payments_with_holders(raw_payments, holders).agg(
-        F.count(F.lit(1)).alias("rows_in"),
-        _count_reason(DUPLICATE).alias("duplicates"),
-        _count_reason(DUPLICATE).alias("removed_duplicates"),
+    payment_rows = _rows(raw_payments)
+    payments = stage_payments_with_holders(raw_payments, holders).agg(
+        F.count(F.lit(1)).alias("firsts"),
         _count_reason(INVALID_AMOUNT).alias("invalid_amounts"),
         _count_reason(MISSING_AMOUNT).alias("missing_amounts"),
         _count_reason(BAD_DATE).alias("bad_dates"),
         _count_reason(UNKNOWN_HOLDER).alias("orphans"),
         F.count_if(F.col(REASON).isNull()).alias("rows_out"),
-    ).select(F.lit("transactions").alias("table_name"), "*")
-    customers = customers_row.select(
-        "table_name", "rows_in", "duplicates",
-        *[customers_counts.select(c).scalar().alias(c) for c in customers_counts.columns],
+    ).select(
+        F.lit("transactions").alias("table_name"),
+        payment_rows.alias("rows_in"),
+        (payment_rows - F.col("firsts")).alias("duplicates"),
+        (payment_rows - F.col("firsts")).alias("removed_duplicates"),
+        "invalid_amounts", "missing_amounts", "bad_dates", "orphans", "rows_out",
     )
-    return customers.unionByName(payments_counts)
+    return customers.unionByName(payments)
 
 
 def roundtrip_differences(expected: DataFrame, actual: DataFrame, key: str = "transaction_id") -> DataFrame:

@@ -17,27 +17,29 @@ from .ordering import with_global_position
 
 
 def retention_cohorts(payments: DataFrame) -> DataFrame:
-    """Cohort = month of a holder's first successful payment; active holders per later month."""
+    """Cohort = month of a holder's first successful payment; active holders per later month.
+
+    Payments are first reduced to distinct (customer, month) pairs (map-side
+    combined, so a hot customer costs one row per month and task); the cohort is a
+    window minimum over a customer's months, which holds one row per month at most.
+    """
     months = (
         payments.filter(is_success())
         .groupBy("customer_id", F.trunc(F.col("transaction_date").cast("date"), "month").alias("month"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    first = months.groupBy("customer_id").agg(F.min("month").alias("cohort"))
-    pairs = months.join(first, "customer_id").select(
-        "customer_id", "cohort",
-        F.months_between("month", "cohort").cast("int").alias("months_since"),
-    )
-    sizes = first.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
+    pairs = months.select(
+        "month", F.min("month").over(Window.partitionBy("customer_id")).alias("cohort")
+    ).select("cohort", F.months_between("month", "cohort").cast("int").alias("months_since"))
+    counts = pairs.groupBy("cohort", "months_since").agg(F.count(F.lit(1)).alias("active_customers"))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort"))
     return (
-        pairs.groupBy("cohort", "months_since").agg(F.count(F.lit(1)).alias("active_customers"))
-        .join(sizes, "cohort")
-        .select(
+        counts.select(
             F.date_format("cohort", "yyyy-MM").alias("cohort_month"),
             "months_since",
-            F.col("cohort_size").cast("bigint"),
+            size.cast("bigint").alias("cohort_size"),
             F.col("active_customers").cast("bigint"),
-            money_half_up(pct(F.col("active_customers"), F.col("cohort_size"))).alias("retention_pct"),
+            money_half_up(pct(F.col("active_customers"), size)).alias("retention_pct"),
         )
         .orderBy("cohort_month", "months_since")
     )

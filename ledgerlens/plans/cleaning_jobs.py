@@ -26,9 +26,10 @@ def clean_account_holders(spark: SparkSession, source_dir: str) -> DataFrame:
     stored = st.read(HOLDERS_TABLE, schemas.CLEAN_HOLDERS)
     counts = staged.agg(
         F.count_if(F.col(cleaning.REASON).isNull()).alias("kept"),
-        F.count_if(F.col(cleaning.REASON) == cleaning.DUPLICATE).alias("duplicates"),
+        F.count(F.lit(1)).alias("firsts"),
     ).first()
-    log.info("clean holders: kept %s rows, removed %s duplicates", counts["kept"], counts["duplicates"])
+    duplicates = raw.count() - counts["firsts"]
+    log.info("clean holders: kept %s rows, removed %s duplicates", counts["kept"], duplicates)
     return stored
 
 

@@ -60,8 +60,7 @@ def _batch_key(batch_id: int) -> str:
 
 def new_first_arrivals(batch: DataFrame, st: TableStore, seen_table: str, key: str) -> DataFrame:
     """Staged first arrivals of ids never seen in an earlier batch."""
-    staged = cleaning.stage_payments(batch, copy_order=cleaning.ARRIVAL_ORDER)
-    first = staged.filter(F.col(cleaning.COPY_RANK) == 1)
+    first = cleaning.stage_payments(batch, copy_order=cleaning.ARRIVAL_ORDER)
     seen = st.read_parts(seen_table, SEEN_SCHEMA, before=key)
     return first.join(seen, "transaction_id", "left_anti")
 
