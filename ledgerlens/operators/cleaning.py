@@ -106,12 +106,17 @@ def clean_holders(raw: DataFrame, on_bad_age: str = "fail") -> DataFrame:
     return stage_holders(raw, on_bad_age).filter(F.col(REASON).isNull()).select(*schemas.HOLDER_COLUMNS)
 
 
+def rejected_rows(raw: DataFrame, staged: DataFrame, key: str) -> DataFrame:
+    """(key, extract_file, line_no, reason) of every raw row missing from the clean
+    table: staged first copies with a reason, and every later copy as 'duplicate'."""
+    dropped = staged.filter(F.col(REASON).isNotNull()).select(key, *LINE, REASON)
+    duplicates = later_copies(raw, staged, key).withColumn(REASON, F.lit(DUPLICATE))
+    return dropped.unionByName(duplicates)
+
+
 def rejected_holders(raw: DataFrame, on_bad_age: str = "fail") -> DataFrame:
     """Raw holder rows that do not reach the clean table, with the removing rule."""
-    staged = stage_holders(raw, on_bad_age)
-    dropped = staged.filter(F.col(REASON).isNotNull()).select("customer_id", *LINE, REASON)
-    duplicates = later_copies(raw, staged, "customer_id").withColumn(REASON, F.lit(DUPLICATE))
-    return dropped.unionByName(duplicates)
+    return rejected_rows(raw, stage_holders(raw, on_bad_age), "customer_id")
 
 
 # ---------------------------------------------------------------------------
@@ -184,10 +189,7 @@ def stage_payments_with_holders(raw: DataFrame, holders: DataFrame, date_order:
 
 def rejected_payments(raw: DataFrame, holders: DataFrame) -> DataFrame:
     """Raw payment rows that do not reach the clean table, with the first removing rule."""
-    staged = stage_payments_with_holders(raw, holders)
-    dropped = staged.filter(F.col(REASON).isNotNull()).select("transaction_id", *LINE, REASON)
-    duplicates = later_copies(raw, staged, "transaction_id").withColumn(REASON, F.lit(DUPLICATE))
-    return dropped.unionByName(duplicates)
+    return rejected_rows(raw, stage_payments_with_holders(raw, holders), "transaction_id")
 
 
 def orphan_payments(raw: DataFrame, holders: DataFrame, raw_holders: DataFrame) -> DataFrame:
@@ -228,14 +230,24 @@ def cleaning_summary(raw_holders: DataFrame, raw_payments: DataFrame, on_bad_age
     business columns for customers, repeated keys for transactions;
     ``removed_duplicates`` is always rows minus distinct keys. For each table,
     rows_out = rows_in - removed_duplicates - invalid_amounts - missing_amounts
-    - bad_dates - orphans. Every figure is an aggregate (map-side combined); raw row
-    counts enter as scalar subqueries.
+    - bad_dates - orphans.
+    """
+    staged_holders = stage_holders(raw_holders, on_bad_age)
+    holders = staged_holders.filter(F.col(REASON).isNull()).select(*schemas.HOLDER_COLUMNS)
+    staged_payments = stage_payments_with_holders(raw_payments, holders)
+    return summary_from_staged(raw_holders, staged_holders, raw_payments, staged_payments)
+
+
+def summary_from_staged(raw_holders: DataFrame, staged_holders: DataFrame,
+                        raw_payments: DataFrame, staged_payments: DataFrame) -> DataFrame:
+    """The cleaning summary from already staged first copies (see :func:`cleaning_summary`).
+
+    Every figure is an aggregate (map-side combined); raw row counts enter as scalar
+    subqueries.
     """
-    holders_staged = stage_holders(raw_holders, on_bad_age)
-    holders = holders_staged.filter(F.col(REASON).isNull()).select(*schemas.HOLDER_COLUMNS)
     distinct_rows = raw_holders.select(F.count_distinct(F.struct(*schemas.HOLDER_BUSINESS_COLUMNS))).scalar()
     holder_rows = _rows(raw_holders)
-    customers = holders_staged.agg(
+    customers = staged_holders.agg(
         F.count(F.lit(1)).alias("firsts"),
         _count_reason(BAD_DATE).alias("bad_dates"),
         F.count_if(F.col(REASON).isNull()).alias("rows_out"),
@@ -251,7 +263,7 @@ def cleaning_summary(raw_holders: DataFrame, raw_payments: DataFrame, on_bad_age
         "rows_out",
     )
     payment_rows = _rows(raw_payments)
-    payments = stage_payments_with_holders(raw_payments, holders).agg(
+    payments = staged_payments.agg(
         F.count(F.lit(1)).alias("firsts"),
         _count_reason(INVALID_AMOUNT).alias("invalid_amounts"),
         _count_reason(MISSING_AMOUNT).alias("missing_amounts"),

@@ -141,3 +141,37 @@ def category_standardisation_map(raw_holders: DataFrame, raw_payments: DataFrame
             F.col("rows").cast("bigint").alias("rows"),
         ))
     return parts[0].unionByName(parts[1])
+
+
+SETTLED_STATUSES = ("Success", "Failed")
+
+
+def pending_settlements(raw_payments: DataFrame) -> DataFrame:
+    """Payments first delivered as Pending and re-sent later with a settled status.
+
+    The cleaner keeps the first delivered copy, so such payments stay Pending in the
+    clean table; this list lets them be reconciled. Per payment: the first copy, the
+    first later copy whose cleaned status is Success or Failed, and the hours
+    between the two deliveries. Built with min_by aggregates (map-side combined), so
+    a payment delivered many times costs one row per task before the shuffle.
+    """
+    status = text.clean_title("transaction_status")
+    line = F.struct("extract_file", "line_no")
+    settled = status.isin(*SETTLED_STATUSES)
+    copy = F.struct(status.alias("status"), F.col("received_at"), F.col("extract_file"), F.col("line_no"))
+    per_payment = raw_payments.groupBy("transaction_id").agg(
+        F.min_by(copy, line).alias("first"),
+        F.min_by(copy, F.when(settled, line)).alias("settle"),
+    )
+    delay = F.timestamp_diff("MICROSECOND", F.col("first.received_at"), F.col("settle.received_at"))
+    return per_payment.filter(
+        (F.col("first.status") == "Pending") & F.col("settle").isNotNull()
+    ).select(
+        "transaction_id",
+        F.col("first.extract_file").alias("first_extract_file"),
+        F.col("settle.extract_file").alias("settled_extract_file"),
+        F.col("settle.status").alias("settled_status"),
+        F.col("first.received_at").alias("first_received_at"),
+        F.col("settle.received_at").alias("settled_received_at"),
+        F.round(delay / F.lit(3_600_000_000.0), 2).alias("settlement_hours"),
+    )

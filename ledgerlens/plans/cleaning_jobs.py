@@ -34,10 +34,16 @@ def clean_account_holders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def write_clean_payments(spark: SparkSession, payments: DataFrame) -> str:
-    """Store clean payments partitioned by month ('yyyy-MM' of the payment time)."""
+    """Store clean payments partitioned by month ('yyyy-MM' of the payment time).
+
+    Rows are sorted by payment time within each task, so the Parquet row-group
+    statistics let date filters skip row groups inside a month as well.
+    """
     return store(spark).replace(
         PAYMENTS_TABLE,
-        payments.withColumn("month", F.date_format("transaction_date", "yyyy-MM")),
+        payments.withColumn("month", F.date_format("transaction_date", "yyyy-MM")).sortWithinPartitions(
+            "month", "transaction_date"
+        ),
         partition_by=["month"],
     )
 
@@ -105,3 +111,7 @@ def date_format_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 def category_standardisation_map(spark: SparkSession, source_dir: str) -> DataFrame:
     src = sources(spark, source_dir)
     return quality.category_standardisation_map(src.raw_holders(), src.raw_payments())
+
+
+def pending_settlements(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.pending_settlements(sources(spark, source_dir).raw_payments())

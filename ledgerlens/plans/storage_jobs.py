@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..operators import checks, cleaning, dashboard, segments, trends, views
 from ..operators.ordering import with_global_position
+from ..session import checkpoint_dir
 from ..sources.store import new_token
 from .cleaning_jobs import HOLDERS_TABLE, read_clean_payments, write_clean_payments
 from .common import clean_tables, sources, store
@@ -79,17 +80,25 @@ def rebuild_report_tables(spark: SparkSession, holders: DataFrame, payments: Dat
 
 
 def nightly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Clean, apply closures, store and validate, then rebuild every report table."""
+    """Clean, apply closures, store and validate, then rebuild every report table.
+
+    Each extract is staged once (first copies with their removal reason) and
+    materialised; the clean tables, the quarantine and the cleaning summary are all
+    derived from those two staged tables.
+    """
     src = sources(spark, source_dir)
     raw_h, raw_p = src.raw_holders(), src.raw_payments()
-    holders = cleaning.clean_holders(raw_h)
-    payments = cleaning.clean_payments(raw_p, holders)
+    checkpoint_dir(spark)
+    staged_h = cleaning.stage_holders(raw_h).checkpoint(eager=True)
+    holders = staged_h.filter(F.col(cleaning.REASON).isNull()).select(*schemas.HOLDER_COLUMNS)
+    staged_p = cleaning.stage_payments_with_holders(raw_p, holders).checkpoint(eager=True)
+    payments = staged_p.filter(F.col(cleaning.REASON).isNull()).select(*schemas.PAYMENT_COLUMNS)
     kept_h, kept_p, _ = checks.cascade_close(holders, payments, src.closures())
     stored_h, stored_p = store_clean_tables(spark, kept_h, kept_p)
     st = store(spark)
-    st.replace("cleaning_summary", cleaning.cleaning_summary(raw_h, raw_p))
-    st.replace("quarantine_holders", cleaning.rejected_holders(raw_h))
-    st.replace("quarantine_payments", cleaning.rejected_payments(raw_p, holders))
+    st.replace("cleaning_summary", cleaning.summary_from_staged(raw_h, staged_h, raw_p, staged_p))
+    st.replace("quarantine_holders", cleaning.rejected_rows(raw_h, staged_h, "customer_id"))
+    st.replace("quarantine_payments", cleaning.rejected_rows(raw_p, staged_p, "transaction_id"))
     verdict = checks.require_passed(checks.integrity_verdict(stored_h, stored_p))
     rebuild_report_tables(spark, stored_h, stored_p)
     return verdict
@@ -243,3 +252,28 @@ def parameterised_sql(spark: SparkSession, source_dir: str) -> DataFrame:
         args={"since": datetime.datetime(2025, 7, 1), "min_amount": 1000},
         tables={"customers": holders, "transactions": payments},
     )
+
+
+# -- CSV copies of the clean tables ---------------------------------------------
+
+def write_clean_csv(df: DataFrame, folder: str) -> None:
+    """Clean table as CSV with a header line, times as yyyy-MM-dd HH:mm:ss."""
+    (
+        df.write.mode("errorifexists")
+        .option("header", True)
+        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+        .option("dateFormat", "yyyy-MM-dd")
+        .csv(folder)
+    )
+
+
+def read_clean_csv(spark: SparkSession, folder: str, schema) -> DataFrame:
+    """A clean table written by :func:`write_clean_csv`, read back with its declared schema."""
+    return (
+        spark.read.schema(schema)
+        .option("header", True)
+        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+        .option("dateFormat", "yyyy-MM-dd")
+        .option("mode", "FAILFAST")
+        .csv(folder)
+    )

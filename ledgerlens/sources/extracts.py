@@ -1,4 +1,4 @@
-"""Readers for the raw extracts and the small reference tables.
+"""Readers for the raw extracts and the small lookup tables (closures, saved views).
 
 Every reader applies a declared schema. Raw business columns are all text: the
 cleaning jobs decide how each value is interpreted.

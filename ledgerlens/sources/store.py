@@ -1,9 +1,10 @@
 """A folder of Parquet tables with an append-only commit log.
 
 Writers never delete or overwrite files. Replacing a table writes a new version
-folder and then appends one row to the commit log; readers take the newest
-committed version, so a job that dies half-way leaves the previous version in
-force. Appending (incremental loads, streaming batches) writes one part folder
+folder and then appends one row to the table's commit log (``<table>/_commits``);
+readers take the newest committed version, so a job that dies half-way leaves the
+previous version in force. Each table has its own log, so reading one touches only
+that table's commits. Appending (incremental loads, streaming batches) writes one part folder
 per batch key; a batch key that is already committed is skipped, which makes a
 re-run after a crash add nothing twice. Old versions stay until an operator
 expires them with the file system's own tools.
@@ -38,29 +39,22 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.log_path = f"{self.root}/_commits"
 
     # -- commit log ---------------------------------------------------------
-    def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        except AnalysisException:
-            return None
+    def _log_path(self, table: str) -> str:
+        return f"{self.root}/{table}/_commits"
 
     def _commit(self, table: str, kind: str, batch: str | None, path: str, token: str) -> None:
         row = [(table, kind, batch, path, token)]
-        self.spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        self.spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._log_path(table))
 
     def _entries(self, table: str, kind: str) -> list:
-        log = self._log()
-        if log is None:
+        """Commit records of one table and kind, oldest first (a handful of rows)."""
+        try:
+            log = self.spark.read.schema(LOG_SCHEMA).parquet(self._log_path(table))
+        except AnalysisException:
             return []
-        return (
-            log.filter((F.col("table_name") == table) & (F.col("kind") == kind))
-            .select("batch", "path", "token")
-            .orderBy("token")
-            .collect()
-        )
+        return log.filter(F.col("kind") == kind).select("batch", "path", "token").orderBy("token").collect()
 
     # -- whole-table versions -----------------------------------------------
     def replace(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> str:

@@ -149,3 +149,19 @@ def test_clusters_recover_separated_groups(spark):
     accuracy = (held.apply(lambda r: label[r.group] == r.cluster, axis=1)).mean()
     assert accuracy == 1.0
     assert [label[g] for g in (0, 1, 2)] == [1, 2, 3]
+
+
+def test_pending_settlements_match_brute_force(spark):
+    src, _, pay = _raw_pandas(spark)
+    got = {r.transaction_id: r for r in quality.pending_settlements(src.raw_payments()).collect()}
+    status = pay["transaction_status"].map(lambda v: None if v is None or v in NULL_TOKENS else v.strip().title())
+    pay = pay.assign(status=status).sort_values(["transaction_id", "extract_file", "line_no"])
+    expected = {}
+    for tid, grp in pay.groupby("transaction_id"):
+        first = grp.iloc[0]
+        settled = grp[grp.status.isin(["Success", "Failed"])]
+        if first.status == "Pending" and len(settled):
+            s = settled.iloc[0]
+            hours = (s.received_at - first.received_at).total_seconds() / 3600
+            expected[tid] = (s.status, s.extract_file, round(hours, 2))
+    assert {t: (r.settled_status, r.settled_extract_file, r.settlement_hours) for t, r in got.items()} == expected
