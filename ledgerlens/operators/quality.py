@@ -17,18 +17,24 @@ from .cleaning import BRANCH_DEFAULT, OCCUPATION_DEFAULT
 
 
 def _duplicate_report(raw: DataFrame, key: str, business_columns: list[str]) -> DataFrame:
-    """Every key delivered more than once: copies, distinct versions, kept copy, changed columns."""
-    copies = raw.groupBy(key).agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.min(F.struct("extract_file", "line_no")).alias("kept"),
-    ).filter(F.col("copies") >= 2)
-    dup_rows = raw.join(copies.select(key), key, "left_semi")
-    # Distinct versions of each key (nulls equal), then per key: a column changed
-    # unless all versions hold the same value (all null, or no null and min = max).
-    versions = dup_rows.groupBy(*business_columns).agg(F.count(F.lit(1)).alias("n"))
+    """Every key delivered more than once: copies, distinct versions, kept copy, changed columns.
+
+    Two aggregations and no join: raw rows are first reduced to their distinct
+    versions (all business columns, nulls equal) with the version's copy count and
+    first delivery line, then versions are reduced per key. Both steps combine map
+    side, so a key delivered a million times costs a few rows per task.
+    """
+    versions = raw.groupBy(*business_columns).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min(F.struct("extract_file", "line_no")).alias("first"),
+    )
     others = [c for c in business_columns if c != key]
+    # A column changed unless all versions hold the same value (all null, or no null
+    # and min = max).
     per_key = versions.groupBy(key).agg(
+        F.sum("n").alias("copies"),
         F.count(F.lit(1)).alias("distinct_versions"),
+        F.min("first").alias("kept"),
         *[
             (
                 ((F.count(c) > 0) & (F.count(c) < F.count(F.lit(1))))
@@ -36,12 +42,12 @@ def _duplicate_report(raw: DataFrame, key: str, business_columns: list[str]) ->
             ).alias(f"changed_{c}")
             for c in others
         ],
-    )
+    ).filter(F.col("copies") >= 2)
     changed = F.filter(
         F.array(*[F.when(F.col(f"changed_{c}"), F.lit(c)) for c in sorted(others)]),
         lambda x: x.isNotNull(),
     )
-    return copies.join(per_key, key).select(
+    return per_key.select(
         key,
         F.col("copies").cast("bigint").alias("copies"),
         F.col("distinct_versions").cast("bigint").alias("distinct_versions"),

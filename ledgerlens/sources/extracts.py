@@ -25,7 +25,9 @@ def _read(spark: SparkSession, path: str, schema, fmt: str) -> DataFrame:
     if fmt == "parquet":
         return reader.parquet(path)
     if fmt == "csv":
-        return reader.option("header", True).option("nullValue", None).option("emptyValue", "").csv(path)
+        # An empty field reads as null, which the cleaning rules treat like the
+        # other missing-value spellings.
+        return reader.option("header", True).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
     raise ValueError(f"unknown format {fmt!r}")
 
 

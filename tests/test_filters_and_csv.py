@@ -68,3 +68,23 @@ def test_positional_and_named_parameters(spark):
                                       args=[1000, "Mobile"], tables=tables).first()[0]
     expected = payments.filter((F.col("amount") >= 1000) & (F.col("channel") == "Mobile")).count()
     assert named == positional == expected
+
+
+def test_raw_extracts_read_from_csv_clean_the_same(spark):
+    from ledgerlens.operators import cleaning
+    from ledgerlens.sources import SourceTables, read_raw_holders, read_raw_payments
+
+    src = SourceTables(spark, SMALL)
+    folder = tempfile.mkdtemp(prefix="ledgerlens-raw-csv-")
+    # Empty strings become nulls in CSV; both mean "missing" to the cleaner.
+    for name, df in (("holders", src.raw_holders()), ("payments", src.raw_payments())):
+        (df.write.option("header", True).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
+         .csv(f"{folder}/{name}"))
+    raw_h = read_raw_holders(spark, f"{folder}/holders", fmt="csv")
+    raw_p = read_raw_payments(spark, f"{folder}/payments", fmt="csv")
+    assert raw_p.count() == src.raw_payments().count()
+    holders = cleaning.clean_holders(raw_h)
+    from_csv = cleaning.clean_payments(raw_p, holders)
+    _, from_parquet = clean_tables(spark, SMALL)
+    assert rows_of(holders) == rows_of(clean_tables(spark, SMALL)[0])
+    assert rows_of(from_csv) == rows_of(from_parquet)

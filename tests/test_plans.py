@@ -72,3 +72,17 @@ def test_view_mapping_is_small_and_category_bounded(spark):
     signatures = pc.select(*views.DIM_COLUMNS).distinct()
     mapping = views.view_signature_map(saved, signatures)
     assert mapping.count() <= signatures.count() * saved.count()
+
+
+def test_keep_first_limits_before_the_shuffle(spark):
+    holders, payments = clean_tables(spark, SMALL)
+    plan = plan_of(payments)
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_duplicate_report_needs_no_join(spark):
+    from ledgerlens.operators import quality
+    from ledgerlens.sources import SourceTables
+
+    plan = optimized_of(quality.duplicate_payment_report(SourceTables(spark, SMALL).raw_payments()))
+    assert "Join" not in plan
