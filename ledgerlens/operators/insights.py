@@ -125,7 +125,8 @@ def _money(n: Column) -> Column:
 
 def render_insights(facts: DataFrame, kpis: DataFrame, key: str = "scope") -> DataFrame:
     """Turn facts into (rank, type, title, message) cards as the dashboard shows them."""
-    df = facts.join(kpis.select(key, "failed_rate"), key, "left")
+    df = facts.join(kpis.select(key, "failed_rate", "total_value"), key, "left")
+    spend_share = F.bround(F.try_divide(F.col("amount") * 100, F.col("total_value")), 1)
     subject, count, amount, share = F.col("subject"), F.col("count"), F.col("amount"), F.col("pct")
     insight = F.col("insight")
     title = (
@@ -152,8 +153,9 @@ def render_insights(facts: DataFrame, kpis: DataFrame, key: str = "scope") -> Da
             F.col("failed_rate").cast("string"), F.lit("%.")))
         .when(insight == "high_value_concentration", F.concat(
             F.lit("High-value customers are "), share.cast("string"), F.lit("% of customers ("),
-            _grouped(count), F.lit(") and hold "), _money(amount),
-            F.lit(" of successful spend; a natural group for retention analysis.")))
+            _grouped(count), F.lit(") and hold "), F.coalesce(spend_share, F.lit(0.0)).cast("string"),
+            F.lit("% ("), _money(amount),
+            F.lit(") of successful spend; a natural group for retention analysis.")))
         .when(insight == "top_city", F.concat(
             F.lit("Customer concentration is highest in "), subject, F.lit(" ("), share.cast("string"),
             F.lit("% with "), _grouped(count), F.lit(" accounts).")))

@@ -76,8 +76,9 @@ def _long_form(raw: DataFrame, table_name: str, columns: list[str]) -> DataFrame
 def raw_column_profile(raw_holders: DataFrame, raw_payments: DataFrame) -> DataFrame:
     """Per raw business column: rows, missing values, padded values, distinct values.
 
-    Missing = null or a missing-value spelling; distinct values count the other raw
-    values exactly as written.
+    Missing = null or a missing-value spelling; padded and distinct values count the
+    non-null raw values exactly as written (a spelling such as 'NA' is a distinct
+    value that is also counted as missing).
     """
     long = _long_form(raw_holders, "account_holders", schemas.HOLDER_BUSINESS_COLUMNS).unionByName(
         _long_form(raw_payments, "payments", schemas.PAYMENT_BUSINESS_COLUMNS)
@@ -87,8 +88,8 @@ def raw_column_profile(raw_holders: DataFrame, raw_payments: DataFrame) -> DataF
     return per_value.groupBy("table_name", "column_name").agg(
         F.sum("n").alias("total_rows"),
         F.sum(F.when(missing, F.col("n")).otherwise(0)).alias("null_values"),
-        F.sum(F.when(~missing & text.is_padded(F.col("value")), F.col("n")).otherwise(0)).alias("padded_values"),
-        F.count_if(~missing).alias("distinct_values"),
+        F.sum(F.when(text.is_padded(F.col("value")), F.col("n")).otherwise(0)).alias("padded_values"),
+        F.count("value").alias("distinct_values"),
     ).select(
         "table_name", "column_name",
         *[F.col(c).cast("bigint").alias(c) for c in ("total_rows", "null_values", "padded_values", "distinct_values")],
@@ -181,3 +182,26 @@ def pending_settlements(raw_payments: DataFrame) -> DataFrame:
         F.col("settle.received_at").alias("settled_received_at"),
         F.round(delay / F.lit(3_600_000_000.0), 2).alias("settlement_hours"),
     )
+
+
+def _profile_duckdb() -> str:
+    from .cleaning_sql import _TOKENS
+
+    parts = [
+        f"SELECT '{table}' AS table_name, '{c}' AS column_name, {c} AS value FROM {table}"
+        for table, cols in (("account_holders", schemas.HOLDER_BUSINESS_COLUMNS),
+                            ("payments", schemas.PAYMENT_BUSINESS_COLUMNS))
+        for c in cols
+    ]
+    return (
+        "WITH long AS (\n    " + "\n    UNION ALL ".join(parts) + "\n)\n"
+        "SELECT table_name, column_name, COUNT(*)::BIGINT AS total_rows,\n"
+        f"       COUNT(*) FILTER (WHERE value IS NULL OR value IN ({_TOKENS}))::BIGINT AS null_values,\n"
+        f"       COUNT(*) FILTER (WHERE value <> trim(value, '{text.WHITE_SPACE}'))::BIGINT AS padded_values,\n"
+        "       COUNT(DISTINCT value)::BIGINT AS distinct_values\n"
+        "FROM long GROUP BY table_name, column_name\n"
+    )
+
+
+# DuckDB oracle over the raw views `account_holders` and `payments`.
+RAW_COLUMN_PROFILE_DUCKDB = _profile_duckdb()

@@ -34,3 +34,17 @@ def clean_tables(spark: SparkSession, source_dir: str, materialize: bool = False
 def store(spark: SparkSession) -> TableStore:
     """The table store under the session's shared folder."""
     return TableStore(spark, store_dir(spark))
+
+
+def stored_clean_tables(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
+    """(H, P) as last stored by a refresh or load job, read with their declared schemas.
+
+    On a large cluster the nightly refresh cleans once; reports then run on these
+    stored, month-partitioned tables instead of re-cleaning the raw extracts.
+    """
+    from .. import schemas
+
+    st = store(spark)
+    holders = st.read("customers", schemas.CLEAN_HOLDERS)
+    payments = st.read("transactions").select(*schemas.PAYMENT_COLUMNS)
+    return holders, payments

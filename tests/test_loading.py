@@ -136,3 +136,12 @@ def test_star_schema_keys_are_dense(spark, fresh_store):
     assert keys == list(range(1, holders.count() + 1))
     by_id = sorted(r.customer_id for r in holders.collect())
     assert [r.customer_id for r in dim.orderBy("customer_key").collect()] == by_id
+
+
+def test_reports_run_on_the_stored_tables(spark, fresh_store):
+    from ledgerlens.operators import dashboard
+    from ledgerlens.plans.common import stored_clean_tables
+
+    storage_jobs.load_and_validate(spark, SMALL)
+    stored = dashboard.kpi_summary(*stored_clean_tables(spark))
+    assert rows_of(stored) == rows_of(dashboard.kpi_summary(*clean_tables(spark, SMALL)))

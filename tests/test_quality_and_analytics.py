@@ -49,13 +49,21 @@ def test_raw_column_profile_matches_brute_force(spark):
         for c in cols:
             values = [None if pd.isna(v) else v for v in df[c]]
             missing = [v is None or v in NULL_TOKENS for v in values]
-            present = [v for v, m in zip(values, missing) if not m]
-            padded = sum(1 for v in present if v[:1] in WHITE_SPACE or v[-1:] in WHITE_SPACE)
+            present = [v for v in values if v is not None]
+            padded = sum(1 for v in present if v and (v[0] in WHITE_SPACE or v[-1] in WHITE_SPACE))
             r = got[(table, c)]
             assert (r.total_rows, r.null_values, r.padded_values, r.distinct_values) == (
                 len(values), sum(missing), padded, len(set(present))), (table, c)
 
 
+def test_raw_column_profile_matches_duckdb(spark):
+    from conftest import assert_same_rows, duck, duck_rows
+
+    src = SourceTables(spark, SMALL)
+    mine = rows_of(quality.raw_column_profile(src.raw_holders(), src.raw_payments()))
+    assert_same_rows(mine, duck_rows(duck(SMALL), quality.RAW_COLUMN_PROFILE_DUCKDB))
+
+
 def test_category_map_covers_every_raw_row(spark):
     src = SourceTables(spark, SMALL)
     mapping = quality.category_standardisation_map(src.raw_holders(), src.raw_payments())
