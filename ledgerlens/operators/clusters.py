@@ -24,8 +24,10 @@ def clustering_features(segments: DataFrame, as_of, first) -> DataFrame:
     ``as_of`` and ``first`` are the latest and earliest last-success times of the
     fitting population; recency is measured from ``as_of``.
     """
-    gap = F.datediff(F.to_date(F.lit(as_of)), F.to_date("last_active"))
-    longest = F.datediff(F.to_date(F.lit(as_of)), F.to_date(F.lit(first))) + 1
+    as_of_day = F.lit(as_of.date().isoformat() if as_of else None).cast("date")
+    first_day = F.lit(first.date().isoformat() if first else None).cast("date")
+    gap = F.datediff(as_of_day, F.to_date("last_active"))
+    longest = F.datediff(as_of_day, first_day) + 1
     return segments.select(
         "customer_id", "segment", "total_spend", "frequency",
         F.log1p("total_spend").alias("log_spend"),

@@ -15,6 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def _ntz(value: dt.datetime) -> Column:
+    """A timestamp_ntz literal, built from text so no time zone is involved."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 @dataclass(frozen=True)
 class FilterSpec:
     """Optional filters; a None or empty list imposes no condition.
@@ -37,7 +42,7 @@ class FilterSpec:
         if self.start_date is not None and self.end_date is not None:
             start = dt.datetime.combine(self.start_date, dt.time())
             end = dt.datetime.combine(self.end_date, dt.time()) + dt.timedelta(days=1) - dt.timedelta(seconds=1)
-            cond = cond & (ts >= F.lit(start).cast("timestamp_ntz")) & (ts <= F.lit(end).cast("timestamp_ntz"))
+            cond = cond & (ts >= _ntz(start)) & (ts <= _ntz(end))
         for values, column in ((self.branches, "branch"), (self.txn_types, "transaction_type"),
                                (self.statuses, "transaction_status"), (self.channels, "channel")):
             if values:

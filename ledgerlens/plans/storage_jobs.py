@@ -8,8 +8,6 @@ and nothing is ever deleted.
 
 from __future__ import annotations
 
-import datetime
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -239,7 +237,7 @@ def run_sql(spark: SparkSession, text: str, args=None, tables: dict[str, DataFra
 STATUS_SINCE_SQL = """
 SELECT t.transaction_status, c.account_type, COUNT(*) AS payments, CAST(SUM(t.amount) AS DOUBLE) AS value
 FROM transactions t JOIN customers c ON c.customer_id = t.customer_id
-WHERE t.transaction_date >= :since AND t.amount >= :min_amount
+WHERE t.transaction_date >= CAST(:since AS TIMESTAMP_NTZ) AND t.amount >= :min_amount
 GROUP BY t.transaction_status, c.account_type
 ORDER BY t.transaction_status, c.account_type
 """
@@ -249,7 +247,7 @@ def parameterised_sql(spark: SparkSession, source_dir: str) -> DataFrame:
     holders, payments = store_clean_tables(spark, *clean_tables(spark, source_dir))
     return run_sql(
         spark, STATUS_SINCE_SQL,
-        args={"since": datetime.datetime(2025, 7, 1), "min_amount": 1000},
+        args={"since": "2025-07-01 00:00:00", "min_amount": 1000},
         tables={"customers": holders, "transactions": payments},
     )
 

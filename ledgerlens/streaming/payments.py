@@ -17,7 +17,7 @@ batch, is ignored even if the first one was rejected by a cleaning rule.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -54,6 +54,11 @@ def payment_stream(spark: SparkSession, landing_dir: str, file_name_glob: str |
     return reader.parquet(landing_dir)
 
 
+def _ntz(value) -> Column:
+    """A timestamp_ntz literal from a naive datetime, independent of any time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def _batch_key(batch_id: int) -> str:
     return f"{batch_id:012d}"
 
@@ -150,9 +155,9 @@ class StreamingFailureAlerts:
             close = F.date_add(F.col("day"), 1).cast("timestamp_ntz") + F.make_dt_interval(
                 hours=F.lit(self.allowed_hours)
             )
-            closing = close <= F.lit(after)
+            closing = close <= _ntz(after)
             if before is not None:
-                closing = closing & (close > F.lit(before))
+                closing = closing & (close > _ntz(before))
             closed = self._totals(before=nxt).filter(closing)
             self.store.append(self.alerts_table, trends.failure_alerts(closed, self.threshold), key)
 

@@ -88,3 +88,22 @@ def test_raw_extracts_read_from_csv_clean_the_same(spark):
     _, from_parquet = clean_tables(spark, SMALL)
     assert rows_of(holders) == rows_of(clean_tables(spark, SMALL)[0])
     assert rows_of(from_csv) == rows_of(from_parquet)
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, fresh_store):
+    from ledgerlens.plans import reports, saved_views
+
+    jobs = (reports.monthly_trend, reports.late_arrival_report, saved_views.view_kpis, storage_jobs.parameterised_sql)
+    before = [rows_of(job(spark, SMALL)) for job in jobs]
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        after = [rows_of(job(spark, SMALL)) for job in jobs]
+        _, scoped = FilterSpec(start_date=dt.date(2025, 3, 1), end_date=dt.date(2025, 3, 31)).apply(
+            *clean_tables(spark, SMALL))
+        in_march = scoped.count()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert before == after
+    _, payments = clean_tables(spark, SMALL)
+    assert in_march == payments.filter(F.date_format("transaction_date", "yyyy-MM") == "2025-03").count()

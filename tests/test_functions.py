@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import dates, money, segments, text
@@ -108,3 +111,36 @@ def test_segment_thresholds_are_parameters(spark):
     rule = segments.SegmentRule(high_value_spend=800000, regular_spend=100000)
     df = spark.createDataFrame([(Decimal("40000"), 5)], "s decimal(18,2), f bigint")
     assert df.select(segments.segment_of(F.col("s"), F.col("f"), rule)).first()[0] == "Regular"
+
+
+def _python_parse(s):
+    """Brute-force reading of one payment time with the standard library."""
+    if s is None or s in text.NULL_TOKENS:
+        return None
+    s = s.strip(text.WHITE_SPACE)
+    for pattern, fmt in ((r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}", "%Y-%m-%d %H:%M:%S"),
+                         (r"\d{2}/\d{2}/\d{4} \d{2}:\d{2}", "%d/%m/%Y %H:%M"),
+                         (r"\d{4}-\d{2}-\d{2}", "%Y-%m-%d")):
+        if re.fullmatch(pattern, s, flags=re.ASCII):
+            try:
+                return dt.datetime.strptime(s, fmt)
+            except ValueError:
+                return None
+    return None
+
+
+_num = st.integers(min_value=0, max_value=99).map(lambda n: f"{n:02d}")
+_times = st.one_of(
+    st.tuples(st.integers(1990, 2030), _num, _num, _num, _num, _num).map(lambda t: f"{t[0]}-{t[1]}-{t[2]} {t[3]}:{t[4]}:{t[5]}"),
+    st.tuples(_num, _num, st.integers(1990, 2030), _num, _num).map(lambda t: f"{t[0]}/{t[1]}/{t[2]} {t[3]}:{t[4]}"),
+    st.tuples(st.integers(1990, 2030), _num, _num).map(lambda t: f"{t[0]}-{t[1]}-{t[2]}"),
+    st.text(alphabet="0123456789-/: ", max_size=19),
+)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(_times, min_size=40, max_size=80))
+def test_payment_time_agrees_with_strptime(spark, values):
+    # Made-up time strings: valid and impossible days, hours and seconds out of range.
+    got = [r[0] for r in one_col(spark, values).select(dates.parse_payment_time("v")).collect()]
+    assert got == [_python_parse(v) for v in values]
