@@ -22,8 +22,8 @@ def clean_account_holders(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = sources(spark, source_dir).raw_holders()
     staged = cleaning.stage_holders(raw)
     st = store(spark)
-    st.replace(HOLDERS_TABLE, staged.filter(F.col(cleaning.REASON).isNull()).select(*schemas.HOLDER_COLUMNS))
-    stored = st.read(HOLDERS_TABLE, schemas.CLEAN_HOLDERS)
+    path = st.replace(HOLDERS_TABLE, staged.filter(F.col(cleaning.REASON).isNull()).select(*schemas.HOLDER_COLUMNS))
+    stored = st.read_path(path, schemas.CLEAN_HOLDERS)
     counts = staged.agg(
         F.count_if(F.col(cleaning.REASON).isNull()).alias("kept"),
         F.count(F.lit(1)).alias("firsts"),
@@ -48,15 +48,17 @@ def write_clean_payments(spark: SparkSession, payments: DataFrame) -> str:
     )
 
 
-def read_clean_payments(spark: SparkSession) -> DataFrame:
-    return store(spark).read(PAYMENTS_TABLE).select(*schemas.PAYMENT_COLUMNS)
+def read_clean_payments(spark: SparkSession, path: str | None = None) -> DataFrame:
+    """The stored clean payments: the current version, or the version folder ``path``."""
+    st = store(spark)
+    stored = st.read_path(path) if path else st.read(PAYMENTS_TABLE)
+    return stored.select(*schemas.PAYMENT_COLUMNS)
 
 
 def clean_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean the payment extract, store it partitioned by month, return the stored table."""
     _, payments = clean_tables(spark, source_dir)
-    write_clean_payments(spark, payments)
-    return read_clean_payments(spark)
+    return read_clean_payments(spark, write_clean_payments(spark, payments))
 
 
 def cleaning_summary(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -23,9 +23,9 @@ from .common import clean_tables, sources, store
 def store_clean_tables(spark: SparkSession, holders: DataFrame, payments: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Replace both clean tables with the given frames; return the stored (read back) tables."""
     st = store(spark)
-    st.replace(HOLDERS_TABLE, holders.select(*schemas.HOLDER_COLUMNS))
-    write_clean_payments(spark, payments.select(*schemas.PAYMENT_COLUMNS))
-    return st.read(HOLDERS_TABLE, schemas.CLEAN_HOLDERS), read_clean_payments(spark)
+    holders_path = st.replace(HOLDERS_TABLE, holders.select(*schemas.HOLDER_COLUMNS))
+    payments_path = write_clean_payments(spark, payments.select(*schemas.PAYMENT_COLUMNS))
+    return st.read_path(holders_path, schemas.CLEAN_HOLDERS), read_clean_payments(spark, payments_path)
 
 
 def load_and_validate(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -170,19 +170,18 @@ def payment_star_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     st = store(spark)
     st.replace("dim_holder", holder_dim)
     st.replace("dim_branch", branch_dim)
-    st.replace("fact_payment", fact)
-    date_dim = fact.select("date_key").distinct()
-    st.replace("dim_date", date_dim.select(
+    fact_path = st.replace("fact_payment", fact)
+    stored_fact = st.read_path(fact_path)
+    st.replace("dim_date", stored_fact.select("date_key").distinct().select(
         "date_key", F.to_date(F.col("date_key").cast("string"), "yyyyMMdd").alias("day")
     ))
-    return st.read("fact_payment")
+    return stored_fact
 
 
 def summary_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     _, payments = clean_tables(spark, source_dir)
     st = store(spark)
-    st.replace("summary_cube", trends.summary_cube(payments))
-    return st.read("summary_cube")
+    return st.read_path(st.replace("summary_cube", trends.summary_cube(payments)))
 
 
 # -- export and ad-hoc SQL -----------------------------------------------------------

@@ -23,8 +23,8 @@ def _namespace(kind: str, source_dir: str) -> str:
 
 def _stored_holders(spark: SparkSession, source_dir: str, namespace: str) -> DataFrame:
     st = store(spark)
-    st.replace(f"{namespace}/holders", cleaning.clean_holders(sources(spark, source_dir).raw_holders()))
-    return st.read(f"{namespace}/holders", schemas.CLEAN_HOLDERS)
+    path = st.replace(f"{namespace}/holders", cleaning.clean_holders(sources(spark, source_dir).raw_holders()))
+    return st.read_path(path, schemas.CLEAN_HOLDERS)
 
 
 def _stream(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -76,6 +76,10 @@ class TableStore:
         path = self.current_path(table)
         if path is None:
             raise LookupError(f"table {table!r} has no committed version in {self.root}")
+        return self.read_path(path, schema)
+
+    def read_path(self, path: str, schema: T.StructType | None = None) -> DataFrame:
+        """A version folder returned by :meth:`replace`, without consulting the log."""
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
