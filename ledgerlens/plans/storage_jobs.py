@@ -28,15 +28,28 @@ def store_clean_tables(spark: SparkSession, holders: DataFrame, payments: DataFr
     return st.read_path(holders_path, schemas.CLEAN_HOLDERS), read_clean_payments(spark, payments_path)
 
 
+def load_clean_tables(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Clean both extracts into the store and return the stored tables.
+
+    Holders are written first and the payments' holder check runs against the stored
+    holders, so holder cleaning runs once and the check joins a table of known size.
+    """
+    src = sources(spark, source_dir)
+    st = store(spark)
+    holders = st.read_path(st.replace(HOLDERS_TABLE, cleaning.clean_holders(src.raw_holders())),
+                           schemas.CLEAN_HOLDERS)
+    payments_path = write_clean_payments(spark, cleaning.clean_payments(src.raw_payments(), holders))
+    return holders, read_clean_payments(spark, payments_path)
+
+
 def load_and_validate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store both clean tables, re-read them, and return the integrity verdict (fails on FAILED)."""
-    holders, payments = store_clean_tables(spark, *clean_tables(spark, source_dir))
+    holders, payments = load_clean_tables(spark, source_dir)
     return checks.require_passed(checks.integrity_verdict(holders, payments))
 
 
 def null_violation_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    holders, payments = store_clean_tables(spark, *clean_tables(spark, source_dir))
-    return checks.null_violations(holders, payments)
+    return checks.null_violations(*load_clean_tables(spark, source_dir))
 
 
 def cascade_close_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -243,7 +256,7 @@ ORDER BY t.transaction_status, c.account_type
 
 
 def parameterised_sql(spark: SparkSession, source_dir: str) -> DataFrame:
-    holders, payments = store_clean_tables(spark, *clean_tables(spark, source_dir))
+    holders, payments = load_clean_tables(spark, source_dir)
     return run_sql(
         spark, STATUS_SINCE_SQL,
         args={"since": "2025-07-01 00:00:00", "min_amount": 1000},

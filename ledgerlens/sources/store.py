@@ -39,6 +39,9 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Commit records read by this instance, kept current with its own commits, so
+        # a job that appends batch after batch reads each table's log only once.
+        self._known: dict[str, list[dict]] = {}
 
     # -- commit log ---------------------------------------------------------
     def _log_path(self, table: str) -> str:
@@ -47,14 +50,18 @@ class TableStore:
     def _commit(self, table: str, kind: str, batch: str | None, path: str, token: str) -> None:
         row = [(table, kind, batch, path, token)]
         self.spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._log_path(table))
+        if table in self._known:
+            self._known[table].append({"kind": kind, "batch": batch, "path": path, "token": token})
 
-    def _entries(self, table: str, kind: str) -> list:
+    def _entries(self, table: str, kind: str) -> list[dict]:
         """Commit records of one table and kind, oldest first (a handful of rows)."""
-        try:
-            log = self.spark.read.schema(LOG_SCHEMA).parquet(self._log_path(table))
-        except AnalysisException:
-            return []
-        return log.filter(F.col("kind") == kind).select("batch", "path", "token").orderBy("token").collect()
+        if table not in self._known:
+            try:
+                log = self.spark.read.schema(LOG_SCHEMA).parquet(self._log_path(table))
+                self._known[table] = [r.asDict() for r in log.select("kind", "batch", "path", "token").collect()]
+            except AnalysisException:
+                self._known[table] = []
+        return sorted((e for e in self._known[table] if e["kind"] == kind), key=lambda e: e["token"])
 
     # -- whole-table versions -----------------------------------------------
     def replace(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
