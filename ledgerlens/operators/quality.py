@@ -1,5 +1,6 @@
 """Quality reports over the raw extracts: duplicates, column profiles, date layouts,
-and how each raw spelling of a category is standardised.
+how each raw spelling of a category is standardised, and payments whose re-sent
+copies settled a first Pending delivery.
 
 Column-wise profiles unpivot the business columns into a long (column, value)
 form and aggregate twice: first per distinct value (map-side combined, so a hot

@@ -71,20 +71,23 @@ def rejected_payment_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     src = sources(spark, source_dir)
     holders, _ = clean_tables(spark, source_dir)
     raw = src.raw_payments()
-    reasons = cleaning.rejected_payments(raw, holders)
+    return _quarantine(spark, "quarantine_payments", cleaning.rejected_payments(raw, holders), raw, "transaction_id")
+
+
+def _quarantine(spark: SparkSession, table: str, reasons: DataFrame, raw: DataFrame, key: str) -> DataFrame:
+    """Store rejected rows with their raw values; return (key, extract_file, line_no,
+    reason) read back from the stored quarantine, so the rules run once."""
+    lines = [key, "extract_file", "line_no"]
+    # Copies share their raw values, so one raw row per delivered line is enough.
+    quarantined = reasons.join(raw.dropDuplicates(["extract_file", "line_no"]), lines)
     st = store(spark)
-    quarantined = reasons.join(raw.dropDuplicates(["extract_file", "line_no"]), ["transaction_id", "extract_file", "line_no"])
-    st.replace("quarantine_payments", quarantined)
-    return reasons
+    return st.read_path(st.replace(table, quarantined)).select(*lines, cleaning.REASON)
 
 
 def rejected_holder_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarantine of raw holder rows: stored with their raw values, returned as keys + reason."""
     raw = sources(spark, source_dir).raw_holders()
-    reasons = cleaning.rejected_holders(raw)
-    quarantined = reasons.join(raw.dropDuplicates(["extract_file", "line_no"]), ["customer_id", "extract_file", "line_no"])
-    store(spark).replace("quarantine_holders", quarantined)
-    return reasons
+    return _quarantine(spark, "quarantine_holders", cleaning.rejected_holders(raw), raw, "customer_id")
 
 
 def orphan_payments(spark: SparkSession, source_dir: str) -> DataFrame:
