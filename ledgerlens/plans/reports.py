@@ -163,7 +163,7 @@ def _global_inputs(holders: DataFrame, payments: DataFrame):
     kpis = dashboard.kpi_summary(holders, payments).select(scope, "*")
     cube = payments.groupBy(
         F.to_date("transaction_date").alias("day"), *views.BREAKDOWN_DIMENSIONS[1:]
-    ).agg(*views._cube_aggs()).select(scope, "*")
+    ).agg(*views.cube_aggs()).select(scope, "*")
     breakdowns = views.breakdowns_from_cube(cube, key=SCOPE)
     seg = segments.segment_summary(segments.customer_segments(holders, payments)).select(scope, "*")
     cities = holders.groupBy("city").agg(F.count(F.lit(1)).alias("city_customers")).select(scope, "*")

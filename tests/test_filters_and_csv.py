@@ -107,3 +107,54 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, fresh_store):
     assert before == after
     _, payments = clean_tables(spark, SMALL)
     assert in_march == payments.filter(F.date_format("transaction_date", "yyyy-MM") == "2025-03").count()
+
+
+_CITIES = ("Tamsa", "Varunpur", "Élanpur", "Nowhere")
+_BRANCHES = ("Riverside Branch", "Digital / Central Processing", "Mill Lane Branch")
+_TYPES = ("UPI", "CARD", "ATM", "Card")
+_STATUSES = ("Success", "Failed", "Pending", "success")
+_CHANNELS = ("Mobile", "Atm", "ATM", "Branch")
+
+
+def _maybe_list(values):
+    from hypothesis import strategies as st
+
+    return st.one_of(st.none(), st.lists(st.sampled_from(values), max_size=3).map(tuple))
+
+
+def _specs():
+    from hypothesis import strategies as st
+
+    day = st.dates(min_value=dt.date(2024, 12, 1), max_value=dt.date(2026, 10, 31))
+    return st.builds(FilterSpec, start_date=st.one_of(st.none(), day), end_date=st.one_of(st.none(), day),
+                     cities=_maybe_list(_CITIES), branches=_maybe_list(_BRANCHES), txn_types=_maybe_list(_TYPES),
+                     statuses=_maybe_list(_STATUSES), channels=_maybe_list(_CHANNELS))
+
+
+def test_random_filter_sets_match_a_brute_force_filter(spark):
+    from hypothesis import given, settings
+
+    holders, payments = clean_tables(spark, SMALL)
+    paid = payments.join(holders.select("customer_id", "city"), "customer_id").toPandas()
+
+    def brute(spec):
+        keep = paid.transaction_id.notna()
+        if spec.start_date and spec.end_date:
+            day = paid.transaction_date.dt.date
+            keep &= (day >= spec.start_date) & (day <= spec.end_date)
+        for values, column in ((spec.cities, "city"), (spec.branches, "branch"), (spec.txn_types, "transaction_type"),
+                               (spec.statuses, "transaction_status"), (spec.channels, "channel")):
+            if values:
+                keep &= paid[column].isin(values)
+        return set(paid.transaction_id[keep])
+
+    @settings(max_examples=15, deadline=None)
+    @given(_specs())
+    def check(spec):
+        _, scoped = spec.apply(holders, payments)
+        got = {r.transaction_id for r in scoped.select("transaction_id").collect()}
+        assert got == brute(spec)
+        narrower = FilterSpec(**{**spec.__dict__, "channels": ("Mobile",)})
+        assert narrower.apply(holders, scoped)[1].count() <= len(got)
+
+    check()
