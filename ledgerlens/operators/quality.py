@@ -206,3 +206,45 @@ def _profile_duckdb() -> str:
 
 # DuckDB oracle over the raw views `account_holders` and `payments`.
 RAW_COLUMN_PROFILE_DUCKDB = _profile_duckdb()
+
+
+UPDATABLE_HOLDER_FIELDS = ("age", "gender", "city", "occupation", "account_type", "customer_since")
+
+
+def holder_updates(raw_holders: DataFrame) -> DataFrame:
+    """Holders re-sent later with a different profile, which the clean table ignores.
+
+    The cleaner keeps a holder's first delivered copy; this report compares that copy
+    with the latest delivered one, both with the cleaning rules applied (so case and
+    padding alone are no change), and names the fields that differ. Built with
+    min_by/max_by aggregates, combined map side.
+    """
+    cleaned = F.struct(
+        text.strip(text.null_tokens_to_null("age")).try_cast("int").alias("age"),
+        text.clean_title("gender").alias("gender"),
+        text.clean_title("city").alias("city"),
+        text.clean_title("occupation", OCCUPATION_DEFAULT).alias("occupation"),
+        text.clean_title("account_type").alias("account_type"),
+        dates.parse_iso_day("customer_since").alias("customer_since"),
+        F.col("extract_file"),
+    )
+    line = F.struct("extract_file", "line_no")
+    per_holder = raw_holders.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.min_by(cleaned, line).alias("first"),
+        F.max_by(cleaned, line).alias("latest"),
+    )
+    changed = F.filter(
+        F.array(*[
+            F.when(~F.col(f"first.{c}").eqNullSafe(F.col(f"latest.{c}")), F.lit(c)) for c in UPDATABLE_HOLDER_FIELDS
+        ]),
+        lambda x: x.isNotNull(),
+    )
+    return per_holder.withColumn("changed_fields", changed).filter(F.size("changed_fields") > 0).select(
+        "customer_id",
+        F.col("copies").cast("bigint").alias("copies"),
+        F.col("first.extract_file").alias("first_extract_file"),
+        F.col("latest.extract_file").alias("latest_extract_file"),
+        "changed_fields",
+        *[F.col(f"{v}.{c}").alias(f"{v}_{c}") for c in ("age", "city", "account_type") for v in ("first", "latest")],
+    )

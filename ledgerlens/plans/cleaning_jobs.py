@@ -120,3 +120,7 @@ def category_standardisation_map(spark: SparkSession, source_dir: str) -> DataFr
 
 def pending_settlements(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.pending_settlements(sources(spark, source_dir).raw_payments())
+
+
+def holder_updates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.holder_updates(sources(spark, source_dir).raw_holders())

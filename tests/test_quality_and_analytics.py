@@ -173,3 +173,39 @@ def test_pending_settlements_match_brute_force(spark):
             hours = (s.received_at - first.received_at).total_seconds() / 3600
             expected[tid] = (s.status, s.extract_file, round(hours, 2))
     assert {t: (r.settled_status, r.settled_extract_file, r.settlement_hours) for t, r in got.items()} == expected
+
+
+def test_holder_updates_match_brute_force(spark):
+    src, hold, _ = _raw_pandas(spark)
+    got = {r.customer_id: r for r in quality.holder_updates(src.raw_holders()).collect()}
+
+    def clean(v):
+        return None if v is None or (isinstance(v, float) and pd.isna(v)) or v in NULL_TOKENS else v.strip(WHITE_SPACE).title()
+
+    def as_int(v):
+        try:
+            return int(clean(v))
+        except (TypeError, ValueError):
+            return None
+
+    def as_day(v):
+        import datetime as dt
+        import re
+
+        text_value = clean(v)
+        if text_value is None or not re.fullmatch(r"\d{4}-\d{2}-\d{2}", text_value, flags=re.ASCII):
+            return None
+        try:
+            return dt.date.fromisoformat(text_value)
+        except ValueError:
+            return None
+
+    fields = {"gender": clean, "city": clean, "account_type": clean,
+              "occupation": lambda v: clean(v) or "Other / Unspecified", "age": as_int, "customer_since": as_day}
+    expected = {}
+    for cid, grp in hold.sort_values(["extract_file", "line_no"]).groupby("customer_id"):
+        first, last = grp.iloc[0], grp.iloc[-1]
+        changed = [f for f in quality.UPDATABLE_HOLDER_FIELDS if fields[f](first[f]) != fields[f](last[f])]
+        if changed:
+            expected[cid] = (len(grp), changed)
+    assert {c: (r.copies, list(r.changed_fields)) for c, r in got.items()} == expected
