@@ -115,6 +115,19 @@ def insight_facts(kpis: DataFrame, breakdowns: DataFrame, segments: DataFrame, c
     return ranked.select(key, *FACT_COLUMNS).orderBy(key, "rank")
 
 
+# Card titles as the dashboard shows them, in card order: (text before, filled-in
+# part, text after) per insight; the filled-in part is the subject or the count.
+CARD_TITLES = {
+    "no_transactions": ("No Transactions Available", None, ""),
+    "dominant_type": ("Dominant Payment Type: ", "subject", ""),
+    "top_branch": ("Top Transaction-Value Branch: ", "subject", ""),
+    "worst_channel": ("Channel Performance: ", "subject", " Failure Rate"),
+    "high_value_concentration": ("High-Value Customer Concentration", None, ""),
+    "top_city": ("Customer Concentration: ", "subject", ""),
+    "dormancy": ("Customer Dormancy: ", "count", " Inactive Accounts"),
+}
+
+
 def _grouped(n: Column) -> Column:
     return F.format_number(n, 0)
 
@@ -129,15 +142,12 @@ def render_insights(facts: DataFrame, kpis: DataFrame, key: str = "scope") -> Da
     spend_share = F.bround(F.try_divide(F.col("amount") * 100, F.col("total_value")), 1)
     subject, count, amount, share = F.col("subject"), F.col("count"), F.col("amount"), F.col("pct")
     insight = F.col("insight")
-    title = (
-        F.when(insight == "no_transactions", F.lit("No Transactions Available"))
-        .when(insight == "dominant_type", F.concat(F.lit("Dominant Payment Type: "), subject))
-        .when(insight == "top_branch", F.concat(F.lit("Top Transaction-Value Branch: "), subject))
-        .when(insight == "worst_channel", F.concat(F.lit("Channel Performance: "), subject, F.lit(" Failure Rate")))
-        .when(insight == "high_value_concentration", F.lit("High-Value Customer Concentration"))
-        .when(insight == "top_city", F.concat(F.lit("Customer Concentration: "), subject))
-        .when(insight == "dormancy", F.concat(F.lit("Customer Dormancy: "), _grouped(count), F.lit(" Inactive Accounts")))
-    )
+    filler = {"subject": subject, "count": _grouped(count)}
+    title = None
+    for name, (before, part, after) in CARD_TITLES.items():
+        pieces = [F.lit(before)] + ([filler[part], F.lit(after)] if part else [])
+        value = F.concat(*pieces)
+        title = F.when(insight == name, value) if title is None else title.when(insight == name, value)
     message = (
         F.when(insight == "no_transactions",
                F.lit("No business insights can be generated for the current selection."))
