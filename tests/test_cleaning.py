@@ -153,3 +153,29 @@ def test_cleaning_matches_duckdb(spark, name, sql):
         "rejected_holders": cleaning.rejected_holders(src.raw_holders()),
     }[name]
     assert_same_rows(rows_of(mine), duck_rows(duck(SMALL), CLEAN_TABLES_SQL + sql))
+
+
+def test_hot_keys_keep_one_copy_and_quarantine_the_rest(spark):
+    # Made-up extract: one line delivered 1,000 times, one payment re-sent on 50 lines,
+    # and one holder owning most payments.
+    holders = spark.createDataFrame(
+        [("H1", "30", "Male", "Pune", "Student", "Savings", "2021-01-01", "h.csv", 1),
+         ("H2", "40", "Female", "Agra", "Retired", "Salary", "2021-01-01", "h.csv", 2)],
+        schemas.RAW_HOLDERS,
+    )
+    line = ("HOT", "H1", "2025-03-05 10:00:00", "UPI", "10.00", "Success", "Mobile", "B", "p1.csv", 1, T0)
+    resent = [("RE", "H1", "2025-03-05 10:00:00", "UPI", str(i + 1), "Success", "Mobile", "B", f"p{i + 2:03d}.csv", 1, T0)
+              for i in range(50)]
+    others = [(f"T{i}", "H1" if i % 4 else "H2", "2025-03-05 10:00:00", "UPI", "5", "Failed", "Mobile", "B", "p1.csv",
+               i + 2, T0) for i in range(400)]
+    raw = spark.createDataFrame([line] * 1000 + resent + others, schemas.RAW_PAYMENTS)
+    clean_h = cleaning.clean_holders(holders)
+    clean = cleaning.clean_payments(raw, clean_h)
+    kept = {r.transaction_id: r for r in clean.collect()}
+    assert len(kept) == 402 and kept["RE"].amount == Decimal("1.00")
+    rejected = cleaning.rejected_payments(raw, clean_h)
+    by_id = {r[0]: r[1] for r in rejected.groupBy("transaction_id").count().collect()}
+    assert by_id == {"HOT": 999, "RE": 49}
+    assert clean.count() + rejected.count() == raw.count()
+    summary = {r.table_name: r for r in cleaning.cleaning_summary(holders, raw).collect()}["transactions"]
+    assert (summary.rows_in, summary.removed_duplicates, summary.rows_out) == (1450, 1048, 402)
