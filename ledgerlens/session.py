@@ -23,6 +23,9 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Jobs materialise intermediates with checkpoint(); let Spark remove those files
+    # once the checkpointed data is no longer referenced in this application.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
