@@ -145,3 +145,21 @@ def test_reports_run_on_the_stored_tables(spark, fresh_store):
     storage_jobs.load_and_validate(spark, SMALL)
     stored = dashboard.kpi_summary(*stored_clean_tables(spark))
     assert rows_of(stored) == rows_of(dashboard.kpi_summary(*clean_tables(spark, SMALL)))
+
+
+def test_incremental_load_recovers_from_a_half_committed_batch(spark, fresh_store):
+    from ledgerlens.operators import cleaning as clean_ops
+
+    src = SourceTables(spark, SMALL)
+    raw = src.raw_payments()
+    holders = clean_ops.clean_holders(src.raw_holders())
+    st = TableStore(spark, fresh_store)
+    job = incremental.IncrementalPaymentLoad(st, "inc")
+    first_batch = job.pending_batches(raw, 40)[0]
+    key = f"{first_batch[0]}..{first_batch[-1]}"
+    batch = raw.filter(F.col("extract_file").between(first_batch[0], first_batch[-1]))
+    kept, _ = incremental.load_batch(batch, holders, st.read_parts(job.seen_table, incremental.SEEN_SCHEMA))
+    st.append(job.rows_table, kept, key)  # the run stops here: rows committed, seen ids not
+    restarted = incremental.IncrementalPaymentLoad(TableStore(spark, fresh_store), "inc")
+    restarted.run(raw, holders, files_per_batch=40)
+    assert rows_of(restarted.table()) == rows_of(clean_ops.clean_payments(raw, holders))
