@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
@@ -18,19 +18,24 @@ PAYMENTS_TABLE = "transactions"
 
 
 def clean_account_holders(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Clean the holder extract, store it as the current customers table, return it."""
-    raw = sources(spark, source_dir).raw_holders()
-    staged = cleaning.stage_holders(raw)
+    """Clean the holder extract, store it as the current customers table, return it.
+
+    The run-log counts (rows read, first copies, rows kept) are observed while the
+    table is written, so reporting them costs no extra pass over the data.
+    """
+    read, staged_seen = Observation("holders_read"), Observation("holders_staged")
+    raw = sources(spark, source_dir).raw_holders().observe(read, F.count(F.lit(1)).alias("rows"))
+    staged = cleaning.stage_holders(raw).observe(
+        staged_seen,
+        F.count(F.lit(1)).alias("firsts"),
+        F.count_if(F.col(cleaning.REASON).isNull()).alias("kept"),
+    )
     st = store(spark)
     path = st.replace(HOLDERS_TABLE, staged.filter(F.col(cleaning.REASON).isNull()).select(*schemas.HOLDER_COLUMNS))
-    stored = st.read_path(path, schemas.CLEAN_HOLDERS)
-    counts = staged.agg(
-        F.count_if(F.col(cleaning.REASON).isNull()).alias("kept"),
-        F.count(F.lit(1)).alias("firsts"),
-    ).first()
-    duplicates = raw.count() - counts["firsts"]
-    log.info("clean holders: kept %s rows, removed %s duplicates", counts["kept"], duplicates)
-    return stored
+    counts = staged_seen.get
+    log.info("clean holders: kept %s rows, removed %s duplicates", counts["kept"],
+             read.get["rows"] - counts["firsts"])
+    return st.read_path(path, schemas.CLEAN_HOLDERS)
 
 
 def write_clean_payments(spark: SparkSession, payments: DataFrame) -> str:
