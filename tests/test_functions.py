@@ -144,3 +144,28 @@ def test_payment_time_agrees_with_strptime(spark, values):
     # Made-up time strings: valid and impossible days, hours and seconds out of range.
     got = [r[0] for r in one_col(spark, values).select(dates.parse_payment_time("v")).collect()]
     assert got == [_python_parse(v) for v in values]
+
+
+def _inr_python(v):
+    """The currency rule written with Python's own number formatting."""
+    if v is None:
+        return "₹0"
+    if abs(v) >= 10_000_000:
+        return f"₹{v / 10_000_000:.2f} Cr"
+    if abs(v) >= 100_000:
+        return f"₹{v / 100_000:.2f} Lakh"
+    return f"₹{v:,.0f}"
+
+
+_amounts = st.one_of(
+    st.floats(min_value=0, max_value=1e9, allow_nan=False),
+    st.integers(min_value=0, max_value=10**9).map(lambda n: n / 100),
+    st.sampled_from([99_999.5, 99_999.49, 100_000.0, 9_999_999.99, 10_000_000.0, 2.5, 3.5, 1012.5, 0.5]),
+)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(_amounts, min_size=40, max_size=80))
+def test_indian_currency_text_agrees_with_python_formatting(spark, values):
+    got = [r[0] for r in one_col(spark, values, "double").select(money.inr_text(F.col("v"))).collect()]
+    assert got == [_inr_python(v) for v in values]
