@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import month_text
 from ..functions.money import exact_mean, inr_text, money_half_even, pct
+from .joins import materialise
 
 SUCCESS = "Success"
 FAILED = "Failed"
@@ -77,82 +78,131 @@ def kpi_columns(agg: DataFrame, holder_count: Column, keys: tuple[str, ...] = ()
     )
 
 
-def monthly_trend(payments: DataFrame) -> DataFrame:
+def group_aggs() -> list[Column]:
+    """The figures every breakdown is shaped from: counts and the exact successful value."""
+    return [
+        F.count(F.lit(1)).alias("txn_count"),
+        F.count_if(is_success()).alias("success_count"),
+        F.sum(success_amount()).alias("success_sum"),
+        F.count_if(is_failed()).alias("failed_count"),
+    ]
+
+
+# Breakdown dimension -> the payment expression it groups by.
+BREAKDOWN_KEYS = {
+    "month": lambda: month_text("transaction_date"),
+    "transaction_type": lambda: F.col("transaction_type"),
+    "channel": lambda: F.col("channel"),
+    "transaction_status": lambda: F.col("transaction_status"),
+    "branch": lambda: F.col("branch"),
+}
+
+
+def grouped(payments: DataFrame, dimension: str) -> DataFrame:
+    """(dimension value, group figures) for one breakdown dimension."""
+    return payments.groupBy(BREAKDOWN_KEYS[dimension]().alias(dimension)).agg(*group_aggs())
+
+
+def grouped_all(payments: DataFrame) -> dict[str, DataFrame]:
+    """The group figures of every breakdown dimension from one pass over the payments.
+
+    One GROUPING SETS aggregation (one scan, map-side combined) produces all five
+    groupings; each is then selected by its grouping id from the small result, which
+    is materialised once. Used when many dashboard tables are rebuilt together.
+    """
+    names = list(BREAKDOWN_KEYS)
+    keyed = payments.select(*[BREAKDOWN_KEYS[n]().alias(n) for n in names], "amount")
+    # Aggregates read the original status even in sets where it is not a grouping key.
+    cube = keyed.groupingSets([[n] for n in names], *names).agg(*group_aggs(), F.grouping_id().alias("gid"))
+    cube = materialise(cube)
+    out = {}
+    for i, n in enumerate(names):
+        only_this = (1 << len(names)) - 1 - (1 << (len(names) - 1 - i))
+        out[n] = cube.filter(F.col("gid") == only_this).select(n, "txn_count", "success_count", "success_sum",
+                                                                  "failed_count")
+    return out
+
+
+def _total_value(c: str = "success_sum") -> Column:
+    return _zero_if_null(money_half_even(F.col(c)))
+
+
+def shape_monthly_trend(groups: DataFrame) -> DataFrame:
     """Per month: all payments, successful value, mean successful ticket (0.0 if none)."""
-    return (
-        payments.groupBy(month_text("transaction_date").alias("month"))
-        .agg(
-            F.count(F.lit(1)).alias("total_transactions"),
-            F.sum(success_amount()).alias("success_sum"),
-            F.count_if(is_success()).alias("success_count"),
-        )
-        .select(
-            "month",
-            "total_transactions",
-            _zero_if_null(money_half_even(F.col("success_sum"))).alias("total_value"),
-            _zero_if_null(money_half_even(exact_mean(F.col("success_sum"), F.col("success_count")))).alias("avg_value"),
-        )
-        .orderBy("month")
-    )
+    return groups.select(
+        "month",
+        F.col("txn_count").alias("total_transactions"),
+        _total_value().alias("total_value"),
+        _zero_if_null(money_half_even(exact_mean(F.col("success_sum"), F.col("success_count")))).alias("avg_value"),
+    ).orderBy("month")
 
 
-def type_breakdown(payments: DataFrame) -> DataFrame:
+def shape_type_breakdown(groups: DataFrame) -> DataFrame:
     """Per type: all payments, their successful value, share of all payments."""
-    return (
-        payments.groupBy("transaction_type")
-        .agg(F.count(F.lit(1)).alias("count"), F.sum(success_amount()).alias("success_sum"))
-        .select(
-            "transaction_type",
-            "count",
-            _zero_if_null(money_half_even(F.col("success_sum"))).alias("total_amount"),
-            F.bround(_share_of_all("count"), 2).alias("volume_pct"),
-        )
-        .orderBy(F.desc("total_amount"), F.asc("transaction_type"))
-    )
+    return groups.select(
+        "transaction_type",
+        F.col("txn_count").alias("count"),
+        _total_value().alias("total_amount"),
+        F.bround(_share_of_all("txn_count"), 2).alias("volume_pct"),
+    ).orderBy(F.desc("total_amount"), F.asc("transaction_type"))
 
 
-def channel_breakdown(payments: DataFrame) -> DataFrame:
+def shape_channel_breakdown(groups: DataFrame) -> DataFrame:
     """Per channel: all payments, successful value, failed count and failure rate."""
-    return (
-        payments.groupBy("channel")
-        .agg(
-            F.count(F.lit(1)).alias("count"),
-            F.sum(success_amount()).alias("success_sum"),
-            F.count_if(is_failed()).alias("failed_count"),
-        )
-        .select(
-            "channel",
-            "count",
-            _zero_if_null(money_half_even(F.col("success_sum"))).alias("total_amount"),
-            "failed_count",
-            F.bround(pct(F.col("failed_count"), F.col("count")), 2).alias("failure_rate_pct"),
-        )
-        .orderBy(F.desc("count"), F.asc("channel"))
-    )
+    return groups.select(
+        "channel",
+        F.col("txn_count").alias("count"),
+        _total_value().alias("total_amount"),
+        "failed_count",
+        F.bround(pct(F.col("failed_count"), F.col("txn_count")), 2).alias("failure_rate_pct"),
+    ).orderBy(F.desc("count"), F.asc("channel"))
 
 
-def status_breakdown(payments: DataFrame) -> DataFrame:
+def shape_status_breakdown(groups: DataFrame) -> DataFrame:
     """Per status: payments and share of all payments."""
-    return (
-        payments.groupBy("transaction_status")
-        .agg(F.count(F.lit(1)).alias("count"))
-        .select("transaction_status", "count", F.bround(_share_of_all("count"), 2).alias("percentage"))
-        .orderBy(F.desc("count"), F.asc("transaction_status"))
-    )
+    return groups.select(
+        "transaction_status",
+        F.col("txn_count").alias("count"),
+        F.bround(_share_of_all("txn_count"), 2).alias("percentage"),
+    ).orderBy(F.desc("count"), F.asc("transaction_status"))
 
 
-def branch_performance(payments: DataFrame) -> DataFrame:
+def shape_branch_performance(groups: DataFrame) -> DataFrame:
     """Per branch: payments of any status and successful value (0.0 when none)."""
-    return (
-        payments.groupBy("branch")
-        .agg(F.count(F.lit(1)).alias("transaction_count"), F.sum(success_amount()).alias("success_sum"))
-        .select(
-            "branch",
-            "transaction_count",
-            _zero_if_null(money_half_even(F.col("success_sum"))).alias("total_amount"),
-        )
-        .orderBy(F.desc("total_amount"), F.asc("branch"))
-    )
+    return groups.select(
+        "branch",
+        F.col("txn_count").alias("transaction_count"),
+        _total_value().alias("total_amount"),
+    ).orderBy(F.desc("total_amount"), F.asc("branch"))
+
+
+SHAPES = {
+    "month": shape_monthly_trend,
+    "transaction_type": shape_type_breakdown,
+    "channel": shape_channel_breakdown,
+    "transaction_status": shape_status_breakdown,
+    "branch": shape_branch_performance,
+}
+
+
+def monthly_trend(payments: DataFrame) -> DataFrame:
+    return shape_monthly_trend(grouped(payments, "month"))
+
+
+def type_breakdown(payments: DataFrame) -> DataFrame:
+    return shape_type_breakdown(grouped(payments, "transaction_type"))
+
+
+def channel_breakdown(payments: DataFrame) -> DataFrame:
+    return shape_channel_breakdown(grouped(payments, "channel"))
+
+
+def status_breakdown(payments: DataFrame) -> DataFrame:
+    return shape_status_breakdown(grouped(payments, "transaction_status"))
+
+
+def branch_performance(payments: DataFrame) -> DataFrame:
+    return shape_branch_performance(grouped(payments, "branch"))
 
 
 def account_mix_aggs() -> list[Column]:

@@ -25,3 +25,9 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS
     if stored.count() <= max_rows:
         return F.broadcast(stored)
     return stored
+
+
+def materialise(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored as a reliable checkpoint (lineage cut)."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

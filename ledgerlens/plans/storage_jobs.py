@@ -74,13 +74,14 @@ def rebuild_report_tables(spark: SparkSession, holders: DataFrame, payments: Dat
     """Recompute and store every dashboard table from the stored clean tables."""
     st = store(spark)
     seg = segments.customer_segments(holders, payments)
+    groups = dashboard.grouped_all(payments)  # the five breakdowns from one scan
     tables = {
         "kpi_summary": dashboard.kpi_summary(holders, payments),
-        "monthly_trend": dashboard.monthly_trend(payments),
-        "type_breakdown": dashboard.type_breakdown(payments),
-        "channel_breakdown": dashboard.channel_breakdown(payments),
-        "status_breakdown": dashboard.status_breakdown(payments),
-        "branch_performance": dashboard.branch_performance(payments),
+        "monthly_trend": dashboard.shape_monthly_trend(groups["month"]),
+        "type_breakdown": dashboard.shape_type_breakdown(groups["transaction_type"]),
+        "channel_breakdown": dashboard.shape_channel_breakdown(groups["channel"]),
+        "status_breakdown": dashboard.shape_status_breakdown(groups["transaction_status"]),
+        "branch_performance": dashboard.shape_branch_performance(groups["branch"]),
         "city_distribution": dashboard.city_distribution(holders),
         "customer_segments": seg,
         "segment_summary": segments.segment_summary(seg),

@@ -113,3 +113,12 @@ def test_schemas_do_not_depend_on_rows(spark):
         "customer_id", "city", "occupation", "account_type", "total_transactions", "total_spend", "last_transaction"]
     assert [(f.name, f.dataType) for f in payments.schema] == [(f.name, f.dataType) for f in schemas.CLEAN_PAYMENTS]
     assert [(f.name, f.dataType) for f in holders.schema] == [(f.name, f.dataType) for f in schemas.CLEAN_HOLDERS]
+
+
+def test_one_pass_breakdowns_equal_the_single_reports(spark):
+    _, payments = clean_tables(spark, SMALL)
+    groups = dashboard.grouped_all(payments)
+    for dimension, shape in dashboard.SHAPES.items():
+        assert rows_of(shape(groups[dimension])) == rows_of(shape(dashboard.grouped(payments, dimension)))
+    assert rows_of(dashboard.shape_status_breakdown(groups["transaction_status"])) == rows_of(
+        dashboard.status_breakdown(payments))
