@@ -248,3 +248,62 @@ def holder_updates(raw_holders: DataFrame) -> DataFrame:
         "changed_fields",
         *[F.col(f"{v}.{c}").alias(f"{v}_{c}") for c in ("age", "city", "account_type") for v in ("first", "latest")],
     )
+
+
+def _added_queries_duckdb() -> tuple[str, str]:
+    from .cleaning_sql import _clean_title, _nt, _strip
+
+    since = _strip(_nt("customer_since"))
+    holders = f"""
+WITH r AS (
+    SELECT customer_id, extract_file, line_no,
+           TRY_CAST({_strip(_nt('age'))} AS INTEGER) AS age,
+           {_clean_title('gender')} AS gender, {_clean_title('city')} AS city,
+           {_clean_title('occupation', OCCUPATION_DEFAULT)} AS occupation,
+           {_clean_title('account_type')} AS account_type,
+           CASE WHEN regexp_full_match({since}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                THEN CAST(try_strptime({since}, '%Y-%m-%d') AS DATE) END AS customer_since
+    FROM account_holders
+), g AS (
+    SELECT customer_id, COUNT(*) AS copies,
+           arg_min(struct_pack(age := age, gender := gender, city := city, occupation := occupation,
+                               account_type := account_type, customer_since := customer_since,
+                               extract_file := extract_file), (extract_file, line_no)) AS f,
+           arg_max(struct_pack(age := age, gender := gender, city := city, occupation := occupation,
+                               account_type := account_type, customer_since := customer_since,
+                               extract_file := extract_file), (extract_file, line_no)) AS l
+    FROM r GROUP BY customer_id
+), c AS (
+    SELECT *, list_filter([{', '.join(f"CASE WHEN f.{c} IS DISTINCT FROM l.{c} THEN '{c}' END" for c in UPDATABLE_HOLDER_FIELDS)}],
+                          lambda x: x IS NOT NULL) AS changed_fields
+    FROM g
+)
+SELECT customer_id, copies::BIGINT AS copies, f.extract_file AS first_extract_file,
+       l.extract_file AS latest_extract_file, changed_fields,
+       f.age AS first_age, l.age AS latest_age, f.city AS first_city, l.city AS latest_city,
+       f.account_type AS first_account_type, l.account_type AS latest_account_type
+FROM c WHERE len(changed_fields) > 0
+"""
+    payments = f"""
+WITH r AS (
+    SELECT transaction_id, extract_file, line_no, received_at,
+           {_clean_title('transaction_status')} AS status
+    FROM payments
+), g AS (
+    SELECT transaction_id,
+           arg_min(struct_pack(status := status, received_at := received_at, extract_file := extract_file),
+                   (extract_file, line_no)) AS f,
+           arg_min(struct_pack(status := status, received_at := received_at, extract_file := extract_file),
+                   (extract_file, line_no)) FILTER (WHERE status IN ('Success', 'Failed')) AS s
+    FROM r GROUP BY transaction_id
+)
+SELECT transaction_id, f.extract_file AS first_extract_file, s.extract_file AS settled_extract_file,
+       s.status AS settled_status, f.received_at AS first_received_at, s.received_at AS settled_received_at,
+       ROUND((epoch_us(s.received_at) - epoch_us(f.received_at)) / 3600000000.0, 2) AS settlement_hours
+FROM g WHERE f.status = 'Pending' AND s IS NOT NULL
+"""
+    return holders, payments
+
+
+# DuckDB oracles over the raw views `account_holders` and `payments`.
+HOLDER_UPDATES_DUCKDB, PENDING_SETTLEMENTS_DUCKDB = _added_queries_duckdb()

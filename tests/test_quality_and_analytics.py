@@ -56,12 +56,18 @@ def test_raw_column_profile_matches_brute_force(spark):
                 len(values), sum(missing), padded, len(set(present))), (table, c)
 
 
-def test_raw_column_profile_matches_duckdb(spark):
+def test_raw_reports_match_duckdb(spark):
     from conftest import assert_same_rows, duck, duck_rows
 
     src = SourceTables(spark, SMALL)
-    mine = rows_of(quality.raw_column_profile(src.raw_holders(), src.raw_payments()))
-    assert_same_rows(mine, duck_rows(duck(SMALL), quality.RAW_COLUMN_PROFILE_DUCKDB))
+    con = duck(SMALL)
+    for mine, sql in (
+        (quality.raw_column_profile(src.raw_holders(), src.raw_payments()), quality.RAW_COLUMN_PROFILE_DUCKDB),
+        (quality.holder_updates(src.raw_holders()), quality.HOLDER_UPDATES_DUCKDB),
+        (quality.pending_settlements(src.raw_payments()), quality.PENDING_SETTLEMENTS_DUCKDB),
+    ):
+        assert mine.columns == list(con.sql(sql).columns)
+        assert_same_rows(rows_of(mine), duck_rows(con, sql))
 
 
 def test_category_map_covers_every_raw_row(spark):
