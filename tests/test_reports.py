@@ -122,3 +122,23 @@ def test_one_pass_breakdowns_equal_the_single_reports(spark):
         assert rows_of(shape(groups[dimension])) == rows_of(shape(dashboard.grouped(payments, dimension)))
     assert rows_of(dashboard.shape_status_breakdown(groups["transaction_status"])) == rows_of(
         dashboard.status_breakdown(payments))
+
+
+def test_jobs_run_on_an_empty_landing_folder(spark):
+    import tempfile
+
+    folder = tempfile.mkdtemp(prefix="ledgerlens-empty-")
+    for name, schema in (("account_holders", schemas.RAW_HOLDERS), ("payments", schemas.RAW_PAYMENTS),
+                         ("account_closures", schemas.CLOSURES), ("saved_views", schemas.SAVED_VIEWS)):
+        spark.createDataFrame([], schema).write.parquet(f"{folder}/{name}.parquet")
+    kpi = reports.kpi_summary(spark, folder).first()
+    assert (kpi.total_customers, kpi.total_transactions, kpi.total_value, kpi.active_share_pct) == (0, 0, 0.0, 0.0)
+    assert reports.total_success_value(spark, folder).first()[0] is None
+    assert reports.transaction_count(spark, folder).first()[0] == 0
+    facts = reports.insight_facts(spark, folder).collect()
+    assert [(r.rank, r.insight) for r in facts] == [(1, "no_transactions")]
+    for job in (reports.monthly_trend, reports.type_breakdown, reports.customer_segments, reports.segment_summary,
+                reports.retention_cohorts, reports.top_customers, reports.monthly_active_customers):
+        assert job(spark, folder).count() == 0
+    assert saved_views.view_kpis(spark, folder).count() == 0
+    assert reports.date_extent(spark, folder).first() == (None, None)
