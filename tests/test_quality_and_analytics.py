@@ -215,3 +215,12 @@ def test_holder_updates_match_brute_force(spark):
         if changed:
             expected[cid] = (len(grp), changed)
     assert {c: (r.copies, list(r.changed_fields)) for c, r in got.items()} == expected
+
+
+def test_learned_clusters_are_reproducible(spark):
+    from ledgerlens.plans import clustering
+
+    first = rows_of(clustering.learned_spend_clusters(spark, SMALL).select("customer_id", "cluster"))
+    again = rows_of(clustering.learned_spend_clusters(spark, SMALL).select("customer_id", "cluster"))
+    assert first == again
+    assert {c for _, c in first} <= {1, 2, 3, 4}
