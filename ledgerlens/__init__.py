@@ -11,6 +11,8 @@ Layout:
   plans/      Whole jobs of (spark, source_dir) that read the extracts and return a
               DataFrame; these are what a scheduler or notebook calls.
   streaming/  Structured Streaming versions of cleaning and failure alerts.
+
+``python -m ledgerlens --list`` lists the jobs; ``python -m ledgerlens JOB FOLDER`` runs one.
 """
 
 __all__ = ["functions", "sources", "operators", "plans", "streaming"]
