@@ -6,7 +6,7 @@ segments, insights and saved-view reports as lazy Spark DataFrames.
 
 Layout:
   functions/  Column-level rules (text standardisation, dates, money, segments).
-  sources/    Readers for the raw extracts, a versioned table store, CSV export.
+  sources/    Readers for the raw extracts (Parquet or CSV) and a versioned table store.
   operators/  DataFrame -> DataFrame building blocks (cleaning, checks, reports...).
   plans/      Whole jobs of (spark, source_dir) that read the extracts and return a
               DataFrame; these are what a scheduler or notebook calls.

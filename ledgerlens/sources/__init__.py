@@ -1,4 +1,4 @@
-"""Readers, the versioned table store and CSV export."""
+"""Readers for the raw extracts and the versioned table store."""
 
 from .extracts import SourceTables, read_closures, read_raw_holders, read_raw_payments, read_saved_views
 from .store import TableStore
