@@ -124,8 +124,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     Words are runs of non-space characters with A-Z lower-cased; a set holds the distinct
     runs of five words, or the whole sequence of a shorter text. Returns one row per input
-    row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id`` reachable
-    over links. Null, empty and wordless texts have no shingles and link with nothing;
+    row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest ``doc_id`` reachable over
+    links), ``text_id`` (a hash of the text) and ``first_text`` (it is the group's first text). Null, empty and wordless texts have no shingles and link with nothing;
     repeated rows and ids are kept as rows; other columns are ignored; an empty table
     gives an empty result. A null ``doc_id`` takes part and counts as the largest id.
     """
@@ -139,24 +139,29 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     tokens = staged(texts.select("set_id", "family", "body").mapInPandas(_tokens, "set_id long, family long, tokens binary")
                     .dropDuplicates(["set_id"]))
     groups = staged(connected_components(_family_links(tokens))).select(F.col("node").alias("set_id"), F.col("component").alias("node"))
-    labels = (described.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("least"))
+    # The first document of a group: the smallest id, a null one last; rows with one id go by their text.
+    labels = (described.where("set_id is not null").groupBy("set_id")
+              .agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_id")).alias("first"))
               .join(groups, "set_id", "left").withColumn("node", F.coalesce("node", "set_id")))
-    least = labels.groupBy("node").agg(F.min("least").alias("component_id"))
-    by_set = labels.join(least, "node").select("set_id", "component_id")
-    return (described.select("doc_id", "n_shingles", "set_id").join(by_set, "set_id", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+    first = labels.groupBy("node").agg(F.min("first").alias("first"))
+    by_set = labels.select("set_id", "node").join(first, "node").select("set_id", "first")
+    return (described.join(by_set, "set_id", "left")
+            .select("doc_id", "n_shingles", F.when(F.isnull("first"), F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("component_id"),
+                    "text_id", F.coalesce(F.col("first.text_id") == F.col("text_id"), F.lit(True)).alias("first_text")))
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` without near duplicates: the smallest id of each group stays.
 
-    Rows with a null ``doc_id`` and wordless texts are kept as they are.
+    Repeated rows count as one document. Wordless texts have no near duplicates and stay.
     """
-    groups = near_duplicate_groups(docs)
-    dropped = groups.where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    row = F.struct(F.col("doc_id"), F.xxhash64("text"))
+    later = near_duplicate_groups(docs).where("not (component_id <=> doc_id and first_text)")
+    dropped = later.select(F.struct("doc_id", "text_id").alias("row")).distinct()
+    return docs.withColumn("row", row).join(dropped, "row", "left_anti").dropDuplicates(["row"]).drop("row")
 
 
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Shingle count and near-duplicate group of every document."""
-    return near_duplicate_groups(read_table(spark, source_dir, "documents"))
+    groups = near_duplicate_groups(read_table(spark, source_dir, "documents"))
+    return groups.select("doc_id", "n_shingles", "component_id")
