@@ -76,12 +76,13 @@ def _words_in_repeats(words: Column) -> Column:
     return _bound(windows, count)
 
 
-def log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
+def log_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """Log ratio of each feature's frequency in trusted documents to that in all documents.
 
     ``trusted`` lists ids of good documents; at most ``TARGET_DOCUMENTS`` of them, chosen by a
     hash of the id, are used, which bounds what is broadcast. Every document's words are
-    counted. The result has one entry per feature, whatever the size of the corpus.
+    counted. The result is one row with one array, an entry per feature, whatever the size of
+    the corpus.
     """
     target = (trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TARGET_DOCUMENTS)
               .withColumn("good", F.lit(1)))
@@ -91,10 +92,9 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     raw, good = counts.agg(F.sum("raw"), F.sum("good")).first()
     expected = F.col("raw") * ((good or 0) / (raw or 1))
     ratio = F.round(F.log((F.col("good") + PRIOR) / (expected + PRIOR)), 4)
-    ratios = [0.0] * FEATURES
-    for feature, value in counts.select("feature", ratio).collect():
-        ratios[feature] = value
-    return ratios
+    every = docs.sparkSession.range(FEATURES).select(F.col("id").cast("int").alias("feature"))
+    filled = every.join(counts.select("feature", ratio.alias("ratio")), "feature", "left").fillna(0.0, ["ratio"])
+    return staged(filled.agg(F.sort_array(F.collect_list(F.struct("feature", "ratio"))).getField("ratio").alias("ratios")))
 
 
 def quality_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -108,23 +108,26 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     is no target and common words score low; an empty table gives an empty result.
     """
     text = F.coalesce("text", F.lit(""))
-    ratios = F.from_json(F.lit(str(log_ratios(docs, labels.where("quality = 1")))), "array<double>")
     lines = F.filter(F.split(text, "\n"), lambda line: _without(line, SPACES) != "")
 
     def measured(words: Column) -> Column:
-        values = F.transform(_features(words), lambda f: F.get(ratios, f))
+        values = F.transform(_features(words), lambda f: F.get("ratios", f))
         return F.struct(F.size(words).cast("long").alias("n_words"), _words_in_repeats(words).alias("n_repeat_words"),
                         (F.aggregate(values, F.lit(0.0), lambda total, v: total + v)
                          / F.greatest(F.size(values), F.lit(1))).alias("score"))
 
-    judged = docs.withColumns({
-        "measured": _bound(word_hashes(text), measured),
+    def judged(found: Column) -> Column:
+        failed = (found.n_words < MIN_WORDS) | (100 * found.n_repeat_words > MAX_REPEATED_PERCENT * found.n_words)
+        return F.struct(found.n_words.alias("n_words"), found.n_repeat_words.alias("n_repeat_words"), found.score.alias("score"),
+                        failed.alias("base_failed"), (~failed & (found.score >= MIN_SCORE)).alias("kept"))
+
+    model = log_ratios(docs, labels.where("quality = 1"))
+    return docs.withColumn("ratios", model.scalar()).withColumns({
+        "judged": _bound(_bound(word_hashes(text), measured), judged),
         "word_chars": F.length(_without(text, SPACES)).cast("long"),
         "n_symbols": (F.length(text) - F.length(_without(text, SYMBOLS))).cast("long"),
         "n_dup_lines": _bound(lines, lambda a: F.size(a) - F.size(F.array_distinct(a))).cast("long"),
-    }).select(*docs.columns, "measured.*", "word_chars", "n_symbols", "n_dup_lines")
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    return judged.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("score") >= MIN_SCORE))
+    }).select(*docs.columns, "judged.*", "word_chars", "n_symbols", "n_dup_lines")
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
