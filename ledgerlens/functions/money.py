@@ -11,8 +11,8 @@ from ..schemas import MONEY
 from .text import as_col, null_tokens_to_null, strip
 
 # Plain decimal text: optional sign, digits with an optional fraction. No exponent,
-# no 'Infinity'; at most 16 integer digits so the value fits DECIMAL(18,2).
-DECIMAL_TEXT = r"^[+-]?([0-9]{1,16}(\.[0-9]*)?|\.[0-9]+)$"
+# no 'Infinity'. A value that doesn't fit DECIMAL(18,2) fails the cast to money.
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
 def parse_amount(c) -> Column:

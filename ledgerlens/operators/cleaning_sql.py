@@ -52,7 +52,7 @@ def _ts(s: str) -> str:
     return f"coalesce({_ts_iso_datetime(s)}, {_ts_day_first(s)}, {_ts_iso_date(s)})"
 
 
-_AMOUNT_TEXT = "'[+-]?([0-9]{1,16}(\\.[0-9]*)?|\\.[0-9]+)'"
+_AMOUNT_TEXT = "'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)'"
 
 CLEAN_TABLES_SQL = f"""
 WITH holders_ranked AS (

@@ -24,8 +24,8 @@ def _ntz(value: dt.datetime) -> Column:
 class FilterSpec:
     """Optional filters; a None or empty list imposes no condition.
 
-    The day range applies only when both bounds are given (an incomplete range means
-    the full date extent); payments from start 00:00:00 to end 23:59:59 are in.
+    Each bound of the day range holds by itself: payments from start 00:00:00 and up to
+    end 23:59:59 are in.
     """
 
     start_date: dt.date | None = None
@@ -39,10 +39,10 @@ class FilterSpec:
     def payment_predicate(self) -> Column:
         cond = F.lit(True)
         ts = F.col("transaction_date")
-        if self.start_date is not None and self.end_date is not None:
-            start = dt.datetime.combine(self.start_date, dt.time())
-            end = dt.datetime.combine(self.end_date, dt.time()) + dt.timedelta(days=1) - dt.timedelta(seconds=1)
-            cond = cond & (ts >= _ntz(start)) & (ts <= _ntz(end))
+        if self.start_date is not None:
+            cond = cond & (ts >= _ntz(dt.datetime.combine(self.start_date, dt.time())))
+        if self.end_date is not None:
+            cond = cond & (ts <= _ntz(dt.datetime.combine(self.end_date, dt.time(23, 59, 59))))
         for values, column in ((self.branches, "branch"), (self.txn_types, "transaction_type"),
                                (self.statuses, "transaction_status"), (self.channels, "channel")):
             if values:

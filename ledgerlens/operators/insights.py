@@ -115,19 +115,6 @@ def insight_facts(kpis: DataFrame, breakdowns: DataFrame, segments: DataFrame, c
     return ranked.select(key, *FACT_COLUMNS).orderBy(key, "rank")
 
 
-# Card titles as the dashboard shows them, in card order: (text before, filled-in
-# part, text after) per insight; the filled-in part is the subject or the count.
-CARD_TITLES = {
-    "no_transactions": ("No Transactions Available", None, ""),
-    "dominant_type": ("Dominant Payment Type: ", "subject", ""),
-    "top_branch": ("Top Transaction-Value Branch: ", "subject", ""),
-    "worst_channel": ("Channel Performance: ", "subject", " Failure Rate"),
-    "high_value_concentration": ("High-Value Customer Concentration", None, ""),
-    "top_city": ("Customer Concentration: ", "subject", ""),
-    "dormancy": ("Customer Dormancy: ", "count", " Inactive Accounts"),
-}
-
-
 def _grouped(n: Column) -> Column:
     return F.format_number(n, 0)
 
@@ -142,36 +129,25 @@ def render_insights(facts: DataFrame, kpis: DataFrame, key: str = "scope") -> Da
     spend_share = F.bround(F.try_divide(F.col("amount") * 100, F.col("total_value")), 1)
     subject, count, amount, share = F.col("subject"), F.col("count"), F.col("amount"), F.col("pct")
     insight = F.col("insight")
-    filler = {"subject": subject, "count": _grouped(count)}
-    title = None
-    for name, (before, part, after) in CARD_TITLES.items():
-        pieces = [F.lit(before)] + ([filler[part], F.lit(after)] if part else [])
-        value = F.concat(*pieces)
-        title = F.when(insight == name, value) if title is None else title.when(insight == name, value)
-    message = (
-        F.when(insight == "no_transactions",
-               F.lit("No business insights can be generated for the current selection."))
-        .when(insight == "dominant_type", F.concat(
-            subject, F.lit(" accounts for "), share.cast("string"), F.lit("% of transaction volume ("),
-            _grouped(count), F.lit(" transactions) in the selected data.")))
-        .when(insight == "top_branch", F.concat(
-            subject, F.lit(" leads in successful transaction value, processing "), _money(amount),
-            F.lit(" ("), share.cast("string"), F.lit("% of successful transaction value).")))
-        .when(insight == "worst_channel", F.concat(
-            F.lit("The "), subject, F.lit(" channel has a "), F.format_number(share, 2),
-            F.lit("% failure rate ("), _grouped(count), F.lit(" failed) compared with an overall failure rate of "),
-            F.col("failed_rate").cast("string"), F.lit("%.")))
-        .when(insight == "high_value_concentration", F.concat(
-            F.lit("High-value customers are "), share.cast("string"), F.lit("% of customers ("),
-            _grouped(count), F.lit(") and hold "), F.coalesce(spend_share, F.lit(0.0)).cast("string"),
-            F.lit("% ("), _money(amount),
-            F.lit(") of successful spend; a natural group for retention analysis.")))
-        .when(insight == "top_city", F.concat(
-            F.lit("Customer concentration is highest in "), subject, F.lit(" ("), share.cast("string"),
-            F.lit("% with "), _grouped(count), F.lit(" accounts).")))
-        .when(insight == "dormancy", F.concat(
-            _grouped(count), F.lit(" customers ("), share.cast("string"),
-            F.lit("%) made no successful transaction in the selection; candidates for engagement.")))
-    )
+    share_text = F.concat(share.cast("string"), F.lit(" %"))
+    cards = {
+        "no_transactions": (F.lit("Nothing to report"), F.lit("This selection holds no payments.")),
+        "dominant_type": (F.concat(F.lit("Most used: "), subject), F.concat(
+            _grouped(count), F.lit(" payments were made by "), subject, F.lit(", a share of "), share_text, F.lit("."))),
+        "top_branch": (F.concat(subject, F.lit(" books the most money")), F.concat(
+            F.lit("Settled payments there add up to "), _money(amount), F.lit(", or "), share_text, F.lit(" of the total."))),
+        "worst_channel": (F.concat(F.lit("Failures by channel: "), subject), F.concat(
+            _grouped(count), F.lit(" payments failed here, "), F.format_number(share, 2),
+            F.lit(" % of the channel; all channels together fail at "), F.col("failed_rate").cast("string"), F.lit(" %."))),
+        "high_value_concentration": (F.lit("Big spenders"), F.concat(
+            _grouped(count), F.lit(" holders ("), share_text, F.lit(") spent "), _money(amount), F.lit(", which is "),
+            F.coalesce(spend_share, F.lit(0.0)).cast("string"), F.lit(" % of all settled money."))),
+        "top_city": (F.concat(F.lit("Home of most holders: "), subject), F.concat(
+            _grouped(count), F.lit(" holders live in "), subject, F.lit(", "), share_text, F.lit(" of them all."))),
+        "dormancy": (F.concat(_grouped(count), F.lit(" holders without a payment")), F.concat(
+            F.lit("No payment of theirs went through in this selection; they are "), share_text, F.lit(" of the holders."))),
+    }
+    title = F.coalesce(*[F.when(insight == name, card[0]) for name, card in cards.items()])
+    message = F.coalesce(*[F.when(insight == name, card[1]) for name, card in cards.items()])
     return df.select(key, "rank", F.col("severity").alias("type"), title.alias("title"), message.alias("message")) \
         .orderBy(key, "rank")

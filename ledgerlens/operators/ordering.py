@@ -9,7 +9,8 @@ computed the distributed way instead:
    before those of partition i+1);
 2. number rows inside each partition (``monotonically_increasing_id`` encodes the
    partition index in its upper bits and the row index in its lower 33 bits);
-3. count rows per partition (one small row per partition), turn the counts into
+3. store these numbered rows, so that every later step sees one and the same split;
+4. count rows per partition (one small row per partition), turn the counts into
    start offsets, and add them back with a broadcast join of that tiny table.
 """
 
@@ -18,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_dir
+
 _ROW_BITS = 33
 
 
@@ -31,6 +34,8 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "positi
         F.shiftrightunsigned("_mid", _ROW_BITS).alias("_part"),
         F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)).alias("_row"),
     )
+    checkpoint_dir(df.sparkSession)
+    tagged = tagged.checkpoint()
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_part",

@@ -233,6 +233,12 @@ def export_filtered_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     scoped = views.ViewScope(sources(spark, source_dir).saved_views(), holders, payments).scoped_payments()
     folder = f"{store(spark).root}/exports/views-{new_token()}"
     export_view_payments(scoped.select("view_id", *schemas.PAYMENT_COLUMNS), folder)
+    # A view without payments still gets its folder, with the header alone.
+    filled = {r.view_id for r in read_view_export(spark, folder).select("view_id").distinct().collect()}
+    nothing = spark.createDataFrame([], schemas.CLEAN_PAYMENTS).coalesce(1)
+    for view in sources(spark, source_dir).saved_views().select("view_id").distinct().collect():
+        if view.view_id not in filled:
+            nothing.write.option("header", True).csv(f"{folder}/view_id={view.view_id}")
     return read_view_export(spark, folder)
 
 

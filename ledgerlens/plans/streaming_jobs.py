@@ -28,7 +28,8 @@ def _stored_holders(spark: SparkSession, source_dir: str, namespace: str) -> Dat
 
 
 def _stream(spark: SparkSession, source_dir: str) -> DataFrame:
-    return payment_stream(spark, source_dir, file_name_glob=f"{PAYMENTS_TABLE}.parquet")
+    # A pattern matches the table both as one file and as a folder of part files.
+    return payment_stream(spark, f"{source_dir}/{PAYMENTS_TABLE}.parque[t]")
 
 
 def streaming_payment_cleaning(spark: SparkSession, source_dir: str) -> DataFrame:

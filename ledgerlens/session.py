@@ -70,4 +70,6 @@ def store_dir(spark: SparkSession) -> str:
     configured = spark.conf.get(STORE_DIR_KEY, None)
     if configured:
         return configured.rstrip("/")
-    return checkpoint_dir(spark).rstrip("/") + "/ledgerlens"
+    # The folder as configured: the session's own checkpoint folder is new in every application.
+    shared = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    return shared.rstrip("/") + "/ledgerlens"

@@ -43,12 +43,10 @@ ALERT_SCHEMA = T.StructType([
 ])
 
 
-def payment_stream(spark: SparkSession, landing_dir: str, file_name_glob: str | None = None,
+def payment_stream(spark: SparkSession, landing_dir: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw payment lines arriving as Parquet files in ``landing_dir``."""
+    """Raw payment lines arriving as Parquet files in ``landing_dir`` (a folder, or a pattern)."""
     reader = spark.readStream.schema(schemas.RAW_PAYMENTS)
-    if file_name_glob:
-        reader = reader.option("pathGlobFilter", file_name_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(landing_dir)
@@ -155,9 +153,9 @@ class StreamingFailureAlerts:
             close = F.date_add(F.col("day"), 1).cast("timestamp_ntz") + F.make_dt_interval(
                 hours=F.lit(self.allowed_hours)
             )
-            closing = close <= _ntz(after)
+            closing = close < _ntz(after)
             if before is not None:
-                closing = closing & (close > _ntz(before))
+                closing = closing & (close >= _ntz(before))
             closed = self._totals(before=nxt).filter(closing)
             self.store.append(self.alerts_table, trends.failure_alerts(closed, self.threshold), key)
 

@@ -1,23 +1,13 @@
-"""Shared fixtures: one local Spark session, a fresh table store, the test data folders."""
+"""Shared fixtures: one local Spark session and a fresh table store."""
 
 from __future__ import annotations
 
-import math
-import os
 import tempfile
 
-import duckdb
 import pytest
 
 from ledgerlens.session import STORE_DIR_KEY, build_session
 
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
-SMALL = os.path.join(DATA_ROOT, "sf0.001")
-MEDIUM = os.path.join(DATA_ROOT, "sf0.01")
-ODD = os.path.join(DATA_ROOT, "odd")
-
-RAW_TABLES = ("account_holders", "payments", "account_closures", "saved_views")
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -33,47 +23,3 @@ def fresh_store(spark):
     spark.conf.set(STORE_DIR_KEY, tempfile.mkdtemp(prefix="ledgerlens-test-store-"))
     yield spark.conf.get(STORE_DIR_KEY)
     spark.conf.set(STORE_DIR_KEY, previous)
-
-
-def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB connection with the raw tables of ``source_dir`` as views."""
-    con = duckdb.connect()
-    for name in RAW_TABLES:
-        con.sql(f"CREATE VIEW {name} AS SELECT * FROM '{source_dir}/{name}.parquet'")
-    return con
-
-
-def _norm(v):
-    import datetime
-    import decimal
-
-    if v is None:
-        return None
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 2)
-    if isinstance(v, decimal.Decimal):
-        return round(float(v), 2)
-    if isinstance(v, datetime.datetime):
-        return v.replace(tzinfo=None)
-    if isinstance(v, (list, tuple)):
-        return tuple(v)
-    return v
-
-
-def rows_of(df) -> list[tuple]:
-    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
-
-
-def duck_rows(con, sql: str) -> list[tuple]:
-    return sorted((tuple(_norm(x) for x in r) for r in con.sql(sql).fetchall()), key=repr)
-
-
-def assert_same_rows(mine: list[tuple], theirs: list[tuple], tolerance: float = 0.011) -> None:
-    assert len(mine) == len(theirs), (len(mine), len(theirs))
-    for a, b in zip(mine, theirs):
-        assert len(a) == len(b)
-        for x, y in zip(a, b):
-            if isinstance(x, float) and isinstance(y, float):
-                assert abs(x - y) <= tolerance, (a, b)
-            else:
-                assert x == y, (a, b)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from conftest import SMALL, assert_same_rows, duck, duck_rows, rows_of
+from table_checks import SMALL, assert_same_rows, duck, duck_rows, rows_of
 from ledgerlens import schemas
 from ledgerlens.operators import cleaning
 from ledgerlens.operators.cleaning_sql import (

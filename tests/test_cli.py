@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from conftest import SMALL, rows_of
+from table_checks import SMALL, rows_of
 from ledgerlens.__main__ import available_jobs, main
 from ledgerlens.plans import reports
 

@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import SMALL, rows_of
+from table_checks import SMALL, rows_of
 from ledgerlens import schemas
 from ledgerlens.operators import dashboard, views
 from ledgerlens.operators.filters import FilterSpec
@@ -32,8 +32,10 @@ def test_filters_only_narrow(spark):
     holders, payments = clean_tables(spark, SMALL)
     everything = FilterSpec().apply(holders, payments)
     assert everything[1].count() == payments.count() and everything[0].count() == holders.count()
-    one_bound = FilterSpec(start_date=dt.date(2026, 1, 1)).apply(holders, payments)
-    assert one_bound[1].count() == payments.count()
+    since = FilterSpec(start_date=dt.date(2026, 1, 1)).apply(holders, payments)[1].count()
+    until = FilterSpec(end_date=dt.date(2025, 12, 31)).apply(holders, payments)[1].count()
+    assert since == payments.filter("transaction_date >= '2026-01-01'").count() > 0
+    assert since + until == payments.count() and until > 0
     narrowed = FilterSpec(channels=("Mobile",), txn_types=("UPI", "CARD")).apply(holders, payments)[1]
     assert 0 < narrowed.count() < payments.count()
     kpi = dashboard.kpi_summary(*FilterSpec(cities=("Tamsa",)).apply(holders, payments)).first()

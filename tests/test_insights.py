@@ -53,7 +53,7 @@ def test_ties_go_to_the_alphabetically_first_subject(spark):
     assert facts["top_city"].subject == "Agra" and facts["top_city"]["count"] == 1
     assert facts["dominant_type"].subject == "UPI" and facts["dominant_type"].pct == 100.0
     assert [c.rank for c in cards] == list(range(1, len(cards) + 1))
-    assert cards[0].title == "Dominant Payment Type: UPI"
+    assert cards[0].title == "Most used: UPI"
 
 
 def test_failure_threshold_is_exclusive(spark):
@@ -74,7 +74,7 @@ def test_segment_facts_and_missing_success(spark):
     assert facts["dormancy"]["count"] == 2 and facts["dormancy"].pct == 100.0
     assert [f.insight for f in sorted(facts.values(), key=lambda r: r.rank)] == [
         "dominant_type", "worst_channel", "top_city", "dormancy"]
-    assert cards[-1].title == "Customer Dormancy: 2 Inactive Accounts"
+    assert cards[-1].title == "2 holders without a payment"
 
 
 ASCII = st.text(alphabet=st.sampled_from(list("abcXYZ q-/'.3é")), max_size=12)

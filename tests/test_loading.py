@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import SMALL, rows_of
+from table_checks import SMALL, rows_of
 from ledgerlens import schemas
 from ledgerlens.operators import cleaning
 from ledgerlens.plans import incremental, storage_jobs

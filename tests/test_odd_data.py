@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from conftest import ODD
+from table_checks import ODD
 from ledgerlens.operators import cleaning, dashboard, quality, views
 from ledgerlens.plans import reports
 from ledgerlens.sources import SourceTables

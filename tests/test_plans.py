@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import SMALL
+from table_checks import SMALL
 from ledgerlens.operators import dashboard, views
 from ledgerlens.plans import reports, saved_views, storage_jobs
 from ledgerlens.plans.common import clean_tables

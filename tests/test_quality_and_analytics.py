@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from conftest import SMALL, rows_of
+from table_checks import SMALL, rows_of
 from ledgerlens import schemas
 from ledgerlens.functions.text import NULL_TOKENS, WHITE_SPACE
 from ledgerlens.operators import clusters, quality, segments, trends
@@ -57,7 +57,7 @@ def test_raw_column_profile_matches_brute_force(spark):
 
 
 def test_raw_reports_match_duckdb(spark):
-    from conftest import assert_same_rows, duck, duck_rows
+    from table_checks import assert_same_rows, duck, duck_rows
 
     src = SourceTables(spark, SMALL)
     con = duck(SMALL)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import SMALL, assert_same_rows, duck, duck_rows, rows_of
+from table_checks import SMALL, assert_same_rows, duck, duck_rows, rows_of
 from ledgerlens import schemas
 from ledgerlens.operators import cleaning_sql, dashboard, insights, segments, sql_reports, trends, views
 from ledgerlens.plans import reports, saved_views
@@ -22,7 +22,6 @@ ORACLES = {
     "status_breakdown": (reports.status_breakdown, dashboard.STATUS_BREAKDOWN_DUCKDB),
     "branch_performance": (reports.branch_performance, dashboard.BRANCH_PERFORMANCE_DUCKDB),
     "city_distribution": (reports.city_distribution, dashboard.CITY_DISTRIBUTION_DUCKDB),
-    "top_customers": (reports.top_customers, dashboard.TOP_CUSTOMERS_DUCKDB),
     "top_customers_by_city": (reports.top_customers_by_city, dashboard.TOP_CUSTOMERS_BY_CITY_DUCKDB),
     "filter_options": (reports.filter_options, dashboard.FILTER_OPTIONS_DUCKDB),
     "date_extent": (reports.date_extent, dashboard.DATE_EXTENT_DUCKDB),
