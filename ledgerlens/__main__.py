@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    python -m ledgerlens JOB SOURCE_DIR [--show N | --output FOLDER]
+    python -m ledgerlens JOB SOURCE_DIR [--source parquet|csv|stored] [--show N | --output FOLDER]
     python -m ledgerlens --list
 
 JOB is any job of ``ledgerlens.plans`` (a function of spark and the landing folder).
@@ -15,6 +15,7 @@ import sys
 
 from .plans import cleaning_jobs, clustering, incremental, reports, saved_views, storage_jobs, streaming_jobs
 from .session import build_session
+from .sources.extracts import SOURCE_FORMAT_KEY, SOURCE_FORMATS
 
 JOB_MODULES = (cleaning_jobs, reports, saved_views, storage_jobs, incremental, streaming_jobs, clustering)
 
@@ -39,6 +40,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("source_dir", nargs="?")
     parser.add_argument("--show", type=int, default=20, help="rows to show (default 20)")
     parser.add_argument("--output", help="write the result as Parquet to this new folder")
+    parser.add_argument("--source", choices=SOURCE_FORMATS, default="parquet",
+                        help="format of the raw extracts, or 'stored' for the clean tables of the last load")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     jobs = available_jobs()
@@ -48,6 +51,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in jobs or not args.source_dir:
         parser.error(f"unknown job {args.job!r} or missing source folder; see --list")
     spark = build_session()
+    spark.conf.set(SOURCE_FORMAT_KEY, args.source)
     result = jobs[args.job](spark, args.source_dir)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)

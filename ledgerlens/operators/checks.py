@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..session import checkpoint_dir
+from .joins import join_holders
 
 PASSED = "PASSED"
 FAILED = "FAILED"
@@ -88,7 +89,7 @@ def cascade_close(holders: DataFrame, payments: DataFrame, closures: DataFrame):
     payments_after = payments.join(closed, "customer_id", "left_anti")
     closed_holders = holders.select("customer_id").join(closed, "customer_id", "left_semi")
     removed_payments = (
-        payments.join(closed_holders, "customer_id", "left_semi")
+        join_holders(payments, closed_holders, "left_semi")
         .groupBy("customer_id")
         .agg(F.count(F.lit(1)).alias("payments_removed"), F.sum("amount").alias("value_removed"))
     )

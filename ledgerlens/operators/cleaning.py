@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions import dates, money, text
+from .joins import join_holders
 
 OCCUPATION_DEFAULT = "Other / Unspecified"
 BRANCH_DEFAULT = "Digital / Central Processing"
@@ -165,20 +166,15 @@ def clean_payments(raw: DataFrame, holders: DataFrame, date_order: str = "day_fi
     Only rows that pass every row rule reach the (semi) join with the holder keys,
     so the join sees the smallest possible input.
     """
-    return (
-        stage_payments(raw, date_order)
-        .filter(F.col(REASON).isNull())
-        .join(holder_keys(holders), "customer_id", "left_semi")
-        .select(*schemas.PAYMENT_COLUMNS)
-    )
+    passed = stage_payments(raw, date_order).filter(F.col(REASON).isNull())
+    return join_holders(passed, holder_keys(holders), "left_semi").select(*schemas.PAYMENT_COLUMNS)
 
 
 def stage_payments_with_holders(raw: DataFrame, holders: DataFrame, date_order: str = "day_first") -> DataFrame:
     """Staged first copies whose reason also covers the holder check."""
     known = holder_keys(holders).withColumn("holder_known", F.lit(True))
     return (
-        stage_payments(raw, date_order)
-        .join(known, "customer_id", "left")
+        join_holders(stage_payments(raw, date_order), known, "left")
         .withColumn(
             REASON,
             F.coalesce(F.col(REASON), F.when(F.col("holder_known").isNull(), F.lit(UNKNOWN_HOLDER))),

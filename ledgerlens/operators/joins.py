@@ -27,6 +27,19 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS
     return stored
 
 
+def join_holders(payments: DataFrame, holders: DataFrame, how: str = "inner") -> DataFrame:
+    """Join payments with a table of one row per holder on ``customer_id``.
+
+    The id's hash is a second join key. With it, Spark can't take the join's partitioning
+    over into a later aggregation by holder, so adaptive execution is free to split the
+    partition of a holder with very many payments, and the aggregation combines partial
+    results instead of whole payments.
+    """
+    id_hash = F.xxhash64("customer_id")
+    hashed = holders.withColumn("id_hash", id_hash)
+    return payments.withColumn("id_hash", id_hash).join(hashed, ["customer_id", "id_hash"], how).drop("id_hash")
+
+
 def materialise(df: DataFrame) -> DataFrame:
     """``df`` computed once and stored as a reliable checkpoint (lineage cut)."""
     checkpoint_dir(df.sparkSession)

@@ -39,12 +39,13 @@ def clean_account_holders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def write_clean_payments(spark: SparkSession, payments: DataFrame) -> str:
-    """Store clean payments partitioned by month ('yyyy-MM' of the payment time).
+    """Write clean payments partitioned by month ('yyyy-MM' of the payment time).
 
     Rows are sorted by payment time within each task, so the Parquet row-group
-    statistics let date filters skip row groups inside a month as well.
+    statistics let date filters skip row groups inside a month as well. Returns the new
+    version's folder; the caller publishes it.
     """
-    return store(spark).replace(
+    return store(spark).write(
         PAYMENTS_TABLE,
         payments.withColumn("month", F.date_format("transaction_date", "yyyy-MM")).sortWithinPartitions(
             "month", "transaction_date"
@@ -63,7 +64,9 @@ def read_clean_payments(spark: SparkSession, path: str | None = None) -> DataFra
 def clean_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean the payment extract, store it partitioned by month, return the stored table."""
     _, payments = clean_tables(spark, source_dir)
-    return read_clean_payments(spark, write_clean_payments(spark, payments))
+    path = write_clean_payments(spark, payments)
+    store(spark).publish(PAYMENTS_TABLE, path)
+    return read_clean_payments(spark, path)
 
 
 def cleaning_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -76,10 +79,10 @@ def rejected_payment_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     src = sources(spark, source_dir)
     holders, _ = clean_tables(spark, source_dir)
     raw = src.raw_payments()
-    return _quarantine(spark, "quarantine_payments", cleaning.rejected_payments(raw, holders), raw, "transaction_id")
+    return store_quarantine(spark, "quarantine_payments",cleaning.rejected_payments(raw, holders), raw, "transaction_id")
 
 
-def _quarantine(spark: SparkSession, table: str, reasons: DataFrame, raw: DataFrame, key: str) -> DataFrame:
+def store_quarantine(spark: SparkSession, table: str, reasons: DataFrame, raw: DataFrame, key: str) -> DataFrame:
     """Store rejected rows with their raw values; return (key, extract_file, line_no,
     reason) read back from the stored quarantine, so the rules run once."""
     lines = [key, "extract_file", "line_no"]
@@ -92,7 +95,7 @@ def _quarantine(spark: SparkSession, table: str, reasons: DataFrame, raw: DataFr
 def rejected_holder_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarantine of raw holder rows: stored with their raw values, returned as keys + reason."""
     raw = sources(spark, source_dir).raw_holders()
-    return _quarantine(spark, "quarantine_holders", cleaning.rejected_holders(raw), raw, "customer_id")
+    return store_quarantine(spark, "quarantine_holders",cleaning.rejected_holders(raw), raw, "customer_id")
 
 
 def orphan_payments(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .. import schemas
 from ..operators import cleaning
-from ..session import checkpoint_dir, store_dir
+from ..session import store_dir
 from ..sources import SourceTables, TableStore
+from ..sources.extracts import STORED
 
 
 def sources(spark: SparkSession, source_dir: str) -> SourceTables:
@@ -14,20 +16,23 @@ def sources(spark: SparkSession, source_dir: str) -> SourceTables:
 
 
 def clean_tables(spark: SparkSession, source_dir: str, materialize: bool = False) -> tuple[DataFrame, DataFrame]:
-    """(clean holders H, clean payments P) computed from the raw extracts.
+    """(clean holders H, clean payments P) computed from the raw extracts, or the stored
+    tables when the session's source format is ``stored``.
 
     Lazy by default. ``materialize=True`` is for jobs whose plan reads H and P in
-    many branches: both are written once to the session's reliable checkpoint
-    folder (which also cuts their lineage), so cleaning runs once, not per branch.
+    many branches: both are written once as Parquet to the shared folder, so cleaning
+    runs once, and each branch reads only the columns and rows it needs.
     """
     src = sources(spark, source_dir)
+    if src.fmt == STORED:
+        return stored_clean_tables(spark)
+    st = store(spark)
     holders = cleaning.clean_holders(src.raw_holders())
     if materialize:
-        checkpoint_dir(spark)
-        holders = holders.checkpoint(eager=True)
+        holders = st.read_path(st.write("intermediate/customers", holders), schemas.CLEAN_HOLDERS)
     payments = cleaning.clean_payments(src.raw_payments(), holders)
     if materialize:
-        payments = payments.checkpoint(eager=True)
+        payments = st.read_path(st.write("intermediate/transactions", payments), schemas.CLEAN_PAYMENTS)
     return holders, payments
 
 
@@ -42,8 +47,6 @@ def stored_clean_tables(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
     On a large cluster the nightly refresh cleans once; reports then run on these
     stored, month-partitioned tables instead of re-cleaning the raw extracts.
     """
-    from .. import schemas
-
     st = store(spark)
     holders = st.read("customers", schemas.CLEAN_HOLDERS)
     payments = st.read("transactions").select(*schemas.PAYMENT_COLUMNS)

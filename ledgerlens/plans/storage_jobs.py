@@ -16,40 +16,46 @@ from ..operators import checks, cleaning, dashboard, segments, trends, views
 from ..operators.ordering import with_global_position
 from ..session import checkpoint_dir
 from ..sources.store import new_token
-from .cleaning_jobs import HOLDERS_TABLE, read_clean_payments, write_clean_payments
+from .cleaning_jobs import HOLDERS_TABLE, PAYMENTS_TABLE, read_clean_payments, store_quarantine, write_clean_payments
 from .common import clean_tables, sources, store
 
 
-def store_clean_tables(spark: SparkSession, holders: DataFrame, payments: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Replace both clean tables with the given frames; return the stored (read back) tables."""
+def publish_checked(spark: SparkSession, holders_path: str, payments_path: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Make two written clean tables current if they pass the integrity checks.
+
+    Returns holders, payments and the verdict. A failed check raises and leaves the
+    previous tables in force.
+    """
     st = store(spark)
-    holders_path = st.replace(HOLDERS_TABLE, holders.select(*schemas.HOLDER_COLUMNS))
-    payments_path = write_clean_payments(spark, payments.select(*schemas.PAYMENT_COLUMNS))
-    return st.read_path(holders_path, schemas.CLEAN_HOLDERS), read_clean_payments(spark, payments_path)
+    holders, payments = st.read_path(holders_path, schemas.CLEAN_HOLDERS), read_clean_payments(spark, payments_path)
+    verdict = checks.require_passed(checks.integrity_verdict(holders, payments))
+    st.publish(HOLDERS_TABLE, holders_path)
+    st.publish(PAYMENTS_TABLE, payments_path)
+    return holders, payments, verdict
 
 
-def load_clean_tables(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Clean both extracts into the store and return the stored tables.
+def load_clean_tables(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Clean both extracts into the store; return the stored tables and their verdict.
 
-    Holders are written first and the payments' holder check runs against the stored
+    Holders are written first and the payments' holder check runs against the written
     holders, so holder cleaning runs once and the check joins a table of known size.
     """
     src = sources(spark, source_dir)
     st = store(spark)
-    holders = st.read_path(st.replace(HOLDERS_TABLE, cleaning.clean_holders(src.raw_holders())),
-                           schemas.CLEAN_HOLDERS)
-    payments_path = write_clean_payments(spark, cleaning.clean_payments(src.raw_payments(), holders))
-    return holders, read_clean_payments(spark, payments_path)
+    holders_path = st.write(HOLDERS_TABLE, cleaning.clean_holders(src.raw_holders()))
+    holders = st.read_path(holders_path, schemas.CLEAN_HOLDERS)
+    payments = cleaning.clean_payments(src.raw_payments(), holders)
+    return publish_checked(spark, holders_path, write_clean_payments(spark, payments))
 
 
 def load_and_validate(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Store both clean tables, re-read them, and return the integrity verdict (fails on FAILED)."""
-    holders, payments = load_clean_tables(spark, source_dir)
-    return checks.require_passed(checks.integrity_verdict(holders, payments))
+    """Store both clean tables and return their integrity verdict (fails on FAILED)."""
+    return load_clean_tables(spark, source_dir)[2]
 
 
 def null_violation_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return checks.null_violations(*load_clean_tables(spark, source_dir))
+    holders, payments, _ = load_clean_tables(spark, source_dir)
+    return checks.null_violations(holders, payments)
 
 
 def cascade_close_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -57,23 +63,15 @@ def cascade_close_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     holders, payments = clean_tables(spark, source_dir, materialize=True)
     closures = sources(spark, source_dir).closures()
     kept_holders, kept_payments, removed = checks.cascade_close(holders, payments, closures)
-    stored_h, stored_p = store_clean_tables(spark, kept_holders, kept_payments)
-    left_over = stored_p.join(checks.closed_ids(closures), "customer_id", "left_semi").limit(1).count()
-    if left_over:
-        raise RuntimeError("payments of closed holders remain after the cascade")
+    # No closed holder is left, so the check for payments without a holder covers the cascade.
+    publish_checked(spark, store(spark).write(HOLDERS_TABLE, kept_holders), write_clean_payments(spark, kept_payments))
     return removed
 
 
-REPORT_TABLES = (
-    "kpi_summary", "monthly_trend", "type_breakdown", "channel_breakdown", "status_breakdown",
-    "branch_performance", "city_distribution", "customer_segments", "segment_summary", "summary_cube",
-)
-
-
 def rebuild_report_tables(spark: SparkSession, holders: DataFrame, payments: DataFrame) -> None:
     """Recompute and store every dashboard table from the stored clean tables."""
     st = store(spark)
-    seg = segments.customer_segments(holders, payments)
+    seg = st.read_path(st.replace("customer_segments", segments.customer_segments(holders, payments)))
     groups = dashboard.grouped_all(payments)  # the five breakdowns from one scan
     tables = {
         "kpi_summary": dashboard.kpi_summary(holders, payments),
@@ -83,12 +81,11 @@ def rebuild_report_tables(spark: SparkSession, holders: DataFrame, payments: Dat
         "status_breakdown": dashboard.shape_status_breakdown(groups["transaction_status"]),
         "branch_performance": dashboard.shape_branch_performance(groups["branch"]),
         "city_distribution": dashboard.city_distribution(holders),
-        "customer_segments": seg,
         "segment_summary": segments.segment_summary(seg),
         "summary_cube": trends.summary_cube(payments),
     }
-    for name in REPORT_TABLES:
-        st.replace(name, tables[name])
+    for name, table in tables.items():
+        st.replace(name, table)
 
 
 def nightly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -106,12 +103,14 @@ def nightly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     staged_p = cleaning.stage_payments_with_holders(raw_p, holders).checkpoint(eager=True)
     payments = staged_p.filter(F.col(cleaning.REASON).isNull()).select(*schemas.PAYMENT_COLUMNS)
     kept_h, kept_p, _ = checks.cascade_close(holders, payments, src.closures())
-    stored_h, stored_p = store_clean_tables(spark, kept_h, kept_p)
     st = store(spark)
+    stored_h, stored_p, verdict = publish_checked(
+        spark, st.write(HOLDERS_TABLE, kept_h), write_clean_payments(spark, kept_p))
     st.replace("cleaning_summary", cleaning.summary_from_staged(raw_h, staged_h, raw_p, staged_p))
-    st.replace("quarantine_holders", cleaning.rejected_rows(raw_h, staged_h, "customer_id"))
-    st.replace("quarantine_payments", cleaning.rejected_rows(raw_p, staged_p, "transaction_id"))
-    verdict = checks.require_passed(checks.integrity_verdict(stored_h, stored_p))
+    store_quarantine(spark, "quarantine_holders", cleaning.rejected_rows(raw_h, staged_h, "customer_id"),
+                     raw_h, "customer_id")
+    store_quarantine(spark, "quarantine_payments", cleaning.rejected_rows(raw_p, staged_p, "transaction_id"),
+                     raw_p, "transaction_id")
     rebuild_report_tables(spark, stored_h, stored_p)
     return verdict
 
@@ -263,7 +262,7 @@ ORDER BY t.transaction_status, c.account_type
 
 
 def parameterised_sql(spark: SparkSession, source_dir: str) -> DataFrame:
-    holders, payments = load_clean_tables(spark, source_dir)
+    holders, payments, _ = load_clean_tables(spark, source_dir)
     return run_sql(
         spark, STATUS_SINCE_SQL,
         args={"since": "2025-07-01 00:00:00", "min_amount": 1000},

@@ -16,8 +16,15 @@ CLOSURES_TABLE = "account_closures"
 VIEWS_TABLE = "saved_views"
 
 
-def table_path(source_dir: str, name: str) -> str:
-    return f"{source_dir.rstrip('/')}/{name}.parquet"
+#: Session setting: how jobs get their data. ``parquet`` (default) and ``csv`` name the format
+#: of the raw extracts; with ``stored``, reports read the clean tables of the last load.
+SOURCE_FORMAT_KEY = "ledgerlens.source.format"
+STORED = "stored"
+SOURCE_FORMATS = ("parquet", "csv", STORED)
+
+
+def table_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
+    return f"{source_dir.rstrip('/')}/{name}.{fmt}"
 
 
 def _read(spark: SparkSession, path: str, schema, fmt: str) -> DataFrame:
@@ -55,12 +62,13 @@ class SourceTables:
     def __init__(self, spark: SparkSession, source_dir: str):
         self.spark = spark
         self.source_dir = source_dir
+        self.fmt = spark.conf.get(SOURCE_FORMAT_KEY, "parquet")
 
     def raw_holders(self) -> DataFrame:
-        return read_raw_holders(self.spark, table_path(self.source_dir, HOLDERS_TABLE))
+        return read_raw_holders(self.spark, table_path(self.source_dir, HOLDERS_TABLE, self.fmt), self.fmt)
 
     def raw_payments(self) -> DataFrame:
-        return read_raw_payments(self.spark, table_path(self.source_dir, PAYMENTS_TABLE))
+        return read_raw_payments(self.spark, table_path(self.source_dir, PAYMENTS_TABLE, self.fmt), self.fmt)
 
     def closures(self) -> DataFrame:
         return read_closures(self.spark, table_path(self.source_dir, CLOSURES_TABLE))

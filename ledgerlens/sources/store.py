@@ -58,20 +58,30 @@ class TableStore:
             try:
                 log = self.spark.read.schema(LOG_SCHEMA).parquet(self._log_path(table))
                 self._known[table] = [r.asDict() for r in log.select("kind", "batch", "path", "token").collect()]
-            except AnalysisException:
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 self._known[table] = []
         return sorted((e for e in self._known[table] if e["kind"] == kind), key=lambda e: e["token"])
 
     # -- whole-table versions -----------------------------------------------
-    def replace(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
-        """Write ``df`` as the new current version of ``table``; returns its folder."""
-        token = new_token()
-        path = f"{self.root}/{table}/v-{token}"
+    def write(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
+        """Write ``df`` as a version of ``table`` that is not current yet; returns its folder."""
+        path = f"{self.root}/{table}/v-{new_token()}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        self._commit(table, "version", None, path, token)
+        return path
+
+    def publish(self, table: str, path: str) -> None:
+        """Make the version in ``path`` the current one."""
+        self._commit(table, "version", None, path, new_token())
+
+    def replace(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
+        """Write ``df`` as the new current version of ``table``; returns its folder."""
+        path = self.write(table, df, partition_by)
+        self.publish(table, path)
         return path
 
     def current_path(self, table: str) -> str | None:

@@ -5,14 +5,17 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from table_checks import SMALL, rows_of
 from ledgerlens import schemas
 from ledgerlens.operators import cleaning
-from ledgerlens.plans import incremental, storage_jobs
+from ledgerlens.operators.joins import join_holders
+from ledgerlens.plans import incremental, reports, storage_jobs
 from ledgerlens.plans.common import clean_tables, store
 from ledgerlens.sources import SourceTables, TableStore
+from ledgerlens.sources.extracts import SOURCE_FORMAT_KEY
 from ledgerlens.streaming.payments import StreamingFailureAlerts, StreamingPaymentCleaning, payment_stream
 from ledgerlens.operators import trends
 
@@ -147,19 +150,71 @@ def test_reports_run_on_the_stored_tables(spark, fresh_store):
     assert rows_of(stored) == rows_of(dashboard.kpi_summary(*clean_tables(spark, SMALL)))
 
 
-def test_incremental_load_recovers_from_a_half_committed_batch(spark, fresh_store):
-    from ledgerlens.operators import cleaning as clean_ops
-
+def test_incremental_load_after_a_stop_with_more_files_and_another_batch_size(spark, fresh_store, monkeypatch):
     src = SourceTables(spark, SMALL)
     raw = src.raw_payments()
-    holders = clean_ops.clean_holders(src.raw_holders())
-    st = TableStore(spark, fresh_store)
-    job = incremental.IncrementalPaymentLoad(st, "inc")
-    first_batch = job.pending_batches(raw, 40)[0]
-    key = f"{first_batch[0]}..{first_batch[-1]}"
-    batch = raw.filter(F.col("extract_file").between(first_batch[0], first_batch[-1]))
-    kept, _ = incremental.load_batch(batch, holders, st.read_parts(job.seen_table, incremental.SEEN_SCHEMA))
-    st.append(job.rows_table, kept, key)  # the run stops here: rows committed, seen ids not
-    restarted = incremental.IncrementalPaymentLoad(TableStore(spark, fresh_store), "inc")
-    restarted.run(raw, holders, files_per_batch=40)
-    assert rows_of(restarted.table()) == rows_of(clean_ops.clean_payments(raw, holders))
+    holders = clean_tables(spark, SMALL, materialize=True)[0]
+    files = sorted(r.extract_file for r in raw.select("extract_file").distinct().collect())
+    late, landed = files[3], raw.where(F.col("extract_file") < files[len(files) // 2])
+
+    def load():
+        return incremental.IncrementalPaymentLoad(TableStore(spark, fresh_store), "inc")
+
+    load().run(landed.where(F.col("extract_file") != late), holders, files_per_batch=200, max_batches=1)
+    with monkeypatch.context() as patch:
+        # The run stops after a part is written and before it is committed.
+        patch.setattr(TableStore, "_commit", lambda *_: (_ for _ in ()).throw(InterruptedError()))
+        with pytest.raises(InterruptedError):
+            load().run(landed.where(F.col("extract_file") != late), holders, files_per_batch=90)
+    load().run(raw.where(F.col("extract_file") != late), holders, files_per_batch=250)
+    load().run(raw, holders)
+    as_applied = raw.withColumn("extract_file", F.when(F.col("extract_file") == late, "~").otherwise(F.col("extract_file")))
+    assert rows_of(load().table()) == rows_of(cleaning.clean_payments(as_applied, holders))
+
+
+def test_failed_check_leaves_the_previous_tables_current(spark, fresh_store, monkeypatch):
+    storage_jobs.load_and_validate(spark, SMALL)
+    before = [store(spark).current_path(t) for t in ("customers", "transactions")]
+    monkeypatch.setattr(cleaning, "join_holders", lambda payments, holders, how: payments)
+    with pytest.raises(RuntimeError, match="integrity check failed"):
+        storage_jobs.load_and_validate(spark, SMALL)
+    assert [store(spark).current_path(t) for t in ("customers", "transactions")] == before
+
+
+def test_refresh_keeps_raw_values_in_the_quarantine(spark, fresh_store):
+    storage_jobs.nightly_refresh(spark, SMALL)
+    assert {"amount", "transaction_date", "reason"} <= set(store(spark).read("quarantine_payments").columns)
+    assert {"age", "customer_since", "reason"} <= set(store(spark).read("quarantine_holders").columns)
+
+
+def test_reports_agree_on_parquet_csv_and_stored_tables(spark, fresh_store, tmp_path):
+    expected = rows_of(reports.kpi_summary(spark, SMALL))
+    src = SourceTables(spark, SMALL)
+    for name, raw in (("account_holders", src.raw_holders()), ("payments", src.raw_payments())):
+        raw.write.option("header", True).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(f"{tmp_path}/{name}.csv")
+    storage_jobs.load_and_validate(spark, SMALL)
+    try:
+        for source in ("csv", "stored"):
+            spark.conf.set(SOURCE_FORMAT_KEY, source)
+            assert rows_of(reports.kpi_summary(spark, str(tmp_path))) == expected
+    finally:
+        spark.conf.unset(SOURCE_FORMAT_KEY)
+
+
+def test_a_holder_with_most_payments_is_split(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16KB",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32KB"}
+    before = {key: spark.conf.get(key) for key in settings}
+    payments = spark.range(0, 200_000, 1, 8).select(
+        F.when(F.col("id") % 10 > 0, "C0").otherwise(F.concat(F.lit("C"), F.col("id") % 1000)).alias("customer_id"), "id")
+    holders = payments.select("customer_id").distinct()
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        counts = join_holders(payments, holders, "left_semi").groupBy("customer_id").count()
+        assert counts.orderBy(F.desc("count")).first()["count"] == 180_200
+        counts.collect()
+        assert "skew=true" in counts._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
