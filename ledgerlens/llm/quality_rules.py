@@ -33,14 +33,14 @@ def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def _without(text: Column, characters: str) -> Column:
-    return F.translate(text, characters, "")
+def _between_spaces(text: Column) -> Column:
+    """What stands between the single spaces of the text: its words, and empty strings."""
+    return F.split(F.translate(text, SPACES, " " * len(SPACES)), " ")
 
 
-def word_hashes(text: Column) -> Column:
-    """A hash for each word of the text, in order."""
-    spaced = F.translate(text, SPACES, " " * len(SPACES))
-    return F.transform(F.array_remove(F.split(spaced, " "), ""), lambda w: F.xxhash64(w))
+def _word_hashes(parts: Column) -> Column:
+    """A hash for each word, in order."""
+    return F.transform(F.array_remove(parts, ""), lambda w: F.xxhash64(w))
 
 
 def _feature(*hashes: Column) -> Column:
@@ -87,11 +87,12 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     target = (trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TARGET_DOCUMENTS)
               .withColumn("good", F.lit(1)))
     features = (docs.join(F.broadcast(target), "doc_id", "left")
-                .select("good", F.explode(_bound(word_hashes(F.col("text")), _features)).alias("feature")))
+                .select("good", F.explode(_bound(_word_hashes(_between_spaces(F.col("text"))), _features)).alias("feature")))
     counts = staged(features.groupBy("feature").agg(F.count("*").alias("raw"), F.count("good").alias("good")))
     raw, good = counts.agg(F.sum("raw"), F.sum("good")).first()
     expected = F.col("raw") * ((good or 0) / (raw or 1))
-    ratio = F.round(F.log((F.col("good") + PRIOR) / (expected + PRIOR)), 4)
+    # The model goes along with every row while it is judged, so its numbers are kept short.
+    ratio = F.log((F.col("good") + PRIOR) / (expected + PRIOR)).cast("float")
     every = docs.sparkSession.range(FEATURES).select(F.col("id").cast("int").alias("feature"))
     filled = every.join(counts.select("feature", ratio.alias("ratio")), "feature", "left").fillna(0.0, ["ratio"])
     return staged(filled.agg(F.sort_array(F.collect_list(F.struct("feature", "ratio"))).getField("ratio").alias("ratios")))
@@ -108,26 +109,31 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     is no target and common words score low; an empty table gives an empty result.
     """
     text = F.coalesce("text", F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda line: _without(line, SPACES) != "")
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{SPACES}]"))
 
     def measured(words: Column) -> Column:
         values = F.transform(_features(words), lambda f: F.get("ratios", f))
+        features = F.greatest(2 * F.size(words) - 1, F.lit(1))
         return F.struct(F.size(words).cast("long").alias("n_words"), _words_in_repeats(words).alias("n_repeat_words"),
-                        (F.aggregate(values, F.lit(0.0), lambda total, v: total + v)
-                         / F.greatest(F.size(values), F.lit(1))).alias("score"))
+                        (F.aggregate(values, F.lit(0.0), lambda total, v: total + v) / features).alias("score"))
+
+    def counted(parts: Column) -> Column:
+        spaces = F.size(parts) - 1
+        return F.struct(_bound(_word_hashes(parts), measured).alias("words"), (F.length(text) - spaces).cast("long").alias("word_chars"))
 
     def judged(found: Column) -> Column:
-        failed = (found.n_words < MIN_WORDS) | (100 * found.n_repeat_words > MAX_REPEATED_PERCENT * found.n_words)
-        return F.struct(found.n_words.alias("n_words"), found.n_repeat_words.alias("n_repeat_words"), found.score.alias("score"),
-                        failed.alias("base_failed"), (~failed & (found.score >= MIN_SCORE)).alias("kept"))
+        words = found.words
+        failed = (words.n_words < MIN_WORDS) | (100 * words.n_repeat_words > MAX_REPEATED_PERCENT * words.n_words)
+        return F.struct(words.n_words.alias("n_words"), words.n_repeat_words.alias("n_repeat_words"), words.score.alias("score"),
+                        found.word_chars.alias("word_chars"), failed.alias("base_failed"),
+                        (~failed & (words.score >= MIN_SCORE)).alias("kept"))
 
     model = log_ratios(docs, labels.where("quality = 1"))
     return docs.withColumn("ratios", model.scalar()).withColumns({
-        "judged": _bound(_bound(word_hashes(text), measured), judged),
-        "word_chars": F.length(_without(text, SPACES)).cast("long"),
-        "n_symbols": (F.length(text) - F.length(_without(text, SYMBOLS))).cast("long"),
+        "judged": _bound(_bound(_between_spaces(text), counted), judged),
+        "n_symbols": (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long"),
         "n_dup_lines": _bound(lines, lambda a: F.size(a) - F.size(F.array_distinct(a))).cast("long"),
-    }).select(*docs.columns, "judged.*", "word_chars", "n_symbols", "n_dup_lines")
+    }).select(*docs.columns, "judged.*", "n_symbols", "n_dup_lines")
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
