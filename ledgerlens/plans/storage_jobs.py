@@ -244,17 +244,16 @@ def export_filtered_payments(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_sql(spark: SparkSession, text: str, args=None, tables: dict[str, DataFrame] | None = None) -> DataFrame:
     """Run caller SQL with bound parameters (dict for :named, list for ? markers).
 
-    ``tables`` are exposed to the text as temporary views under their keys.
+    The text names each of ``tables`` by its key in braces, as in ``FROM {customers}``; the
+    session's own views stay as they are.
     """
-    for name, df in (tables or {}).items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(text, args=args)
+    return spark.sql(text, args=args, **(tables or {}))
 
 
 # Example of a parameterised question a caller asks of the stored tables.
 STATUS_SINCE_SQL = """
 SELECT t.transaction_status, c.account_type, COUNT(*) AS payments, CAST(SUM(t.amount) AS DOUBLE) AS value
-FROM transactions t JOIN customers c ON c.customer_id = t.customer_id
+FROM {transactions} t JOIN {customers} c ON c.customer_id = t.customer_id
 WHERE t.transaction_date >= CAST(:since AS TIMESTAMP_NTZ) AND t.amount >= :min_amount
 GROUP BY t.transaction_status, c.account_type
 ORDER BY t.transaction_status, c.account_type

@@ -64,9 +64,9 @@ def test_clean_tables_round_trip_through_csv(spark):
 def test_positional_and_named_parameters(spark):
     holders, payments = clean_tables(spark, SMALL)
     tables = {"customers": holders, "transactions": payments}
-    named = storage_jobs.run_sql(spark, "SELECT COUNT(*) FROM transactions WHERE amount >= :low AND channel = :ch",
+    named = storage_jobs.run_sql(spark, "SELECT COUNT(*) FROM {transactions} WHERE amount >= :low AND channel = :ch",
                                  args={"low": 1000, "ch": "Mobile"}, tables=tables).first()[0]
-    positional = storage_jobs.run_sql(spark, "SELECT COUNT(*) FROM transactions WHERE amount >= ? AND channel = ?",
+    positional = storage_jobs.run_sql(spark, "SELECT COUNT(*) FROM {transactions} WHERE amount >= ? AND channel = ?",
                                       args=[1000, "Mobile"], tables=tables).first()[0]
     expected = payments.filter((F.col("amount") >= 1000) & (F.col("channel") == "Mobile")).count()
     assert named == positional == expected

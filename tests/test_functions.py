@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import ArithmeticException
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import dates, money, segments, text
@@ -79,9 +80,15 @@ def test_cleaning_rounding_is_rint_on_cents(spark):
 
 
 def test_amount_text_must_be_decimal(spark):
-    values = ["1e3", "Infinity", "NaN", "abc", "", "-5", "+5", ".5", "12345678901234567"]
+    values = ["1e3", "Infinity", "NaN", "abc", "", "-5", "+5", ".5", "00000000000000000500.00"]
     got = [r[0] for r in one_col(spark, values).select(money.parse_amount("v")).collect()]
-    assert got == [None, None, None, None, None, -5.0, 5.0, 0.5, None]
+    assert got == [None, None, None, None, None, -5.0, 5.0, 0.5, 500.0]
+
+
+def test_amount_too_large_for_its_column_fails(spark):
+    amount = money.round_cents_half_even(money.parse_amount("v"))
+    with pytest.raises(ArithmeticException, match="NUMERIC_VALUE_OUT_OF_RANGE"):
+        one_col(spark, ["12345678901234567"]).select(amount).collect()
 
 
 def test_report_rounding_is_half_up(spark):
