@@ -61,6 +61,21 @@ def test_clean_tables_round_trip_through_csv(spark):
     assert rows_of(back) == rows_of(payments)
 
 
+def test_days_of_one_interval_are_in_the_same_views(spark):
+    day = dt.date
+    bounds = [(day(2025, 1, 5), day(2025, 1, 8)), (None, day(2025, 1, 6)), (day(2025, 1, 7), None), (None, day(9999, 12, 31)), (None, None)]
+    saved = spark.createDataFrame(bounds, "start_date date, end_date date")
+    days = spark.createDataFrame([(day(2025, 1, d),) for d in range(1, 13)] + [(None,)], "day date")
+    got = {r.day: r.first for r in days.select("day", views.interval_start(saved, F.col("day")).alias("first")).collect()}
+
+    def inside(d):
+        return [(start is None or d >= start) and (end is None or d <= end) for start, end in bounds]
+
+    assert got.pop(None) is None
+    assert all(inside(d) == inside(first) for d, first in got.items())
+    assert len(set(got.values())) == 4
+
+
 def test_positional_and_named_parameters(spark):
     holders, payments = clean_tables(spark, SMALL)
     tables = {"customers": holders, "transactions": payments}
