@@ -156,9 +156,11 @@ def test_random_filter_sets_match_a_brute_force_filter(spark):
 
     def brute(spec):
         keep = paid.transaction_id.notna()
-        if spec.start_date and spec.end_date:
-            day = paid.transaction_date.dt.date
-            keep &= (day >= spec.start_date) & (day <= spec.end_date)
+        day = paid.transaction_date.dt.date
+        if spec.start_date:
+            keep &= day >= spec.start_date
+        if spec.end_date:
+            keep &= day <= spec.end_date
         for values, column in ((spec.cities, "city"), (spec.branches, "branch"), (spec.txn_types, "transaction_type"),
                                (spec.statuses, "transaction_status"), (spec.channels, "channel")):
             if values:
