@@ -2,29 +2,29 @@
 
 URLs that a rule decides train two variable-order Markov models, one of accepted and one of
 rejected URLs. The others are judged by the mean difference of their log-likelihoods, against
-a threshold calibrated on the URLs that rules decide. Counts live in a fixed number of hashed
-slots, so the models stay small however many URLs are counted.
+a threshold calibrated on the URLs that rules decide. A byte and the bytes before it fit into
+one number, so counts are exact. They stay in Spark tables, which grow with the URLs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ledgerlens.llm.hashing import gram_hash, prefix_hash
 from ledgerlens.llm.staging import read_table, staged
 
 #: Verdict, then host and path prefix. A rule holds for the host's subdomains too.
 DEFAULT_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
                  ("allow", "com/fr/"), ("block", "com/de/"))
+#: Bytes before a byte that its likelihood depends on; one more must fit into 63 bits.
 ORDER = 5
-SLOTS = 1 << 18
 #: Weight of the next shorter context, in characters seen.
 BACKOFF = 4.0
+#: Scores are added up as whole numbers of this size, so that equal URLs score the same in any order.
+SCORE_UNIT = 1e-9
 _START = b"\x02" * ORDER
 
 
@@ -45,34 +45,30 @@ def match_rule(host: Column, path: Column, rules) -> Column:
     return found
 
 
-def _slots(url: str | None) -> np.ndarray:
-    """Slots of the runs of 0 to ``ORDER`` characters before each character, and with it."""
-    body = (url or "").encode()
-    prefix = prefix_hash(np.frombuffer(_START + body, dtype=np.uint8))
-    rows = np.zeros((2, ORDER + 1, len(body)), dtype=np.int64)
-    for k in range(ORDER + 1):
-        if k:
-            rows[0, k] = gram_hash(prefix, k)[ORDER - k:ORDER - k + len(body)] % np.uint64(SLOTS - 1) + np.uint64(1)
-        rows[1, k] = gram_hash(prefix, k + 1)[ORDER - k:ORDER - k + len(body)] % np.uint64(SLOTS - 1) + np.uint64(1)
-    return rows
-
+def _grams(urls: pd.Series) -> pd.Series:
+    """Every byte of a URL with the ``ORDER`` bytes before it, as a number whose last digit to base 256 is the byte."""
+    found = []
+    for url in urls:
+        data = np.frombuffer(_START + (url or "").encode(), dtype=np.uint8).astype(np.int64)
+        found.append(sum(data[ORDER - k:len(data) - k] << 8 * k for k in range(ORDER + 1)))
+    return pd.Series(found, dtype=object)
 
-def _count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Occurrences of every slot by verdict; contexts and contexts with a character apart."""
-    for frame in frames:
-        for verdict, urls in frame.groupby("verdict")["url"]:
-            found = [_slots(u).reshape(2, -1) for u in urls]
-            for kind, slots in enumerate(np.concatenate(found, axis=1)):
-                n = np.bincount(slots, minlength=SLOTS)
-                used = np.flatnonzero(n)
-                yield pd.DataFrame({"verdict": verdict, "kind": kind, "slot": used, "n": n[used]})
 
+def _log_ratios(counts: DataFrame) -> DataFrame:
+    """``ratio`` of each ``gram``: log-likelihood of its last byte in accepted URLs less that in rejected ones.
 
-def _log_likelihood(slots: np.ndarray, counts: np.ndarray) -> float:
-    likely = np.full(slots.shape[2], 1 / 256)
+    ``counts`` has the occurrences of every gram, ``allow`` and ``block``. No key of a join or
+    window here has more than 256 rows, one for each byte, however common it is in the URLs.
+    """
+    likely = counts.sparkSession.range(1).select(F.col("id").alias("shorter"), *(F.lit(1 / 256).alias(f"{v}_likely") for v in ("allow", "block")))
+    same_context = Window.partitionBy(F.shiftright("gram", 8))
     for k in range(ORDER + 1):
-        likely = (counts[1, slots[1, k]] + BACKOFF * likely) / (np.maximum(counts[0, slots[0, k]], counts[1, slots[1, k]]) + BACKOFF)
-    return float(np.log(likely).sum())
+        seen = (counts.groupBy((F.col("gram") % 256 ** (k + 1)).alias("gram")).agg(F.sum("allow").alias("allow"), F.sum("block").alias("block"))
+                .select("gram", (F.col("gram") % 256 ** k).alias("shorter"), "allow", "block",
+                        *(F.sum(v).over(same_context).alias(f"{v}_context") for v in ("allow", "block"))))
+        likely = seen.join(likely, "shorter").select(F.col("gram").alias("shorter"), *(
+            ((F.col(v) + BACKOFF * F.col(f"{v}_likely")) / (F.col(f"{v}_context") + BACKOFF)).alias(f"{v}_likely") for v in ("allow", "block")))
+    return likely.select(F.col("shorter").alias("gram"), (F.log("allow_likely") - F.log("block_likely")).alias("ratio"))
 
 
 def filter_urls(pages: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
@@ -87,27 +83,18 @@ def filter_urls(pages: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
     host, path = split_url(F.col("url"))
     ruled = pages.withColumn("host", host).withColumn("path", path)
     ruled = ruled.withColumn("match", match_rule(F.col("host"), F.col("path"), rules))
-    known = ruled.where("match is not null").select("url", F.col("match.verdict").alias("verdict"))
-    counted = (known.mapInPandas(_count, "verdict string, kind int, slot int, n long")
-               .groupBy("verdict", "kind", "slot").agg(F.sum("n").alias("n")).toPandas())
-    counts = {}
-    for verdict in ("allow", "block"):
-        counts[verdict] = np.zeros((2, SLOTS))
-        part = counted[counted["verdict"] == verdict]
-        counts[verdict][part["kind"].to_numpy(dtype=int), part["slot"].to_numpy(dtype=int)] = part["n"]
-
-    learned = counts["allow"].any() and counts["block"].any()
-
-    @F.pandas_udf("double")
-    def score(urls: pd.Series) -> pd.Series:
-        out = []
-        for url in urls:
-            slots = _slots(url)
-            out.append((_log_likelihood(slots, counts["allow"]) - _log_likelihood(slots, counts["block"])) / max(1, slots.shape[2])
-                       if learned else 0.0)
-        return pd.Series(out, dtype=float)
-
-    scored = staged(ruled.withColumn("score", score("url")))
+    ruled = staged(ruled.withColumn("url_row", F.monotonically_increasing_id()))
+    grams = ruled.select("url_row", "match.verdict", F.explode(F.pandas_udf(_grams, T.ArrayType(T.LongType()))("url")).alias("gram"))
+    counts = staged(grams.groupBy("gram").agg(*(F.count_if(F.col("verdict") == v).alias(v) for v in ("allow", "block"))))
+    learned = all(counts.agg(F.sum("allow"), F.sum("block")).first())
+    if learned:
+        units = F.round(F.col("ratio") / SCORE_UNIT).cast("long")
+        # Spark takes the exploded grams for as small as their URLs; without the hint it may broadcast them.
+        scores = (grams.select("url_row", "gram").hint("merge").join(_log_ratios(counts).select("gram", units.alias("units")), "gram")
+                  .groupBy("url_row").agg((F.sum("units") * SCORE_UNIT / F.count("*")).alias("score")))
+        scored = staged(ruled.join(scores, "url_row", "left").fillna(0.0, ["score"]))
+    else:
+        scored = ruled.withColumn("score", F.lit(0.0))
     spread = {r.verdict: r for r in scored.where("match is not null").groupBy(F.col("match.verdict").alias("verdict"))
               .agg(F.avg("score").alias("mean"), F.stddev_pop("score").alias("sd")).collect()}
     threshold = 0.0

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -83,3 +84,40 @@ def test_url_rules_and_model(spark):
     assert got[0][:2] == got[1][:2] == ("", None)
     assert got[2:5] == [("www.example.org", "example.org/es/", "block"), ("example.org", "example.org/en/1", "block"), ("example.org", "org/", "allow")]
     assert got[5][1] is None and [g[2] for g in got[-2:]] == ["allow", "block"]
+
+
+def test_url_scores_are_exact_however_many_urls_are_counted(spark):
+    """URLs made up of random letters, with more different runs of characters than a small table could tell apart."""
+    rng = np.random.default_rng(5)
+    letters = {"org": "abcdefghijklmnopqrst", "com/de": "ghijklmnopqrstuvwxyz"}
+
+    def made_up(kind: str, n: int) -> list[str]:
+        return ["".join(x) for x in rng.choice(list(letters[kind]), (n, 40))]
+
+    known = [f"http://a.org/{x}" for x in made_up("org", 6000)] + [f"http://a.com/de{x}" for x in made_up("com/de", 6000)]
+    rules = (("allow", "org/"), ("block", "com/de"))
+    judged = [f"http://a.net/{x}" for x in made_up("org", 50) + made_up("com/de", 50)]
+    frame = spark.createDataFrame(list(enumerate(known + judged)), "page_id long, url string")
+    got = {r.url: r for r in url_filter.filter_urls(frame, rules).where("rule is null").collect()}
+    assert [got[u].verdict for u in judged] == ["allow"] * 50 + ["block"] * 50
+
+    order = url_filter.ORDER
+    models = []
+    for urls in (known[:6000], known[6000:]):
+        contexts, characters = Counter(), Counter()
+        for url in urls:
+            padded = "\x02" * order + url
+            for i in range(order, len(padded)):
+                for k in range(order + 1):
+                    contexts[padded[i - k:i]] += 1
+                    characters[padded[i - k:i + 1]] += 1
+        models.append((contexts, characters))
+    for url in judged[::10]:
+        padded, score = "\x02" * order + url, 0.0
+        for i in range(order, len(padded)):
+            for sign, (contexts, characters) in zip((1, -1), models):
+                likely = 1 / 256
+                for k in range(order + 1):
+                    likely = (characters[padded[i - k:i + 1]] + url_filter.BACKOFF * likely) / (contexts[padded[i - k:i]] + url_filter.BACKOFF)
+                score += sign * np.log(likely)
+        assert abs(got[url].score - score / len(url)) < 1e-6
