@@ -14,11 +14,13 @@ its place:
 
 from __future__ import annotations
 
-import base64
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -34,8 +36,10 @@ SMALL_SHARE = 8
 #: Size groups of the large pieces.
 GROUPS = 256
 END_OF_DOCUMENT = 0
-#: How the vocabulary's texts are split before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: A single space between two words. No token reaches across it, so the parts are encoded one by one.
+WORD_BREAK = re.compile(r"(?<=\S)(?= \S)")
+#: Characters of different words whose ids a worker remembers at a time.
+REMEMBERED_CHARACTERS = 10_000_000
 
 
 @dataclass
@@ -139,12 +143,34 @@ def plan_packing(counts: dict[int, int], capacity: int = CAPACITY) -> list[Run]:
     return runs
 
 
-def _encoder(folder: str):
-    import tiktoken
+class Encoder(dict):
+    """Token ids of the words seen so far, four bytes each."""
 
-    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as file:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    def __init__(self, folder: str):
+        from tokenizers import Tokenizer
+
+        super().__init__()
+        self.tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+        self.characters = 0
+
+    def encode(self, text: str) -> np.ndarray:
+        words = WORD_BREAK.split(text)
+        new = [w for w in words if w not in self]
+        if new:
+            if self.characters > REMEMBERED_CHARACTERS:
+                self.clear()
+                self.characters, new = 0, words
+            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+                self[word] = array("I", found.ids).tobytes()
+                self.characters += len(word)
+        return np.frombuffer(b"".join(map(self.__getitem__, words)), dtype="<u4")
+
+
+@lru_cache(maxsize=1)
+def _encoder(folder: str) -> Encoder:
+    # Each task has one core; threads of its own would take those of other tasks.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return Encoder(folder)
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_dir: str, capacity: int = CAPACITY) -> DataFrame:
@@ -158,7 +184,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_dir: str, capacity: int = CAPACIT
         for frame in frames:
             rows = []
             for doc_id, text in zip(frame["doc_id"].astype("Int64"), frame["text"]):
-                ids = np.append(encoder.encode_to_numpy(text or ""), END_OF_DOCUMENT).astype("<u4")
+                ids = np.append(encoder.encode(text or ""), END_OF_DOCUMENT).astype("<u4")
                 start, end = 0, len(ids) % capacity or capacity
                 for piece in range(-(-len(ids) // capacity)):
                     length = end - start

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -50,6 +51,19 @@ def test_pieces_carry_the_tokenizer_ids(spark):
         assert all(r.length == 2048 for r in pieces[1:])
 
 
+def test_marks_and_long_gaps_get_the_tokenizer_ids(spark):
+    """Texts made up for the test: a document mark within the text, and a very long run of spaces."""
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    texts = ["one <|endoftext|> two<|endoftext|>three", " " * 1_000_000 + "word", "a  b \n c\u00a0 d 's  ", "x" * 50 + " y"]
+    got = sequence_packing.pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), folder).collect()
+    for doc_id, text in enumerate(texts):
+        ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, sequence_packing.END_OF_DOCUMENT], dtype="<u4")
+        pieces = sorted((r for r in got if r.doc_id == doc_id), key=lambda r: r.start)
+        assert sum(r.length for r in pieces) == len(ids)
+        assert all(r.ids_crc32 == zlib.crc32(ids[r.start:r.start + r.length].tobytes()) for r in pieces)
+
+
 def test_mix_reaches_its_targets(spark):
     rows = [(i, "w " * (1 + i % 9), ("a", "b", "c", None)[i % 4]) for i in range(2000)] + [(-1, None, "a")]
     got = source_mixing.queue_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()
