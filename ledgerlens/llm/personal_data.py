@@ -248,5 +248,6 @@ def document_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
     found = find_personal_data(docs, learn_spellings(docs))
     by_rule = F.filter("spans", lambda s: s.by_rule)
-    counts = [F.size(F.filter(by_rule, lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{k}") for k in KINDS]
+    kinds = F.transform(by_rule, lambda s: s.kind)
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in KINDS]
     return found.select("doc_id", *counts, F.sha2(_listed(by_rule).cast("binary"), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))

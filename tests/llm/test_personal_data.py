@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
 import re
 import time
 
@@ -79,3 +81,17 @@ def test_spans_of_all_texts(spark, tagger):
     assert [(k, long_text[s:e], r) for k, s, e, r in by_id[5]] == [("phone", "(555) 010-9999", False), ("email", "me@host.example.com", True)]
     assert personal_data.find_personal_data(docs.limit(0), tagger).count() == 0
     assert personal_data.learn_spellings(docs.limit(0)).decode(np.zeros((1, 96), np.uint8)).shape == (1, 96)
+
+
+def test_documents_keep_all_rule_spans(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+    rows = personal_data.document_personal_data(spark, folder).collect()
+    order = list(PLAIN)
+    assert {r.doc_id for r in rows} == set(texts)
+    for r in rows:
+        base = sorted(plain_spans(texts[r.doc_id]), key=lambda s: (s[1], order.index(s[0])))
+        said = [":".join(map(str, s)) for s in base]
+        assert (r.n_email, r.n_ip, r.n_card, r.n_phone) == tuple(sum(s[0] == k for s in base) for k in order)
+        assert r.base_sha256 == hashlib.sha256(",".join(said).encode()).hexdigest()
+        assert set(said) <= set(r.spans.split(","))
