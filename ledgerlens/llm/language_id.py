@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.llm.hashing import mixed
-from ledgerlens.llm.staging import read_table
+from ledgerlens.llm.staging import other_columns_aside, read_table
 
 WORD_START = "▁"
 #: Longest piece used, and the length at which longer words are cut before they are segmented.
@@ -116,6 +116,7 @@ def learn_languages(docs: DataFrame, model_file: str) -> dict[str, np.ndarray]:
     return models
 
 
+@other_columns_aside("text", added=("lang_pred", "score"))
 def identify_languages(docs: DataFrame, models: dict[str, np.ndarray], model_file: str) -> DataFrame:
     """Add ``lang_pred`` and ``score`` to ``docs``, from ``text`` alone.
 

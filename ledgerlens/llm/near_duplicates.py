@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.hashing import mixed, word_shingles
 from ledgerlens.llm.signature_tree import join_block
-from ledgerlens.llm.staging import read_table, staged
+from ledgerlens.llm.staging import other_columns_aside, read_table, staged
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -150,6 +150,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                     "text_id", F.coalesce(F.col("first.text_id") == F.col("text_id"), F.lit(True)).alias("first_text")))
 
 
+@other_columns_aside("doc_id", "text")
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` without near duplicates: the smallest id of each group stays.
 

@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.staging import read_table, staged
+from ledgerlens.llm.staging import other_columns_aside, read_table, staged
 
 SPACES = "\t\n\x0b\x0c\r "
 SYMBOLS = "#*$%&|<>"
@@ -98,6 +98,7 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     return staged(filled.agg(F.sort_array(F.collect_list(F.struct("feature", "ratio"))).getField("ratio").alias("ratios")))
 
 
+@other_columns_aside("doc_id", "text", added=("n_words", "n_repeat_words", "score", "word_chars", "base_failed", "kept", "n_symbols", "n_dup_lines"))
 def quality_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Text statistics, score and verdict of every document.
 
@@ -136,6 +137,12 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     }).select(*docs.columns, "judged.*", "n_symbols", "n_dup_lines")
 
 
+@other_columns_aside("doc_id", "text")
+def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that :func:`quality_verdicts` keeps."""
+    return quality_verdicts(docs, labels).where("kept")
+
+
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quality statistics and verdict of every document."""
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")

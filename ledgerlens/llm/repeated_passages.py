@@ -1,6 +1,6 @@
 """Exact removal of passages that occur more than once anywhere in the corpus.
 
-Every window of ``PASSAGE`` bytes has an anchor: its byte run with the least hash. Equal
+Every window of a passage's length has an anchor: its byte run with the least hash. Equal
 windows have equal anchors, so only texts around the same anchor need comparing:
 
 1. Neighbouring windows with one anchor form a chunk. Chunks are counted by their content;
@@ -22,42 +22,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.hashing import gram_hash, prefix_hash, span_hash
-from ledgerlens.llm.staging import read_table, staged
+from ledgerlens.llm.staging import other_columns_aside, read_table, staged
 from ledgerlens.llm.suffix_columns import GAP, shared_starts
 
+#: Bytes of the shortest passage that is found, unless the caller sets another length.
 PASSAGE = 400
+#: Bytes of an anchor.
 GRAM = 64
-#: Anchor positions within a window.
-REACH = PASSAGE - GRAM + 1
+#: Chunks that a task cuts out of a text at a time.
+CUT_AT_ONCE = 4096
 #: Different chunks that are ordered together; an anchor with more is counted window by window.
 BLOCK_CHUNKS = 8192
 
 CHUNK = "text_id long, start long, size int, lead int, anchor long, content long"
+BODY = "text_id long, start long, lead int, anchor long, content long, variants long, body binary"
 SPAN = "text_id long, first long, last long"
 
 
-def _anchors(grams: np.ndarray) -> np.ndarray:
-    """Position of the least gram of every window, the leftmost of equal ones."""
+def _anchors(grams: np.ndarray, reach: int) -> np.ndarray:
+    """Position of the least of each ``reach`` grams in a row, the leftmost of equal ones."""
     n = len(grams)
-    ranked = np.full(-(-n // REACH) * REACH, np.iinfo(np.uint64).max, dtype=np.uint64)
+    ranked = np.full(-(-n // reach) * reach, np.iinfo(np.uint64).max, dtype=np.uint64)
     ranked[:n] = (grams & np.uint64(0xFFFFFFFF00000000)) | np.arange(n, dtype=np.uint64)
-    blocks = ranked.reshape(-1, REACH)
+    blocks = ranked.reshape(-1, reach)
     upto = np.minimum.accumulate(blocks, axis=1).ravel()
     after = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-    return (np.minimum(after[:n - REACH + 1], upto[REACH - 1:n]) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    return (np.minimum(after[:n - reach + 1], upto[reach - 1:n]) & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
 
-def _chunks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _chunks(frames: Iterator[pd.DataFrame], passage: int) -> Iterator[pd.DataFrame]:
     for frame in frames:
         parts = []
         for text_id, body in zip(frame["text_id"].tolist(), frame["body"]):
-            if body is None or len(body) < PASSAGE:
+            if body is None or len(body) < passage:
                 continue
             prefix = prefix_hash(np.frombuffer(body, dtype=np.uint8))
             grams = gram_hash(prefix, GRAM)
-            anchor = _anchors(grams)
+            anchor = _anchors(grams, passage - GRAM + 1)
             start = np.append(0, np.flatnonzero(anchor[1:] != anchor[:-1]) + 1)
-            end = np.append(start[1:] - 1, len(anchor) - 1) + PASSAGE
+            end = np.append(start[1:] - 1, len(anchor) - 1) + passage
             parts.append((np.full(len(start), text_id), start, end - start, anchor[start] - start,
                           grams[anchor[start]].view(np.int64), span_hash(prefix, start, end).view(np.int64)))
         if parts:
@@ -65,46 +68,51 @@ def _chunks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _cut_chunks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The wanted chunks of each text, one row each."""
     for frame in frames:
-        yield frame.assign(body=[b[s:s + n] for b, s, n in zip(frame["body"], frame["start"], frame["size"])])
+        for row in frame.itertuples(index=False):
+            for i in range(0, len(row.start), CUT_AT_ONCE):
+                part = {c: getattr(row, c)[i:i + CUT_AT_ONCE] for c in ("start", "size", "lead", "anchor", "content", "variants")}
+                bodies = [row.body[s:s + n] for s, n in zip(part["start"].tolist(), part.pop("size").tolist())]
+                yield pd.DataFrame({"text_id": row.text_id, **part, "body": bodies})
 
 
-def _spans(text_id: np.ndarray, start: np.ndarray, repeats: np.ndarray) -> pd.DataFrame:
+def _spans(text_id: np.ndarray, start: np.ndarray, repeats: np.ndarray, passage: int) -> pd.DataFrame:
     """Spans of the marked windows; ``repeats[i, k]`` marks the window ``k`` bytes after ``start[i]``."""
     edge = np.diff(np.pad(repeats, ((0, 0), (1, 1))).astype(np.int8), axis=1)
     row, first = np.nonzero(edge == 1)
     last = np.nonzero(edge == -1)[1] - 1
-    return pd.DataFrame({"text_id": text_id[row], "first": start[row] + first, "last": start[row] + last + PASSAGE})
+    return pd.DataFrame({"text_id": text_id[row], "first": start[row] + first, "last": start[row] + last + passage})
 
 
-def _order_bucket(frame: pd.DataFrame) -> pd.DataFrame:
+def _order_bucket(frame: pd.DataFrame, passage: int) -> pd.DataFrame:
     """Repeated windows among chunks that share anchors."""
-    rows = np.full((len(frame), REACH + PASSAGE - 1), GAP, dtype=np.uint8)
-    shift = REACH - 1 - frame["lead"].to_numpy()
+    rows = np.full((len(frame), 2 * passage - GRAM), GAP, dtype=np.uint8)
+    shift = passage - GRAM - frame["lead"].to_numpy()
     for row, at, body in zip(rows, shift, frame["body"]):
         row[at:at + len(body)] = np.frombuffer(body, dtype=np.uint8)
-    marks = shared_starts(np.ascontiguousarray(rows.T), PASSAGE).T
-    return _spans(frame["text_id"].to_numpy(), frame["start"].to_numpy() - shift, marks)
+    marks = shared_starts(np.ascontiguousarray(rows.T), passage).T
+    return _spans(frame["text_id"].to_numpy(), frame["start"].to_numpy() - shift, marks, passage)
 
 
-def _windows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _windows(frames: Iterator[pd.DataFrame], passage: int) -> Iterator[pd.DataFrame]:
     """Every window of a chunk: its place from the anchor, and a hash of its content."""
     for frame in frames:
         for i in range(0, len(frame), 1000):
             parts = []
             for row in frame.iloc[i:i + 1000].itertuples(index=False):
-                grams = gram_hash(prefix_hash(np.frombuffer(row.body, dtype=np.uint8)), PASSAGE)
+                grams = gram_hash(prefix_hash(np.frombuffer(row.body, dtype=np.uint8)), passage)
                 at = np.arange(len(grams))
                 parts.append((np.full(len(at), row.text_id), row.start + at, row.lead - at, grams.view(np.int64)))
             yield pd.DataFrame(dict(zip(("text_id", "first", "place", "window"), map(np.concatenate, zip(*parts)))))
 
 
-def repeated_spans(texts: DataFrame) -> DataFrame:
-    """Byte spans of ``texts`` (``text_id, body``) that lie in a repeated passage.
+def repeated_spans(texts: DataFrame, passage: int = PASSAGE) -> DataFrame:
+    """Byte spans of ``texts`` (``text_id, body``) that lie in a repeated passage of ``passage`` bytes.
 
     Rows with one ``text_id`` are copies of one text. The spans may overlap.
     """
-    chunks = staged(texts.mapInPandas(_chunks, CHUNK).groupBy("text_id", "start", "size", "lead", "anchor", "content")
+    chunks = staged(texts.mapInPandas(lambda frames: _chunks(frames, passage), CHUNK).groupBy("text_id", "start", "size", "lead", "anchor", "content")
                     .agg(F.count("*").alias("copies")))
     variants = staged(chunks.groupBy("anchor", "content").agg(
         F.sum("copies").alias("copies"), F.min(F.struct("text_id", "start", "size", "lead")).alias("place")))
@@ -113,15 +121,18 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
 
     contested = (variants.groupBy("anchor").agg(F.count("*").alias("variants"), F.min("copies").alias("fewest"))
                  .where("variants > 1 and fewest = 1").select("anchor", "variants"))
-    wanted = variants.join(contested, "anchor").select("anchor", "content", "variants", "place.*")
-    cut = texts.join(wanted, "text_id")
-    bodies = staged(cut.mapInPandas(_cut_chunks, cut.schema).dropDuplicates(["anchor", "content"]))
+    places = ("start", "size", "lead", "anchor", "content", "variants")
+    wanted = (variants.join(contested, "anchor").select("place.text_id", F.struct("place.start", "place.size", "place.lead", "anchor", "content", "variants").alias("chunk"))
+              .groupBy("text_id").agg(F.collect_list("chunk").alias("chunks")).select("text_id", *[F.col(f"chunks.{c}").alias(c) for c in places]))
+    # Every text meets its own chunks once, and of equal texts one is enough.
+    bodies = staged(texts.join(wanted, "text_id").dropDuplicates(["text_id"]).mapInPandas(_cut_chunks, BODY))
     few = bodies.where(F.col("variants") <= BLOCK_CHUNKS)
     buckets = F.pmod(F.xxhash64("anchor"), F.lit(few.count() // BLOCK_CHUNKS + 1))
-    ordered = few.withColumn("bucket", buckets).groupBy("bucket").applyInPandas(_order_bucket, SPAN)
-    windows = bodies.where(F.col("variants") > BLOCK_CHUNKS).mapInPandas(_windows, "text_id long, first long, place int, window long")
+    ordered = few.withColumn("bucket", buckets).groupBy("bucket").applyInPandas(lambda frame: _order_bucket(frame, passage), SPAN)
+    windows = bodies.where(F.col("variants") > BLOCK_CHUNKS).mapInPandas(
+        lambda frames: _windows(frames, passage), "text_id long, first long, place int, window long")
     again = windows.groupBy("place", "window").agg(F.count("*").alias("n")).where("n > 1")
-    counted = windows.join(again, ["place", "window"]).select("text_id", "first", (F.col("first") + PASSAGE).alias("last"))
+    counted = windows.join(again, ["place", "window"]).select("text_id", "first", (F.col("first") + passage).alias("last"))
     return whole.unionByName(ordered).unionByName(counted)
 
 
@@ -150,26 +161,38 @@ def _remove(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield frame.drop(columns=["body", "spans"]).assign(kept=kept, n_removed=removed, n_spans=runs)
 
 
-def remove_repeated_passages(docs: DataFrame) -> DataFrame:
-    """Cut every byte of ``text`` that lies in a passage of ``PASSAGE`` bytes found elsewhere too.
+@other_columns_aside("text", added=("kept", "n_bytes", "n_removed", "n_spans"))
+def remove_repeated_passages(docs: DataFrame, passage: int = PASSAGE) -> DataFrame:
+    """Cut every byte of ``text`` that lies in a run of ``passage`` bytes (64 at least) found elsewhere too.
 
     Texts are compared as UTF-8 bytes, across and within documents, as they were before any
     cut; each place of a repeated passage is cut, overlapping places as well. Returns the
-    columns of ``docs`` but ``text``, and ``kept`` (the remaining bytes), ``n_bytes``,
-    ``n_removed`` and ``n_spans``. A null text counts as empty; repeated rows of that length
-    lose all their text; an empty table gives an empty result. ``docs`` must not have columns
-    with the names that are added.
+    columns of ``docs`` but ``text``, and ``kept`` (the remaining bytes), ``n_bytes`` (before the
+    cut), ``n_removed`` and ``n_spans``, which replace columns with their names. A null text
+    counts as empty; repeated rows of that length lose all their text; an empty table gives an
+    empty result.
     """
-    others = F.struct(*[c for c in docs.columns if c != "text"])
+    others = F.struct(F.lit(0).alias("row"), *[c for c in docs.columns if c != "text"])
     texts = docs.select(others.alias("others"), F.coalesce("text", F.lit("")).cast("binary").alias("body"), F.xxhash64("text").alias("text_id"))
-    spans = repeated_spans(texts.select("text_id", "body"))
+    spans = repeated_spans(texts.select("text_id", "body"), passage)
     spans = spans.distinct().groupBy("text_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
     joined = texts.join(spans, "text_id", "left").select("others.*", F.octet_length("body").cast("long").alias("n_bytes"), "body", "spans")
     schema = joined.drop("body", "spans").schema.add("kept", "binary").add("n_removed", "long").add("n_spans", "long")
     return joined.mapInPandas(_remove, schema)
 
 
+def _as_text(kept: str):
+    """Bytes as text; a character that was cut apart becomes U+FFFD."""
+    return F.make_valid_utf8(F.col(kept).cast("string"))
+
+
+@other_columns_aside("text")
+def cut_texts(docs: DataFrame, passage: int = PASSAGE) -> DataFrame:
+    """The rows of ``docs`` with repeated passages cut out of ``text``."""
+    return remove_repeated_passages(docs, passage).withColumn("text", _as_text("kept"))
+
+
 def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How much of every document is repeated elsewhere, and a digest of what stays."""
+    """How much of every document is repeated elsewhere, what stays, and a digest of it."""
     cut = remove_repeated_passages(read_table(spark, source_dir, "documents").select("doc_id", "text"))
-    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), _as_text("kept").alias("text"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.staging import read_table, staged
+from ledgerlens.llm.staging import other_columns_aside, read_table, staged
 
 MAX_REPEATS = 3
 WEIGHT_CYCLE = (1.0, 2.0, 3.0)
@@ -92,6 +92,7 @@ def queue_documents(docs: DataFrame, weights: dict | None = None) -> DataFrame:
                          F.when((F.col("size") > 0) & (F.col("target") > 0), taken).otherwise(F.array()).alias("turns"))
 
 
+@other_columns_aside("doc_id", "text", "source")
 def mix_sources(docs: DataFrame, weights: dict | None = None) -> DataFrame:
     """The mixed rows of ``docs`` in mixing order: each document as often as the mix takes it.
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.llm.staging import read_table, staged
+from ledgerlens.llm.staging import other_columns_aside, read_table, staged
 
 #: Verdict, then host and path prefix. A rule holds for the host's subdomains too.
 DEFAULT_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
@@ -71,6 +71,7 @@ def _log_ratios(counts: DataFrame) -> DataFrame:
     return likely.select(F.col("shorter").alias("gram"), (F.log("allow_likely") - F.log("block_likely")).alias("ratio"))
 
 
+@other_columns_aside("url", added=("host", "path", "rule", "score", "verdict"))
 def filter_urls(pages: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
     """Judge every row of ``pages`` by its ``url``.
 

@@ -73,8 +73,8 @@ def test_tree_join_finds_every_group():
     assert groups(join_block(sets, range(len(sets)), 80)) == groups(every)
 
 
-@pytest.mark.parametrize("block", [2, 8192])
-def test_repeated_passages_equal_brute_force(spark, monkeypatch, block):
+@pytest.mark.parametrize(("block", "length"), [(2, 400), (8192, 400), (8192, 200)])
+def test_repeated_passages_equal_brute_force(spark, monkeypatch, block, length):
     monkeypatch.setattr(repeated_passages, "BLOCK_CHUNKS", block)
     passage, other = " ".join(words(1, 130)), " ".join(words(2, 90))
     texts = [None, "", "short", "é" * 450, other, other]
@@ -82,13 +82,13 @@ def test_repeated_passages_equal_brute_force(spark, monkeypatch, block):
     bodies = [(t or "").encode() for t in texts]
     seen: dict = {}
     for i, b in enumerate(bodies):
-        for k in range(len(b) - 399):
-            seen.setdefault(b[k:k + 400], []).append((i, k))
+        for k in range(len(b) - length + 1):
+            seen.setdefault(b[k:k + length], []).append((i, k))
     covered = [np.zeros(len(b), dtype=bool) for b in bodies]
     for places in seen.values():
         for i, k in places if len(places) > 1 else ():
-            covered[i][k:k + 400] = True
-    got = {r.doc_id: r for r in repeated_passages.remove_repeated_passages(docs(spark, texts)).collect()}
+            covered[i][k:k + length] = True
+    got = {r.doc_id: r for r in repeated_passages.remove_repeated_passages(docs(spark, texts), length).collect()}
     for i, (body, cut) in enumerate(zip(bodies, covered)):
         assert bytes(got[i].kept) == np.frombuffer(body, dtype=np.uint8)[~cut].tobytes()
         assert got[i].n_removed == cut.sum() and got[i].n_bytes == len(body)
