@@ -13,28 +13,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.near_duplicates import keep_one_of_each_group
-from ledgerlens.llm.quality_rules import quality_verdicts
-from ledgerlens.llm.repeated_passages import remove_repeated_passages
+from ledgerlens.llm.quality_rules import good_documents
+from ledgerlens.llm.repeated_passages import cut_texts
 from ledgerlens.llm.sequence_packing import pack_documents
 from ledgerlens.llm.source_mixing import mix_sources
 from ledgerlens.llm.staging import read_table, staged
 
+#: Texts lose what they share with another place for this many bytes, about 40 words.
+SHARED_PASSAGE_BYTES = 200
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return quality_verdicts(docs, read_table(spark, sf_dir, "labels")).where("kept").select(docs.columns)
+    return good_documents(docs, read_table(spark, sf_dir, "labels"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return keep_one_of_each_group(docs).select(docs.columns)
+    return keep_one_of_each_group(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages that occur elsewhere too; a cut character becomes U+FFFD."""
-    text = F.make_valid_utf8(F.col("kept").cast("string"))
-    return (remove_repeated_passages(docs).withColumn("text", text)
-            .withColumn("n_chars", F.length("text").cast("long")).select(docs.columns))
+    """Documents without the passages that occur elsewhere too."""
+    return cut_texts(docs, SHARED_PASSAGE_BYTES).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
