@@ -124,36 +124,38 @@ def rejected_holders(raw: DataFrame, on_bad_age: str = "fail") -> DataFrame:
 # payments
 # ---------------------------------------------------------------------------
 
-def stage_payments(raw: DataFrame, date_order: str = "day_first",
-                   copy_order: tuple[str, ...] = DELIVERY_ORDER) -> DataFrame:
-    """The first copy of every payment with cleaned values and the reason of the
-    first row rule that removes it; the holder check is added by the callers.
+def clean_payment_lines(lines: DataFrame, date_order: str = "day_first") -> DataFrame:
+    """Every extract line with cleaned values and the ``reason`` of the first row rule it breaks.
 
-    ``copy_order`` decides which copy of a transaction_id is the first: delivery
-    order for batch loads, arrival order (received_at first) for streams.
+    Columns that the rules don't know stay.
     """
-    amount = money.parse_amount("amount")
-    staged = first_copies(raw, "transaction_id", copy_order).select(
-        "transaction_id",
-        "customer_id",
-        dates.parse_payment_time("transaction_date", date_order).alias("transaction_date"),
-        text.clean_upper("transaction_type").alias("transaction_type"),
-        amount.alias("amount_value"),
-        text.clean_title("transaction_status").alias("transaction_status"),
-        text.clean_title("channel").alias("channel"),
-        text.clean_title("branch", BRANCH_DEFAULT).alias("branch"),
-        *LINE,
-        "received_at",
-    )
+    value = money.parse_amount("amount")
+    cleaned = lines.withColumns({
+        "transaction_date": dates.parse_payment_time("transaction_date", date_order),
+        "transaction_type": text.clean_upper("transaction_type"),
+        "amount_value": value,
+        "transaction_status": text.clean_title("transaction_status"),
+        "channel": text.clean_title("channel"),
+        "branch": text.clean_title("branch", BRANCH_DEFAULT),
+    })
     v = F.col("amount_value")
     reason = (
         F.when(v.isNotNull() & (v <= 0), F.lit(INVALID_AMOUNT))
         .when(v.isNull(), F.lit(MISSING_AMOUNT))
         .when(F.col("transaction_date").isNull(), F.lit(BAD_DATE))
     )
-    return staged.withColumn(REASON, reason).withColumn(
-        "amount", F.when(v > 0, money.round_cents_half_even(v))
-    )
+    return cleaned.withColumns({REASON: reason, "amount": F.when(v > 0, money.round_cents_half_even(v))})
+
+
+def stage_payments(raw: DataFrame, date_order: str = "day_first",
+                   copy_order: tuple[str, ...] = DELIVERY_ORDER) -> DataFrame:
+    """The first copy of every payment with cleaned values and the reason of the
+    first row rule that removes it; the holder check is added by the callers.
+
+    ``copy_order`` decides which copy of a transaction_id is the first: delivery
+    order for batch loads, arrival order (received_at first) for streams.
+    """
+    return clean_payment_lines(first_copies(raw, "transaction_id", copy_order), date_order)
 
 
 def holder_keys(holders: DataFrame) -> DataFrame:
@@ -170,17 +172,16 @@ def clean_payments(raw: DataFrame, holders: DataFrame, date_order: str = "day_fi
     return join_holders(passed, holder_keys(holders), "left_semi").select(*schemas.PAYMENT_COLUMNS)
 
 
+def check_holders(staged: DataFrame, holders: DataFrame) -> DataFrame:
+    """``staged`` payments or lines whose reason also covers the holder check."""
+    known = holder_keys(holders).withColumn("holder_known", F.lit(True))
+    unknown = F.when(F.col("holder_known").isNull(), F.lit(UNKNOWN_HOLDER))
+    return join_holders(staged, known, "left").withColumn(REASON, F.coalesce(F.col(REASON), unknown)).drop("holder_known")
+
+
 def stage_payments_with_holders(raw: DataFrame, holders: DataFrame, date_order: str = "day_first") -> DataFrame:
     """Staged first copies whose reason also covers the holder check."""
-    known = holder_keys(holders).withColumn("holder_known", F.lit(True))
-    return (
-        join_holders(stage_payments(raw, date_order), known, "left")
-        .withColumn(
-            REASON,
-            F.coalesce(F.col(REASON), F.when(F.col("holder_known").isNull(), F.lit(UNKNOWN_HOLDER))),
-        )
-        .drop("holder_known")
-    )
+    return check_holders(stage_payments(raw, date_order), holders)
 
 
 def rejected_payments(raw: DataFrame, holders: DataFrame) -> DataFrame:
@@ -195,11 +196,9 @@ def orphan_payments(raw: DataFrame, holders: DataFrame, raw_holders: DataFrame)
     all (so cleaning dropped the holder) or never arrived.
     """
     in_extract = raw_holders.select("customer_id").distinct().withColumn("holder_in_extract", F.lit(True))
+    passed = stage_payments(raw).filter(F.col(REASON).isNull())
     return (
-        stage_payments(raw)
-        .filter(F.col(REASON).isNull())
-        .join(holder_keys(holders), "customer_id", "left_anti")
-        .join(in_extract, "customer_id", "left")
+        join_holders(join_holders(passed, holder_keys(holders), "left_anti"), in_extract, "left")
         .select(
             "transaction_id", "customer_id", "transaction_date", "amount",
             F.coalesce(F.col("holder_in_extract"), F.lit(False)).alias("holder_in_extract"),

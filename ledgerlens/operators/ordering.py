@@ -46,3 +46,39 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "positi
         .withColumn(name, F.col("_offset") + F.col("_row") + 1)
         .drop("_mid", "_part", "_row", "_offset")
     )
+
+
+def exact_quantiles(df: DataFrame, keys: list[str], value: str, percents: dict[str, int]) -> DataFrame:
+    """Exact quantiles of ``value`` per ``keys``: one column per name in ``percents``.
+
+    A quantile is the smallest value that at least so many percent of the group's values don't
+    exceed. Groups may be of any size: the values are ranked over all partitions, and only the
+    wanted ranks are looked up. Null values are left out, and so are groups without others.
+    """
+    ranked = with_global_position(df.filter(F.col(value).isNotNull()).select(*keys, value), [F.asc(c) for c in (*keys, value)])
+    groups = ranked.groupBy(*keys).agg(F.min("position").alias("first"), F.count(F.lit(1)).alias("n"))
+    wanted = groups.select(F.explode(F.array(*[
+        F.struct(F.lit(name).alias("quantile"), (F.col("first") + F.ceil(F.col("n") * percent / 100) - 1).alias("position"))
+        for name, percent in percents.items()])).alias("wanted")).select("wanted.*")
+    found = ranked.join(wanted, "position")
+    return found.groupBy(*keys).agg(*[F.max(F.when(F.col("quantile") == name, F.col(value))).alias(name) for name in percents])
+
+
+def with_following(df: DataFrame, key: str, order: list[str], name: str = "following",
+                   partitions: int | None = None) -> DataFrame:
+    """Add the next row of the same ``key`` in ``order`` as a struct; null for the last one.
+
+    A key may own any share of the rows: they are cut into ranges of (key, order), each range is
+    numbered by itself, and its last row takes the first row of the next range.
+    """
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    place = [key, *order]
+    checkpoint_dir(df.sparkSession)
+    ranges = df.repartitionByRange(n, *place).withColumn("_range", F.spark_partition_id()).checkpoint()
+    row = F.struct(*df.columns)
+    heads = ranges.groupBy("_range").agg(F.min_by(row, F.struct(*place)).alias("_head"))
+    after = heads.select("_range", F.lead("_head").over(Window.orderBy("_range")).alias("_after"))
+    inside = F.lead(row).over(Window.partitionBy("_range").orderBy(*place))
+    # One row per range, however many rows there are.
+    led = ranges.withColumn(name, inside).join(F.broadcast(after), "_range").withColumn(name, F.coalesce(name, "_after"))
+    return led.withColumn(name, F.when(F.col(f"{name}.{key}") == F.col(key), F.col(name))).drop("_range", "_after")

@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .. import schemas
 from ..functions.dates import month_text
 from ..functions.money import money_half_even, money_half_up, pct
 from .dashboard import is_failed, is_success, success_amount
-from .ordering import with_global_position
+from .ordering import with_following, with_global_position
 
 
 def retention_cohorts(payments: DataFrame) -> DataFrame:
@@ -197,6 +198,29 @@ def daily_channel_counts(payments: DataFrame) -> DataFrame:
     )
 
 
+def failure_follow_up(payments: DataFrame) -> DataFrame:
+    """What holders do after a failed payment, per channel of the failed one.
+
+    The next payment is the holder's following one in order of time and id. One holder may own a
+    large share of all payments; see :func:`~ledgerlens.operators.ordering.with_following`.
+    """
+    columns = ["customer_id", "transaction_date", "transaction_id", "transaction_status", "channel", "amount"]
+    failed = with_following(payments.select(*columns), "customer_id", ["transaction_date", "transaction_id"], "following").filter(
+        F.col("transaction_status") == "Failed")
+    after = F.col("following")
+    status = after.transaction_status
+    hours = F.timestamp_diff("MICROSECOND", F.col("transaction_date"), after.transaction_date) / F.lit(3_600_000_000.0)
+    return failed.groupBy("channel").agg(
+        F.count(F.lit(1)).alias("failed_payments"),
+        F.sum("amount").cast(schemas.MONEY).alias("failed_value"),
+        F.count_if(status == "Success").alias("next_success"),
+        F.count_if(status == "Failed").alias("next_failed"),
+        F.count_if(after.isNotNull() & ~after.channel.eqNullSafe(F.col("channel"))).alias("switched_channel"),
+        F.count_if(after.isNull()).alias("no_next"),
+        F.avg(hours).alias("avg_hours_to_next"),
+    )
+
+
 def failure_alerts(counts: DataFrame, threshold_pct: float = 8.0) -> DataFrame:
     """Groups whose unrounded failure rate is strictly above ``threshold_pct``."""
     return counts.filter(F.col("failed_count") * 100 > F.col("total_transactions") * threshold_pct).select(
@@ -365,3 +389,16 @@ SELECT year(transaction_date)::INTEGER AS year, month(transaction_date)::INTEGER
        MIN(transaction_date) AS first_ts, MAX(transaction_date) AS last_ts
 FROM transactions GROUP BY 1, 2 ORDER BY 1, 2
 """
+
+FAILURE_FOLLOW_UP_DUCKDB = """
+SELECT channel, COUNT(*)::BIGINT AS failed_payments, SUM(amount)::DECIMAL(18,2) AS failed_value,
+       COUNT(*) FILTER (WHERE next_status = 'Success')::BIGINT AS next_success,
+       COUNT(*) FILTER (WHERE next_status = 'Failed')::BIGINT AS next_failed,
+       COUNT(*) FILTER (WHERE next_id IS NOT NULL AND next_channel IS DISTINCT FROM channel)::BIGINT AS switched_channel,
+       COUNT(*) FILTER (WHERE next_id IS NULL)::BIGINT AS no_next,
+       AVG((epoch_us(next_date) - epoch_us(transaction_date)) / 3600000000.0) AS avg_hours_to_next
+FROM (SELECT *, lead(transaction_id) OVER w AS next_id, lead(transaction_status) OVER w AS next_status,
+             lead(channel) OVER w AS next_channel, lead(transaction_date) OVER w AS next_date
+      FROM transactions WINDOW w AS (PARTITION BY customer_id ORDER BY transaction_date, transaction_id))
+WHERE transaction_status = 'Failed' GROUP BY channel
+"""

@@ -139,6 +139,10 @@ def daily_channel_failure_alerts(spark: SparkSession, source_dir: str) -> DataFr
     return trends.daily_channel_failure_alerts(clean_tables(spark, source_dir)[1])
 
 
+def failure_follow_up(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.failure_follow_up(clean_tables(spark, source_dir)[1])
+
+
 def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean payments with the arrival time of the raw row kept for them."""
     src = sources(spark, source_dir)

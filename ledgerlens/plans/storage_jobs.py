@@ -15,6 +15,7 @@ from .. import schemas
 from ..operators import checks, cleaning, dashboard, segments, trends, views
 from ..operators.ordering import with_global_position
 from ..session import checkpoint_dir
+from ..sources.extracts import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, SECONDS_FORMAT
 from ..sources.store import new_token
 from .cleaning_jobs import HOLDERS_TABLE, PAYMENTS_TABLE, read_clean_payments, store_quarantine, write_clean_payments
 from .common import clean_tables, sources, store
@@ -205,12 +206,14 @@ EXPORT_SCHEMA = "view_id bigint, " + ", ".join(
 
 
 def export_view_payments(scoped: DataFrame, folder: str) -> None:
-    """One CSV folder per view (view_id=<id>/), header line, second-precision times."""
+    """One CSV folder per view (view_id=<id>/), header line, second-precision times.
+
+    The rows of a view are brought together first, so that it gets few files; a large view is split.
+    """
     (
-        scoped.write.mode("errorifexists")
+        scoped.hint("rebalance", F.col("view_id")).write.mode("errorifexists")
         .partitionBy("view_id")
-        .option("header", True)
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+        .options(**CSV_WRITE_OPTIONS, timestampNTZFormat=SECONDS_FORMAT)
         .csv(folder)
     )
 
@@ -219,8 +222,7 @@ def read_view_export(spark: SparkSession, folder: str) -> DataFrame:
     fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.CLEAN_PAYMENTS.fields)
     df = (
         spark.read.schema(fields + ", view_id bigint")
-        .option("header", True)
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+        .options(**CSV_READ_OPTIONS, timestampNTZFormat=SECONDS_FORMAT)
         .csv(folder)
     )
     return df.select("view_id", *schemas.PAYMENT_COLUMNS)
@@ -237,7 +239,7 @@ def export_filtered_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     nothing = spark.createDataFrame([], schemas.CLEAN_PAYMENTS).coalesce(1)
     for view in sources(spark, source_dir).saved_views().select("view_id").distinct().collect():
         if view.view_id not in filled:
-            nothing.write.option("header", True).csv(f"{folder}/view_id={view.view_id}")
+            nothing.write.options(**CSV_WRITE_OPTIONS).csv(f"{folder}/view_id={view.view_id}")
     return read_view_export(spark, folder)
 
 
@@ -267,28 +269,3 @@ def parameterised_sql(spark: SparkSession, source_dir: str) -> DataFrame:
         args={"since": "2025-07-01 00:00:00", "min_amount": 1000},
         tables={"customers": holders, "transactions": payments},
     )
-
-
-# -- CSV copies of the clean tables ---------------------------------------------
-
-def write_clean_csv(df: DataFrame, folder: str) -> None:
-    """Clean table as CSV with a header line, times as yyyy-MM-dd HH:mm:ss."""
-    (
-        df.write.mode("errorifexists")
-        .option("header", True)
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
-        .option("dateFormat", "yyyy-MM-dd")
-        .csv(folder)
-    )
-
-
-def read_clean_csv(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """A clean table written by :func:`write_clean_csv`, read back with its declared schema."""
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
-        .option("dateFormat", "yyyy-MM-dd")
-        .option("mode", "FAILFAST")
-        .csv(folder)
-    )

@@ -6,8 +6,6 @@ checkpoint, so running again without new files adds nothing.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import schemas
@@ -15,10 +13,7 @@ from ..operators import cleaning
 from ..sources.extracts import PAYMENTS_TABLE
 from ..streaming.payments import StreamingFailureAlerts, StreamingPaymentCleaning, payment_stream
 from .common import sources, store
-
-
-def _namespace(kind: str, source_dir: str) -> str:
-    return f"{kind}-" + hashlib.sha1(source_dir.encode()).hexdigest()[:12]
+from .incremental import source_namespace
 
 
 def _stored_holders(spark: SparkSession, source_dir: str, namespace: str) -> DataFrame:
@@ -33,7 +28,7 @@ def _stream(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def streaming_payment_cleaning(spark: SparkSession, source_dir: str) -> DataFrame:
-    namespace = _namespace("stream-clean", source_dir)
+    namespace = source_namespace("stream-clean", source_dir)
     job = StreamingPaymentCleaning(store(spark), namespace)
     query = job.start(_stream(spark, source_dir), _stored_holders(spark, source_dir, namespace))
     query.awaitTermination()
@@ -41,7 +36,7 @@ def streaming_payment_cleaning(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def streaming_channel_failure_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
-    namespace = _namespace("stream-alerts", source_dir)
+    namespace = source_namespace("stream-alerts", source_dir)
     job = StreamingFailureAlerts(store(spark), namespace)
     query = job.start(_stream(spark, source_dir), _stored_holders(spark, source_dir, namespace))
     query.awaitTermination()

@@ -12,6 +12,7 @@ from .. import schemas
 
 HOLDERS_TABLE = "account_holders"
 PAYMENTS_TABLE = "payments"
+UPDATES_TABLE = "payment_updates"
 CLOSURES_TABLE = "account_closures"
 VIEWS_TABLE = "saved_views"
 
@@ -23,6 +24,21 @@ STORED = "stored"
 SOURCE_FORMATS = ("parquet", "csv", STORED)
 
 
+#: Text survives these settings exactly, also with commas, quotes, backslashes, line breaks and
+#: outer white space; only null and the empty text become one.
+CSV_OPTIONS = {
+    "header": True, "quote": '"', "escape": '"', "nullValue": "", "emptyValue": "",
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+    "dateFormat": "yyyy-MM-dd",
+}
+#: A quoted value may span lines, so a file is read by one task; a damaged file stops the job.
+CSV_READ_OPTIONS = CSV_OPTIONS | {"multiLine": True, "mode": "FAILFAST"}
+#: Every value is quoted, so that no line break or blank is lost at a value's edge.
+CSV_WRITE_OPTIONS = CSV_OPTIONS | {"quoteAll": True}
+RECEIVED_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+SECONDS_FORMAT = "yyyy-MM-dd HH:mm:ss"
+
+
 def table_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{source_dir.rstrip('/')}/{name}.{fmt}"
 
@@ -34,7 +50,7 @@ def _read(spark: SparkSession, path: str, schema, fmt: str) -> DataFrame:
     if fmt == "csv":
         # An empty field reads as null, which the cleaning rules treat like the
         # other missing-value spellings.
-        return reader.option("header", True).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
+        return reader.options(**CSV_READ_OPTIONS, timestampNTZFormat=RECEIVED_FORMAT).csv(path)
     raise ValueError(f"unknown format {fmt!r}")
 
 
@@ -70,6 +86,10 @@ class SourceTables:
     def raw_payments(self) -> DataFrame:
         return read_raw_payments(self.spark, table_path(self.source_dir, PAYMENTS_TABLE, self.fmt), self.fmt)
 
+    def raw_updates(self) -> DataFrame:
+        """Later lines for payments, with the columns of the payment extract."""
+        return read_raw_payments(self.spark, table_path(self.source_dir, UPDATES_TABLE, self.fmt), self.fmt)
+
     def closures(self) -> DataFrame:
         return read_closures(self.spark, table_path(self.source_dir, CLOSURES_TABLE))
 

@@ -12,7 +12,7 @@ SMALL = os.path.join(DATA_ROOT, "sf0.001")
 MEDIUM = os.path.join(DATA_ROOT, "sf0.01")
 ODD = os.path.join(DATA_ROOT, "odd")
 
-RAW_TABLES = ("account_holders", "payments", "account_closures", "saved_views")
+RAW_TABLES = ("account_holders", "payments", "payment_updates", "account_closures", "saved_views")
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:

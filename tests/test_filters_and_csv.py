@@ -11,7 +11,7 @@ from table_checks import SMALL, rows_of
 from ledgerlens import schemas
 from ledgerlens.operators import dashboard, views
 from ledgerlens.operators.filters import FilterSpec
-from ledgerlens.plans import storage_jobs
+from ledgerlens.plans import csv_jobs, storage_jobs
 from ledgerlens.plans.common import clean_tables
 
 
@@ -54,10 +54,10 @@ def test_end_bound_keeps_the_last_second_only(spark):
 def test_clean_tables_round_trip_through_csv(spark):
     holders, payments = clean_tables(spark, SMALL)
     folder = tempfile.mkdtemp(prefix="ledgerlens-csv-")
-    storage_jobs.write_clean_csv(holders, f"{folder}/customers")
-    storage_jobs.write_clean_csv(payments, f"{folder}/transactions")
-    assert rows_of(storage_jobs.read_clean_csv(spark, f"{folder}/customers", schemas.CLEAN_HOLDERS)) == rows_of(holders)
-    back = storage_jobs.read_clean_csv(spark, f"{folder}/transactions", schemas.CLEAN_PAYMENTS)
+    csv_jobs.write_clean_csv(holders, f"{folder}/customers")
+    csv_jobs.write_clean_csv(payments, f"{folder}/transactions")
+    assert rows_of(csv_jobs.read_clean_csv(spark, f"{folder}/customers", schemas.CLEAN_HOLDERS)) == rows_of(holders)
+    back = csv_jobs.read_clean_csv(spark, f"{folder}/transactions", schemas.CLEAN_PAYMENTS)
     assert rows_of(back) == rows_of(payments)
 
 
