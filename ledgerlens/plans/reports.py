@@ -174,9 +174,13 @@ def _global_inputs(holders: DataFrame, payments: DataFrame):
     return kpis, breakdowns, seg, cities
 
 
+def insight_facts_of(holders: DataFrame, payments: DataFrame) -> DataFrame:
+    """The insight facts of two clean tables."""
+    return insights.insight_facts(*_global_inputs(holders, payments), key=SCOPE).drop(SCOPE)
+
+
 def insight_facts(spark: SparkSession, source_dir: str) -> DataFrame:
-    kpis, breakdowns, seg, cities = _global_inputs(*clean_tables(spark, source_dir, materialize=True))
-    return insights.insight_facts(kpis, breakdowns, seg, cities, key=SCOPE).drop(SCOPE)
+    return insight_facts_of(*clean_tables(spark, source_dir, materialize=True))
 
 
 def business_insights(spark: SparkSession, source_dir: str) -> DataFrame:

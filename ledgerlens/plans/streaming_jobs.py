@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .. import schemas
 from ..operators import cleaning
-from ..sources.extracts import PAYMENTS_TABLE
+from ..sources.extracts import PAYMENTS_TABLE, UPDATES_TABLE
 from ..streaming.payments import StreamingFailureAlerts, StreamingPaymentCleaning, payment_stream
+from ..streaming.settlements import OverdueSettlements
 from .common import sources, store
 from .incremental import source_namespace
 
@@ -22,9 +23,9 @@ def _stored_holders(spark: SparkSession, source_dir: str, namespace: str) -> Dat
     return st.read_path(path, schemas.CLEAN_HOLDERS)
 
 
-def _stream(spark: SparkSession, source_dir: str) -> DataFrame:
+def _stream(spark: SparkSession, source_dir: str, table: str = PAYMENTS_TABLE) -> DataFrame:
     # A pattern matches the table both as one file and as a folder of part files.
-    return payment_stream(spark, f"{source_dir}/{PAYMENTS_TABLE}.parque[t]")
+    return payment_stream(spark, f"{source_dir}/{table}.parque[t]")
 
 
 def streaming_payment_cleaning(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -41,3 +42,11 @@ def streaming_channel_failure_alerts(spark: SparkSession, source_dir: str) -> Da
     query = job.start(_stream(spark, source_dir), _stored_holders(spark, source_dir, namespace))
     query.awaitTermination()
     return job.final_alerts()
+
+
+def streaming_overdue_settlements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pending payments that did not settle within three days, each raised once."""
+    namespace = source_namespace("stream-overdue", source_dir)
+    job = OverdueSettlements(store(spark), namespace)
+    job.run(_stream(spark, source_dir), _stream(spark, source_dir, UPDATES_TABLE), _stored_holders(spark, source_dir, namespace))
+    return job.alerts()

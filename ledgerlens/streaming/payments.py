@@ -52,12 +52,12 @@ def payment_stream(spark: SparkSession, landing_dir: str,
     return reader.parquet(landing_dir)
 
 
-def _ntz(value) -> Column:
+def ntz_literal(value) -> Column:
     """A timestamp_ntz literal from a naive datetime, independent of any time zone."""
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def _batch_key(batch_id: int) -> str:
+def batch_key(batch_id: int) -> str:
     return f"{batch_id:012d}"
 
 
@@ -83,7 +83,7 @@ class StreamingPaymentCleaning:
 
     def start(self, stream: DataFrame, holders: DataFrame) -> StreamingQuery:
         def handle(batch: DataFrame, batch_id: int) -> None:
-            key = _batch_key(batch_id)
+            key = batch_key(batch_id)
             first = new_first_arrivals(batch, self.store, self.seen_table, key).persist()
             self.store.append(self.rows_table, _kept(first, holders).select(*schemas.PAYMENT_COLUMNS), key)
             self.store.append(self.seen_table, first.select("transaction_id"), key)
@@ -139,8 +139,8 @@ class StreamingFailureAlerts:
 
     def start(self, stream: DataFrame, holders: DataFrame) -> StreamingQuery:
         def handle(batch: DataFrame, batch_id: int) -> None:
-            key = _batch_key(batch_id)
-            nxt = _batch_key(batch_id + 1)
+            key = batch_key(batch_id)
+            nxt = batch_key(batch_id + 1)
             first = new_first_arrivals(batch, self.store, self.seen_table, key).persist()
             counts = trends.daily_channel_counts(counted_within_delay(_kept(first, holders), self.allowed_hours))
             self.store.append(self.counts_table, counts, key)
@@ -153,9 +153,9 @@ class StreamingFailureAlerts:
             close = F.date_add(F.col("day"), 1).cast("timestamp_ntz") + F.make_dt_interval(
                 hours=F.lit(self.allowed_hours)
             )
-            closing = close < _ntz(after)
+            closing = close < ntz_literal(after)
             if before is not None:
-                closing = closing & (close >= _ntz(before))
+                closing = closing & (close >= ntz_literal(before))
             closed = self._totals(before=nxt).filter(closing)
             self.store.append(self.alerts_table, trends.failure_alerts(closed, self.threshold), key)
 

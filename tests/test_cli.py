@@ -2,17 +2,38 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import glob
 import tempfile
 
 from table_checks import SMALL, rows_of
 from ledgerlens.__main__ import available_jobs, main
-from ledgerlens.plans import reports
+from ledgerlens import schemas
+from ledgerlens.operators import views
+from ledgerlens.plans import reports, storage_jobs
+from ledgerlens.plans.common import stored_clean_tables
 
 
 def test_lists_and_runs_jobs(spark, capsys):
     assert main(["--list"]) == 0
     listed = capsys.readouterr().out.split()
-    assert "kpi_summary" in listed and "nightly_refresh" in listed and len(listed) == len(available_jobs())
+    assert "kpi_summary" in listed and "nightly_refresh" in listed and len(listed) == len(available_jobs()) + 1
     folder = tempfile.mkdtemp(prefix="ledgerlens-cli-") + "/out"
     assert main(["monthly_trend", SMALL, "--output", folder]) == 0
     assert rows_of(spark.read.parquet(folder)) == rows_of(reports.monthly_trend(spark, SMALL))
+
+
+def test_dashboard_page_of_a_selection(spark, fresh_store):
+    storage_jobs.load_clean_tables(spark, SMALL)
+    folder = tempfile.mkdtemp(prefix="ledgerlens-cli-") + "/page"
+    assert main(["dashboard_refresh", "--start-date", "2026-01-01", "--city", "Varunpur", "--city", "Kestrel Bay", "--output", folder]) == 0
+    page = spark.read.parquet(folder)
+    view = spark.createDataFrame([(1, "v", dt.date(2026, 1, 1), None, ["Kestrel Bay", "Varunpur"], None, None, None, None)], schemas.SAVED_VIEWS)
+    scope = views.ViewScope(view, *stored_clean_tables(spark))
+    kpis = views.view_kpis(scope).first().asDict()
+    assert {r.measure: r.value for r in page.where("section = 'kpi_summary'").collect()} == {k: v for k, v in kpis.items() if k != "view_id"}
+    assert page.select("section").distinct().count() == 10
+    assert page.count() == page.select("section", "item", "measure").distinct().count()
+    assert {r.item for r in page.where("section = 'city_distribution'").collect()} == {"Varunpur", "Kestrel Bay"}
+    exported = glob.glob(f"{fresh_store}/exports/selection-*/*.csv")
+    assert spark.read.csv(exported, header=True).count() == views.view_payments(scope).count() == kpis["total_transactions"]

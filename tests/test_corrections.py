@@ -12,13 +12,16 @@ from ledgerlens import schemas
 from ledgerlens.operators import corrections, trends
 from ledgerlens.operators.cleaning_sql import CLEAN_TABLES_SQL
 from ledgerlens.operators.ordering import exact_quantiles, with_following
-from ledgerlens.plans import correction_jobs, reports
+from ledgerlens.plans import correction_jobs, reports, streaming_jobs
 from ledgerlens.plans.common import clean_tables, sources, store
+from ledgerlens.streaming.payments import payment_stream
+from ledgerlens.streaming.settlements import OverdueSettlements
 
 JOBS = {
     "apply_payment_updates": (correction_jobs.apply_payment_updates, corrections.CORRECTED_PAYMENTS_DUCKDB),
     "settlement_delay_by_channel": (correction_jobs.settlement_delay_by_channel, corrections.SETTLEMENT_DELAY_BY_CHANNEL_DUCKDB),
     "restated_monthly_value": (correction_jobs.restated_monthly_value, corrections.RESTATED_MONTHLY_VALUE_DUCKDB),
+    "streaming_overdue_settlements": (streaming_jobs.streaming_overdue_settlements, corrections.OVERDUE_SETTLEMENTS_DUCKDB),
     "failure_follow_up": (reports.failure_follow_up, trends.FAILURE_FOLLOW_UP_DUCKDB),
 }
 
@@ -68,6 +71,27 @@ def test_only_valid_later_lines_correct_a_payment(spark):
     assert [r.delay_hours for r in corrections.settlements(lines).collect()] == [2.0]
 
 
+def test_overdue_alerts_for_any_batch_size_and_after_restarts(spark, fresh_store):
+    """Both tables land in slices of time; one run reads some of them, later runs the others."""
+    src = sources(spark, SMALL)
+    holders, _ = clean_tables(spark, SMALL, materialize=True)
+    slices = {name: [raw.filter(F.date_trunc("quarter", "received_at") == q.q) for q in
+                     src.raw_payments().select(F.date_trunc("quarter", "received_at").alias("q")).distinct().orderBy("q").collect()]
+              for name, raw in (("payments", src.raw_payments()), ("updates", src.raw_updates()))}
+    job, seen = OverdueSettlements(store(spark), "quarters"), []
+    for i in range(len(slices["payments"])):
+        for name, parts in slices.items():
+            parts[i].coalesce(1).write.parquet(f"{fresh_store}/landing/{name}/q{i}")
+        if i % 3 == 2 or i == len(slices["payments"]) - 1:
+            streams = [payment_stream(spark, f"{fresh_store}/landing/{name}/*", max_files_per_trigger=1 + k) for k, name in enumerate(slices)]
+            job.run(*streams, holders)
+            job = OverdueSettlements(store(spark), "quarters")
+            seen.append({r.transaction_id for r in job.alerts().collect()})
+    assert 0 < len(seen[0]) and seen[0] < seen[1] <= seen[-1]
+    con = duck(SMALL)
+    assert rows_of(job.alerts()) == duck_rows(con, CLEAN_TABLES_SQL + corrections.OVERDUE_SETTLEMENTS_DUCKDB)
+
+
 def test_next_rows_of_one_large_holder(spark):
     rows = spark.range(20_000).select(F.when(F.col("id") % 10 < 9, "hot").otherwise(F.col("id").cast("string")).alias("k"), (F.col("id") * 7919 % 20_011).alias("t"))
     got = with_following(rows, "k", ["t"], "next", partitions=16).select("k", "t", "next.t").collect()

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import tempfile
 
 from pyspark.sql import functions as F
 
-from table_checks import SMALL, rows_of
+from table_checks import SMALL, duck, duck_rows, rows_of
 from ledgerlens import schemas
-from ledgerlens.operators import dashboard, views
+from ledgerlens.operators import cleaning, cleaning_sql, dashboard, views
 from ledgerlens.operators.filters import FilterSpec
 from ledgerlens.plans import csv_jobs, storage_jobs
-from ledgerlens.plans.common import clean_tables
+from ledgerlens.plans.common import clean_tables, sources
+from ledgerlens.sources import extracts
 
 
 def test_filter_spec_equals_the_saved_view_scope(spark):
@@ -177,3 +179,33 @@ def test_random_filter_sets_match_a_brute_force_filter(spark):
         assert narrower.apply(holders, scoped)[1].count() <= len(got)
 
     check()
+
+
+def test_text_survives_csv_exactly(spark, fresh_store):
+    """Made-up values with everything that CSV may garble."""
+    odd = ['Say "hi", then go', "back\\slash\\", 'ends with \\"', "two\nlines", "cr\rand crlf\r\nend\r\n", "  outer \t", ",", '"', '""', "'", "é,ü", "\\N", "#x"]
+    rows = [(f"C{i}", " 30 ", v, v, None, v, "2024-01-01", "h,\"1\".csv", i) for i, v in enumerate(odd)]
+    holders = spark.createDataFrame(rows, schemas.RAW_HOLDERS)
+    folder = f"{fresh_store}/raw"
+    holders.write.options(**extracts.CSV_WRITE_OPTIONS).csv(f"{folder}/account_holders.csv")
+    spark.createDataFrame([], schemas.RAW_PAYMENTS).write.options(**extracts.CSV_WRITE_OPTIONS).csv(f"{folder}/payments.csv")
+    assert rows_of(extracts.read_raw_holders(spark, f"{folder}/account_holders.csv", "csv")) == rows_of(holders)
+    account = csv_jobs.clean_csv_extracts(spark, folder, f"{fresh_store}/clean")
+    assert [tuple(r) for r in account.collect()] == [("customers", 'h,"1".csv', len(odd), 0, 0, len(odd))]
+    back = csv_jobs.read_clean_csv(spark, f"{fresh_store}/clean/customers", schemas.CLEAN_HOLDERS)
+    assert rows_of(back) == rows_of(cleaning.clean_holders(holders))
+
+
+def test_clean_csv_is_sorted_and_complete(spark, fresh_store):
+    src = sources(spark, SMALL)
+    for name, raw in (("account_holders", src.raw_holders()), ("payments", src.raw_payments())):
+        raw.write.options(**extracts.CSV_WRITE_OPTIONS, timestampNTZFormat=extracts.RECEIVED_FORMAT).csv(f"{fresh_store}/raw/{name}.csv")
+    account = csv_jobs.clean_csv_extracts(spark, f"{fresh_store}/raw", f"{fresh_store}/clean")
+    con = duck(SMALL)
+    assert rows_of(account) == duck_rows(con, cleaning_sql.CLEAN_TABLES_SQL + csv_jobs.EXTRACT_ACCOUNTS_DUCKDB)
+    for table, schema, key, expected in (("customers", schemas.CLEAN_HOLDERS, "customer_id", clean_tables(spark, SMALL)[0]),
+                                         ("transactions", schemas.CLEAN_PAYMENTS, "transaction_date", clean_tables(spark, SMALL)[1])):
+        files = sorted(glob.glob(f"{fresh_store}/clean/{table}/*.csv"))
+        keys = [r[0] for f in files for r in csv_jobs.read_clean_csv(spark, f, schema).select(key).collect()]
+        assert keys == sorted(keys)
+        assert rows_of(csv_jobs.read_clean_csv(spark, f"{fresh_store}/clean/{table}", schema)) == rows_of(expected)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import decimal
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -141,3 +143,16 @@ def test_jobs_run_on_an_empty_landing_folder(spark):
         assert job(spark, folder).count() == 0
     assert saved_views.view_kpis(spark, folder).count() == 0
     assert reports.date_extent(spark, folder).first() == (None, None)
+
+
+def test_success_reports_of_a_few_payments(spark):
+    """Type, branch and channel figures of made-up payments, worked out by hand."""
+    rows = [("UPI", "100.00", "Success", "Mobile", "A"), ("UPI", "50.01", "Success", "Mobile", "B"), ("UPI", "9.00", "Failed", "Internet", "A"),
+            ("ATM", "500.00", "Success", "Atm", "A")]
+    payments = spark.createDataFrame([("T", "C", None, t, decimal.Decimal(a), s, c, b) for t, a, s, c, b in rows], schemas.CLEAN_PAYMENTS)
+    holders = spark.createDataFrame([], schemas.CLEAN_HOLDERS)
+    got = {name: [tuple(r) for r in sql_reports.run_report(spark, name, holders, payments).collect()]
+           for name in ("type_success_report", "branch_success_report", "channel_distribution")}
+    assert got["type_success_report"] == [("ATM", 1, 500.0, 500.0, 25.0), ("UPI", 2, 150.01, 75.01, 50.0)]
+    assert got["branch_success_report"] == [("A", 2, 600.0, 300.0), ("B", 1, 50.01, 50.01)]
+    assert got["channel_distribution"] == [("Mobile", 2, 150.01, 50.0), ("Atm", 1, 500.0, 25.0), ("Internet", 1, 9.0, 25.0)]
