@@ -2,7 +2,7 @@
 
 Each language has a probability for every piece of one fixed vocabulary. The likelihood of a
 word in a language is the sum over all ways to cut it into pieces, which a forward pass adds
-up from left to right. A text's likelihood is the product over its words.
+up from left to right; numbers that get small are scaled, so words may have any length. A text's likelihood is the product over its words.
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ from ledgerlens.llm.hashing import mixed
 from ledgerlens.llm.staging import other_columns_aside, read_table
 
 WORD_START = "▁"
-#: Longest piece used, and the length at which longer words are cut before they are segmented.
-PIECE_CHARACTERS, WORD_CHARACTERS = 6, 24
+#: Characters of a word whose pieces are looked up together, and after which the pass rescales.
+BLOCK_CHARACTERS, SCALE_EVERY = 1024, 16
 UNKNOWN = "und"
 
 
@@ -38,29 +38,30 @@ def _codes(words: list[str], length: int) -> np.ndarray:
 
 
 @lru_cache(maxsize=1)
-def _vocabulary(model_file: str) -> np.ndarray:
-    """Sorted hashes of the vocabulary's pieces."""
+def _vocabulary(model_file: str) -> tuple[np.ndarray, int]:
+    """Sorted hashes of the vocabulary's pieces, and the length of the longest."""
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     pieces: dict[int, list[str]] = {}
     for i in range(model.vocab_size()):
-        piece = model.id_to_piece(i)
-        if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i)) and len(piece) <= PIECE_CHARACTERS:
-            pieces.setdefault(len(piece), []).append(piece)
+        if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i)):
+            pieces.setdefault(len(model.id_to_piece(i)), []).append(model.id_to_piece(i))
     found = []
     for length, group in pieces.items():
         codes, h = _codes(group, length), None
         for k in range(1, length + 1):
             h = _hashes(codes, k, h)
         found.append(h[:, 0])
-    return np.unique(np.concatenate(found))
+    return np.unique(np.concatenate(found)), max(pieces)
 
 
-def _segments(words: Iterable[str], vocabulary: np.ndarray) -> Iterator[tuple[list[int], dict[int, np.ndarray]]]:
-    """Words of equal length together: their positions, and piece numbers by piece length and start.
+def _segments(words: Iterable[str], vocabulary: np.ndarray, longest: int) -> Iterator[tuple[list[int], int, int, dict[int, np.ndarray]]]:
+    """Words of equal length together, in blocks of their characters.
 
-    A run of characters that is no piece has the number ``len(vocabulary)``.
+    Yields the words' positions, their length, the block's first character, and the numbers of
+    the pieces that start in the block, by piece length. What is no piece has the number
+    ``len(vocabulary)``.
     """
     by_length: dict[int, tuple[list[int], list[str]]] = {}
     for i, word in enumerate(words):
@@ -68,21 +69,44 @@ def _segments(words: Iterable[str], vocabulary: np.ndarray) -> Iterator[tuple[li
         at.append(i)
         group.append(word)
     for length, (at, group) in by_length.items():
-        codes, h, pieces = _codes(group, length), None, {}
-        for k in range(1, min(length, PIECE_CHARACTERS) + 1):
-            h = _hashes(codes, k, h)
-            number = np.minimum(np.searchsorted(vocabulary, h), len(vocabulary) - 1)
-            pieces[k] = np.where(vocabulary[number] == h, number, len(vocabulary))
-        yield at, pieces
+        every = _codes(group, length)
+        for first in range(0, length, BLOCK_CHARACTERS):
+            codes, h, pieces = every[:, first:first + BLOCK_CHARACTERS + longest - 1], None, {}
+            for k in range(1, min(codes.shape[1], longest) + 1):
+                h = _hashes(codes, k, h)
+                some = h[:, :BLOCK_CHARACTERS]
+                number = np.minimum(np.searchsorted(vocabulary, some), len(vocabulary) - 1)
+                pieces[k] = np.where(vocabulary[number] == some, number, len(vocabulary))
+            yield at, length, first, pieces
+
+
+def _log_chances(words: Iterable[str], count: int, chances: np.ndarray, vocabulary: np.ndarray, longest: int) -> np.ndarray:
+    """Log likelihood of each of ``count`` words in every language, over all its segmentations."""
+    logs, slots = np.zeros((count, chances.shape[1])), longest + 1
+    for at, length, first, pieces in _segments(words, vocabulary, longest):
+        if first == 0:
+            # Sums of the segmentations up to the next characters, in a ring.
+            ahead, scale = np.zeros((slots, len(at), chances.shape[1])), np.zeros((len(at), 1))
+            ahead[0] = 1
+        for start in range(first, min(first + BLOCK_CHARACTERS, length)):
+            if start % SCALE_EVERY == SCALE_EVERY - 1:
+                top = ahead[start % slots].max(axis=1, keepdims=True)
+                ahead /= top
+                scale += np.log(top)
+            now = ahead[start % slots].copy()
+            ahead[start % slots] = 0
+            for k in range(1, min(longest, length - start) + 1):
+                number = pieces[k][:, start - first]
+                known = number < len(vocabulary) if k > 1 else slice(None)
+                ahead[(start + k) % slots, known] += now[known] * chances[number[known]]
+        if first + BLOCK_CHARACTERS >= length:
+            logs[at] = np.log(ahead[length % slots]) + scale
+    return logs
 
 
 def _words(text: str | None) -> list[str]:
-    """Lower-cased words with a mark before them; very long ones in parts."""
-    words = (text or "").replace("\0", " ").lower().split()
-    if max(map(len, words), default=0) < WORD_CHARACTERS:
-        return [WORD_START + w for w in words]
-    marked = (WORD_START + w for w in words)
-    return [w[i:i + WORD_CHARACTERS] for w in marked for i in range(0, len(w), WORD_CHARACTERS)]
+    """Lower-cased words with a mark before them."""
+    return [WORD_START + w for w in (text or "").replace("\0", " ").lower().split()]
 
 
 def learn_languages(docs: DataFrame, model_file: str) -> dict[str, np.ndarray]:
@@ -93,14 +117,14 @@ def learn_languages(docs: DataFrame, model_file: str) -> dict[str, np.ndarray]:
     """
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        vocabulary = _vocabulary(model_file)
+        vocabulary, longest = _vocabulary(model_file)
         for frame in frames:
             for lang, texts in frame.groupby("lang")["text"]:
                 words: Counter = Counter()
                 for text in texts:
                     words.update(_words(text))
                 times, total = np.array(list(words.values()), dtype=float), np.zeros(len(vocabulary) + 1)
-                for at, pieces in _segments(words, vocabulary):
+                for at, _, _, pieces in _segments(words, vocabulary, longest):
                     for number in pieces.values():
                         total += np.bincount(number.ravel(), np.repeat(times[at], number.shape[1]), len(total))
                 used = np.flatnonzero(total[:-1])
@@ -108,7 +132,7 @@ def learn_languages(docs: DataFrame, model_file: str) -> dict[str, np.ndarray]:
 
     counted = (docs.where("lang is not null and text is not null").select("lang", "text").mapInPandas(count, "lang string, piece int, n long")
                .groupBy("lang", "piece").agg(F.sum("n").alias("n")).toPandas())
-    size, models = len(_vocabulary(model_file)), {}
+    size, models = len(_vocabulary(model_file)[0]), {}
     for lang, part in counted.groupby("lang"):
         n = np.full(size + 1, 0.5)
         n[part["piece"].to_numpy(dtype=int)] += part["n"].to_numpy(dtype=float)
@@ -123,27 +147,17 @@ def identify_languages(docs: DataFrame, models: dict[str, np.ndarray], model_fil
     ``score`` is the language's share of the likelihood (0 to 1). A text that is null or has no
     letter is ``und`` with score 0, and so is every text when no language was learned. On equal
     likelihood the first language by name wins. Repeated rows are judged alike; an empty table
-    gives an empty result. ``docs`` must not have columns with the names that are added.
+    gives an empty result. Columns with the names that are added are replaced.
     """
     langs = sorted(models)
     chances = np.stack([models[x] for x in langs], axis=1) if langs else None
 
     def judge(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        vocabulary = _vocabulary(model_file)
+        vocabulary, longest = _vocabulary(model_file)
         for frame in frames:
             index: dict[str, int] = {}
             found = [[index.setdefault(w, len(index)) for w in _words(t)] if langs else [] for t in frame["text"]]
-            logs = np.zeros((len(index), len(langs)))
-            for at, pieces in _segments(index, vocabulary):
-                length = pieces[1].shape[1]
-                forward = np.zeros((length + 1, len(at), len(langs)))
-                forward[0] = 1
-                for end in range(1, length + 1):
-                    for k in range(1, min(end, PIECE_CHARACTERS) + 1):
-                        number = pieces[k][:, end - k]
-                        known = number < len(vocabulary) if k > 1 else slice(None)
-                        forward[end, known] += forward[end - k, known] * chances[number[known]]
-                logs[at] = np.log(forward[length])
+            logs = _log_chances(index, len(index), chances, vocabulary, longest) if langs else None
             names, scores = [], []
             for text, words in zip(frame["text"], found):
                 if not words or not any(map(str.isalpha, text)):

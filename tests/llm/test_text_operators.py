@@ -131,6 +131,32 @@ def test_languages_are_told_apart(spark):
     assert language_id.identify_languages(frame, {}, MODEL).where("lang_pred <> 'und'").isEmpty()
 
 
+def test_forward_pass_sums_all_segmentations():
+    vocabulary, longest = language_id._vocabulary(MODEL)
+    assert longest > 6
+    chances = np.random.default_rng(2).dirichlet(np.ones(len(vocabulary) + 1), 3).T
+
+    def number(piece):
+        codes, h = language_id._codes([piece], len(piece)), None
+        for k in range(1, len(piece) + 1):
+            h = language_id._hashes(codes, k, h)
+        at = int(np.searchsorted(vocabulary, h[0, 0]))
+        return at if at < len(vocabulary) and vocabulary[at] == h[0, 0] else len(vocabulary)
+
+    def plain(word):
+        """Logarithms of the sums, from the end of the word."""
+        sums = {len(word): np.zeros(3)}
+        for i in range(len(word) - 1, -1, -1):
+            ways = [np.log(chances[n]) + sums[j] for j in range(i + 1, min(len(word), i + longest) + 1)
+                    if (n := number(word[i:j])) < len(vocabulary) or j == i + 1]
+            sums[i] = np.logaddexp.reduce(ways)
+        return sums[0]
+
+    words = ["▁the", "▁international", "▁straße", "▁\u4e2d\u6587", "▁" + "donaudampfschiffahrt" * 120]
+    got = language_id._log_chances(words, len(words), chances, vocabulary, longest)
+    assert np.allclose(got, [plain(w) for w in words])
+
+
 def test_empty_tables(spark):
     empty = docs(spark, [])
     labels = spark.createDataFrame([], "doc_id long, quality int")
