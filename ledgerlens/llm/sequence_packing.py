@@ -38,8 +38,11 @@ GROUPS = 256
 END_OF_DOCUMENT = 0
 #: A single space between two words. No token reaches across it, so the parts are encoded one by one.
 WORD_BREAK = re.compile(r"(?<=\S)(?= \S)")
+GAP = re.compile(r"\s\s|^ | \Z")
+#: Signs behind a word that are tokens of their own, whatever the word.
+MARKS = ".,;:!?&$%#*()\""
 #: Characters of different words whose ids a worker remembers at a time.
-REMEMBERED_CHARACTERS = 10_000_000
+REMEMBERED_CHARACTERS = 14_000_000
 
 
 @dataclass
@@ -143,27 +146,48 @@ def plan_packing(counts: dict[int, int], capacity: int = CAPACITY) -> list[Run]:
     return runs
 
 
-class Encoder(dict):
-    """Token ids of the words seen so far, four bytes each."""
+class Encoder:
+    """Token ids of texts. The ids of words seen so far are kept, four bytes each."""
 
     def __init__(self, folder: str):
         from tokenizers import Tokenizer
 
-        super().__init__()
         self.tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+        #: Ids by text, and by word for words after a single space.
+        self.known: dict[str, dict[str, bytes]] = {"": {}, " ": {}}
         self.characters = 0
 
-    def encode(self, text: str) -> np.ndarray:
-        words = WORD_BREAK.split(text)
-        new = [w for w in words if w not in self]
-        if new:
-            if self.characters > REMEMBERED_CHARACTERS:
-                self.clear()
-                self.characters, new = 0, words
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self[word] = array("I", found.ids).tobytes()
+    def _learn(self, before: str, new: set[str]) -> None:
+        """Encode words; one with marks behind it gets its ids from those of the word and of the marks."""
+        known, marks = self.known[before], self.known[""]
+        marked = [(w, plain) for w in new if (plain := w.rstrip(MARKS)) != w and plain.isalpha()]
+        plain_words = new.difference(w for w, _ in marked).union(plain for _, plain in marked)
+        for lead, words in ((before, plain_words), ("", {w[len(plain):] for w, plain in marked})):
+            words = [w for w in words if w not in self.known[lead]]
+            for word, found in zip(words, self.tokenizer.encode_batch_fast([lead + w for w in words], add_special_tokens=False)):
+                self.known[lead][word] = array("I", found.ids).tobytes()
                 self.characters += len(word)
-        return np.frombuffer(b"".join(map(self.__getitem__, words)), dtype="<u4")
+        for word, plain in marked:
+            known[word] = known[plain] + marks[word[len(plain):]]
+            self.characters += len(word)
+
+    def _look_up(self, before: str, words: list[str]) -> list[bytes]:
+        known = self.known[before]
+        ids = list(map(known.get, words))
+        if None in ids:
+            self._learn(before, {w for w, found in zip(words, ids) if found is None})
+            ids = list(map(known.get, words))
+        return ids
+
+    def encode(self, text: str) -> np.ndarray:
+        if self.characters > REMEMBERED_CHARACTERS:
+            self.known, self.characters = {"": {}, " ": {}}, 0
+        if GAP.search(text):
+            ids = self._look_up("", WORD_BREAK.split(text))
+        else:
+            first, *words = text.split(" ")
+            ids = self._look_up("", [first]) + self._look_up(" ", words)
+        return np.frombuffer(b"".join(ids), dtype="<u4")
 
 
 @lru_cache(maxsize=1)

@@ -135,3 +135,14 @@ def test_url_scores_are_exact_however_many_urls_are_counted(spark):
                     likely = (characters[padded[i - k:i + 1]] + url_filter.BACKOFF * likely) / (contexts[padded[i - k:i]] + url_filter.BACKOFF)
                 score += sign * np.log(likely)
         assert abs(got[url].score - score / len(url)) < 1e-6
+
+
+def test_words_with_marks_get_the_tokenizer_ids():
+    """Texts put together at random, with marks, quotes and digits around words, for the test."""
+    folder = os.environ["TOKENIZER_DIR"]
+    encoder, tokenizer = sequence_packing.Encoder(folder), Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    draw = np.random.default_rng(4)
+    parts = ["the", "house", "don", "'t", "'s", "été", "ẞ", "x²", "12", ".", "...", "!!", "###", "<|endoftext|>", "|", "*", "(", ")", '"', " ", " ", " ", " ", "\n", "  ", "\u4e2d", "_"]
+    for _ in range(3000):
+        text = "".join(draw.choice(parts, draw.integers(1, 25)))
+        assert encoder.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
