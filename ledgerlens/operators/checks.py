@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import schemas
-from ..session import checkpoint_dir
 from .joins import join_holders
 
 PASSED = "PASSED"
@@ -46,17 +45,11 @@ def integrity_verdict(holders: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def require_passed(verdict: DataFrame) -> DataFrame:
-    """Raise when the (one-row) verdict is FAILED; return it otherwise.
-
-    The verdict is computed once: it is materialised with a reliable checkpoint,
-    checked, and the checkpointed frame is returned.
-    """
-    checkpoint_dir(verdict.sparkSession)
-    stored = verdict.checkpoint(eager=True)
-    row = stored.first()
+    """Raise when the (one-row) ``verdict`` is FAILED; return it otherwise."""
+    row = verdict.first()
     if row is None or row["status"] != PASSED:
         raise RuntimeError(f"post-load integrity check failed: {row}")
-    return stored
+    return verdict
 
 
 def _null_counts(df: DataFrame, table_name: str, columns: list[str]) -> DataFrame:

@@ -174,20 +174,20 @@ def activity_distribution(activity: DataFrame) -> DataFrame:
     ).orderBy("transaction_count")
 
 
-def late_arrival_report(payments_with_arrival: DataFrame, late_after_hours: int = 24) -> DataFrame:
-    """Per event day: payments, those received more than ``late_after_hours`` late, worst delay."""
+def late_arrival_report(payments_with_arrival: DataFrame, late_after_hours: int = 24, by: tuple[str, ...] = ()) -> DataFrame:
+    """Per event day (and ``by``): payments, those received more than ``late_after_hours`` late, worst delay."""
     delay = F.timestamp_diff("MICROSECOND", F.col("transaction_date"), F.col("received_at"))
     return (
-        payments_with_arrival.select(F.to_date("transaction_date").alias("day"), delay.alias("delay_us"))
-        .groupBy("day")
+        payments_with_arrival.select(F.to_date("transaction_date").alias("day"), *by, delay.alias("delay_us"))
+        .groupBy("day", *by)
         .agg(
             F.count(F.lit(1)).alias("payments"),
             F.count_if(F.col("delay_us") > late_after_hours * 3600 * 1_000_000).alias("late_payments"),
             F.max("delay_us").alias("max_delay_us"),
         )
-        .select("day", "payments", "late_payments",
+        .select("day", *by, "payments", "late_payments",
                 F.round(F.col("max_delay_us") / F.lit(3_600_000_000.0), 2).alias("max_delay_hours"))
-        .orderBy("day")
+        .orderBy("day", *by)
     )
 
 
@@ -357,6 +357,13 @@ SELECT CAST(transaction_date AS DATE) AS day, COUNT(*)::BIGINT AS payments,
 FROM staged_payments WHERE reason IS NULL GROUP BY 1 ORDER BY 1
 """
 
+LATE_ARRIVAL_REPORT_BY_CHANNEL_DUCKDB = """
+SELECT CAST(transaction_date AS DATE) AS day, channel, COUNT(*)::BIGINT AS payments,
+       COUNT(*) FILTER (WHERE received_at > transaction_date + INTERVAL 24 HOUR)::BIGINT AS late_payments,
+       ROUND(MAX(epoch_us(received_at) - epoch_us(transaction_date)) / 3600000000.0, 2) AS max_delay_hours
+FROM staged_payments WHERE reason IS NULL GROUP BY 1, 2
+"""
+
 SUMMARY_CUBE_DUCKDB = """
 , daily AS (
     SELECT CAST(transaction_date AS DATE) AS period_start,

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import dashboard, insights, segments, sql_reports, trends, views
+from ..operators import campaigns, dashboard, hotspots, insights, segments, sql_reports, trends, views
 from ..operators.cleaning import stage_payments, holder_keys, REASON
+from ..operators.joins import join_holders
 from .common import clean_tables, sources
 
 
@@ -143,17 +144,32 @@ def failure_follow_up(spark: SparkSession, source_dir: str) -> DataFrame:
     return trends.failure_follow_up(clean_tables(spark, source_dir)[1])
 
 
-def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
+def _payments_with_arrival(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean payments with the arrival time of the raw row kept for them."""
     src = sources(spark, source_dir)
     holders, _ = clean_tables(spark, source_dir)
-    kept = (
-        stage_payments(src.raw_payments())
-        .filter(F.col(REASON).isNull())
-        .join(holder_keys(holders), "customer_id", "left_semi")
-        .select("transaction_date", "received_at")
-    )
-    return trends.late_arrival_report(kept)
+    passed = stage_payments(src.raw_payments()).filter(F.col(REASON).isNull())
+    return join_holders(passed, holder_keys(holders), "left_semi").select("transaction_date", "channel", "received_at")
+
+
+def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.late_arrival_report(_payments_with_arrival(spark, source_dir))
+
+
+def late_arrival_report_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Late arrivals per day and channel, to tune the stream delay of each channel."""
+    return trends.late_arrival_report(_payments_with_arrival(spark, source_dir), by=("channel",))
+
+
+def failure_hotspots(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where payments fail more often than any wider selection explains."""
+    return hotspots.failure_hotspots(*clean_tables(spark, source_dir))
+
+
+def reengagement_campaign(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Holders for a re-engagement campaign, a tenth of each kind held back as controls."""
+    holders, payments = clean_tables(spark, source_dir, materialize=True)
+    return campaigns.reengagement_campaign(segments.customer_segments(holders, payments), payments)
 
 
 # -- insights -----------------------------------------------------------------

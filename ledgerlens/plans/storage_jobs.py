@@ -8,31 +8,58 @@ and nothing is ever deleted.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import schemas
 from ..operators import checks, cleaning, dashboard, segments, trends, views
+from ..operators.joins import materialise
 from ..operators.ordering import with_global_position
-from ..session import checkpoint_dir
 from ..sources.extracts import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, SECONDS_FORMAT
 from ..sources.store import new_token
 from .cleaning_jobs import HOLDERS_TABLE, PAYMENTS_TABLE, read_clean_payments, store_quarantine, write_clean_payments
 from .common import clean_tables, sources, store
 
 
+def publish_if_passed(spark: SparkSession, holders_path: str, payments_path: str, namespace: str = "") -> DataFrame:
+    """Make two written clean tables current, both at once, if they pass the integrity checks.
+
+    Returns the verdict. After a failed check the previous tables stay in force. ``namespace``
+    is a prefix of the table names, for loads that must not reach the reports.
+    """
+    holders, payments = store(spark).read_path(holders_path, schemas.CLEAN_HOLDERS), read_clean_payments(spark, payments_path)
+    verdict = materialise(checks.integrity_verdict(holders, payments))
+    if verdict.first()["status"] == checks.PASSED:
+        store(spark).publish_together({namespace + HOLDERS_TABLE: holders_path, namespace + PAYMENTS_TABLE: payments_path})
+    return verdict
+
+
 def publish_checked(spark: SparkSession, holders_path: str, payments_path: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Make two written clean tables current if they pass the integrity checks.
+    """Like :func:`publish_if_passed`, but a failed check raises; returns holders, payments and the verdict."""
+    verdict = checks.require_passed(publish_if_passed(spark, holders_path, payments_path))
+    return store(spark).read_path(holders_path, schemas.CLEAN_HOLDERS), read_clean_payments(spark, payments_path), verdict
 
-    Returns holders, payments and the verdict. A failed check raises and leaves the
-    previous tables in force.
+
+def publish_loads(spark: SparkSession, loads: Iterable[tuple[DataFrame, DataFrame]], namespace: str = "") -> DataFrame:
+    """Load pairs of clean tables one after the other; report what readers see after each.
+
+    A load that fails its checks changes nothing for them, and the next one still runs. One row
+    per load: its own verdict, and the rows and total value of the tables then current.
     """
-    st = store(spark)
-    holders, payments = st.read_path(holders_path, schemas.CLEAN_HOLDERS), read_clean_payments(spark, payments_path)
-    verdict = checks.require_passed(checks.integrity_verdict(holders, payments))
-    st.publish(HOLDERS_TABLE, holders_path)
-    st.publish(PAYMENTS_TABLE, payments_path)
-    return holders, payments, verdict
+    seen = []
+    for number, (holders, payments) in enumerate(loads, 1):
+        paths = store(spark).write(namespace + HOLDERS_TABLE, holders), write_clean_payments(spark, payments)
+        status = publish_if_passed(spark, *paths, namespace).first()["status"]
+        current = store(spark)
+        customers, transactions, value = 0, 0, 0
+        if current.current_path(namespace + HOLDERS_TABLE):
+            customers = current.read(namespace + HOLDERS_TABLE).count()
+            transactions, value = current.read(namespace + PAYMENTS_TABLE).agg(F.count(F.lit(1)), F.coalesce(F.sum("amount"), F.lit(0))).first()
+        seen.append((number, status, customers, transactions, Decimal(value)))
+    return spark.createDataFrame(seen, "load int, status string, live_customers bigint, live_transactions bigint, live_value decimal(18,2)")
 
 
 def load_clean_tables(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -93,18 +120,17 @@ def nightly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean, apply closures, store and validate, then rebuild every report table.
 
     Each extract is staged once (first copies with their removal reason) and
-    materialised; the clean tables, the quarantine and the cleaning summary are all
+    stored as Parquet, of which every later step reads only its columns; the clean tables, the quarantine and the cleaning summary are all
     derived from those two staged tables.
     """
     src = sources(spark, source_dir)
     raw_h, raw_p = src.raw_holders(), src.raw_payments()
-    checkpoint_dir(spark)
-    staged_h = cleaning.stage_holders(raw_h).checkpoint(eager=True)
+    st = store(spark)
+    staged_h = st.read_path(st.write("intermediate/staged_customers", cleaning.stage_holders(raw_h)))
     holders = staged_h.filter(F.col(cleaning.REASON).isNull()).select(*schemas.HOLDER_COLUMNS)
-    staged_p = cleaning.stage_payments_with_holders(raw_p, holders).checkpoint(eager=True)
+    staged_p = st.read_path(st.write("intermediate/staged_transactions", cleaning.stage_payments_with_holders(raw_p, holders)))
     payments = staged_p.filter(F.col(cleaning.REASON).isNull()).select(*schemas.PAYMENT_COLUMNS)
     kept_h, kept_p, _ = checks.cascade_close(holders, payments, src.closures())
-    st = store(spark)
     stored_h, stored_p, verdict = publish_checked(
         spark, st.write(HOLDERS_TABLE, kept_h), write_clean_payments(spark, kept_p))
     st.replace("cleaning_summary", cleaning.summary_from_staged(raw_h, staged_h, raw_p, staged_p))

@@ -4,7 +4,8 @@ Writers never delete or overwrite files. Replacing a table writes a new version
 folder and then appends one row to the table's commit log (``<table>/_commits``);
 readers take the newest committed version, so a job that dies half-way leaves the
 previous version in force. Each table has its own log, so reading one touches only
-that table's commits. Appending (incremental loads, streaming batches) writes one part folder
+that table's commits; tables that belong together become current by one record in a
+log of releases (``_releases``). Appending (incremental loads, streaming batches) writes one part folder
 per batch key; a batch key that is already committed is skipped, which makes a
 re-run after a crash add nothing twice. Old versions stay until an operator
 expires them with the file system's own tools.
@@ -14,11 +15,13 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+RELEASES = "_releases"
 LOG_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("kind", T.StringType()),
@@ -41,6 +44,7 @@ class TableStore:
         # Commit records read by this instance, kept current with its own commits, so
         # a job that appends batch after batch reads each table's log only once.
         self._known: dict[str, list[dict]] = {}
+        self._releases: list[dict] | None = None
 
     # -- commit log ---------------------------------------------------------
     def _log_path(self, table: str) -> str:
@@ -52,16 +56,18 @@ class TableStore:
         if table in self._known:
             self._known[table].append({"kind": kind, "batch": batch, "path": path, "token": token})
 
+    def _read_log(self, path: str) -> list[dict]:
+        try:
+            return [r.asDict() for r in self.spark.read.schema(LOG_SCHEMA).parquet(path).collect()]
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return []
+
     def _entries(self, table: str, kind: str) -> list[dict]:
         """Commit records of one table and kind, oldest first (a handful of rows)."""
         if table not in self._known:
-            try:
-                log = self.spark.read.schema(LOG_SCHEMA).parquet(self._log_path(table))
-                self._known[table] = [r.asDict() for r in log.select("kind", "batch", "path", "token").collect()]
-            except AnalysisException as error:
-                if error.getCondition() != "PATH_NOT_FOUND":
-                    raise
-                self._known[table] = []
+            self._known[table] = self._read_log(self._log_path(table))
         return sorted((e for e in self._known[table] if e["kind"] == kind), key=lambda e: e["token"])
 
     # -- whole-table versions -----------------------------------------------
@@ -78,6 +84,17 @@ class TableStore:
         """Make the version in ``path`` the current one."""
         self._commit(table, "version", None, path, new_token())
 
+    def publish_together(self, paths: Mapping[str, str]) -> None:
+        """Make one version of each table in ``paths`` current at the same moment.
+
+        All records are in one file, which appears as a whole: a reader that keeps to one store
+        instance sees either all the new versions or none.
+        """
+        token = new_token()
+        rows = [(table, "version", None, path, token) for table, path in paths.items()]
+        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/{RELEASES}")
+        self._releases = None
+
     def replace(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as the new current version of ``table``; returns its folder."""
         path = self.write(table, df, partition_by)
@@ -85,8 +102,11 @@ class TableStore:
         return path
 
     def current_path(self, table: str) -> str | None:
-        entries = self._entries(table, "version")
-        return entries[-1]["path"] if entries else None
+        if self._releases is None:
+            self._releases = self._read_log(f"{self.root}/{RELEASES}")
+        released = [e for e in self._releases if e["table_name"] == table]
+        newest = max([*self._entries(table, "version"), *released], key=lambda e: e["token"], default=None)
+        return newest["path"] if newest else None
 
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
         path = self.current_path(table)

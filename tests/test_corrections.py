@@ -104,3 +104,44 @@ def test_exact_quantiles(spark):
     rows = [(g, float(v)) for g, n in ((None, 1), ("a", 10), ("b", 101)) for v in range(1, n + 1)] + [("a", None), ("c", None)]
     got = exact_quantiles(spark.createDataFrame(rows, "g string, v double"), ["g"], "v", {"half": 50, "most": 90})
     assert {tuple(r) for r in got.collect()} == {(None, 1.0, 1.0), ("a", 5.0, 9.0), ("b", 51.0, 91.0)}
+
+
+def test_monthly_maturity_equals_the_table_at_each_cut_off(spark, fresh_store):
+    """The table is rebuilt from the lines known at some cut-offs."""
+    src = sources(spark, SMALL)
+    holders, _ = clean_tables(spark, SMALL, materialize=True)
+    lines = corrections.payment_lines(src.raw_payments(), src.raw_updates(), holders)
+    lines = store(spark).read_path(store(spark).write("lines", lines))
+    got = {(r.month, r.days_after): r for r in corrections.monthly_value_maturity(lines).collect()}
+
+    def values(known):
+        month, success = F.date_format("transaction_date", "yyyy-MM"), F.col("transaction_status") == "Success"
+        rows = corrections.corrected_payments(known).groupBy(month).agg(F.sum(F.when(success, F.col("amount")))).collect()
+        return {m: v or 0 for m, v in rows}
+
+    final = values(lines)
+    assert set(got) == {(m, d) for m in final for d in range(43)}
+    assert all(r.final_value == final[m] for (m, _), r in got.items())
+    for month in sorted(final)[::7]:
+        after = (dt.datetime.strptime(month, "%Y-%m") + dt.timedelta(days=32)).replace(day=1)
+        for days in (0, 1, 5, 42):
+            cut_off = F.lit(after + dt.timedelta(days=days)).cast("timestamp_ntz")
+            assert got[month, days].known_value == values(lines.filter(F.col("received_at") < cut_off)).get(month, 0)
+
+
+def test_maturity_follows_a_payment_that_changes_month_and_is_displaced(spark):
+    def line(file, later, received, date, amount, status="Success"):
+        return ("T1", "C1", date, "UPI", amount, status, "Mobile", "Main", file, later + 1, later, received, None)
+
+    march, april = dt.datetime(2026, 3, 30), dt.datetime(2026, 4, 3)
+    from decimal import Decimal
+    lines = spark.createDataFrame([
+        line("b", 0, dt.datetime(2026, 4, 1, 9), march, Decimal(10)),
+        line("c", 1, dt.datetime(2026, 4, 3), april, Decimal(12)),     # moves to April
+        line("a", 0, dt.datetime(2026, 4, 10), march, Decimal(7)),     # an earlier line that arrives late changes nothing more
+        line("d", 1, dt.datetime(2026, 4, 20), march, Decimal(15)),    # and back to March
+    ], corrections.LINES)
+    got = {r.days_after: (r.month, float(r.known_value), float(r.final_value), r.known_pct) for r in corrections.monthly_value_maturity(lines).collect()}
+    assert len(got) == 43 and {v[0] for v in got.values()} == {"2026-03"}
+    assert [got[d][1] for d in (0, 1, 2, 3, 18, 19, 20, 42)] == [0, 10, 10, 0, 0, 0, 15, 15]
+    assert got[1][2:] == (15.0, 100 * 10 / 15)

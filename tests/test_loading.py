@@ -181,6 +181,28 @@ def test_failed_check_leaves_the_previous_tables_current(spark, fresh_store, mon
     assert [store(spark).current_path(t) for t in ("customers", "transactions")] == before
 
 
+def test_loads_become_current_together_or_not_at_all(spark, fresh_store, monkeypatch):
+    holders, payments = clean_tables(spark, SMALL, materialize=True)
+    half = holders.filter(F.crc32("customer_id") % 2 == 0)
+    theirs = payments.join(half, "customer_id", "left_semi").select(*schemas.PAYMENT_COLUMNS)
+
+    def figures(h, p):
+        return h.count(), p.count(), p.agg(F.sum("amount")).first()[0]
+
+    for _ in range(2):
+        got = [tuple(r) for r in storage_jobs.publish_loads(spark, [
+            (holders.limit(0), payments), (holders, payments), (holders.limit(0), payments), (half, theirs)], "trial/").collect()]
+        assert got[1:] == [(2, "PASSED", *figures(holders, payments)), (3, "FAILED", *figures(holders, payments)), (4, "PASSED", *figures(half, theirs))]
+        assert got[0][1] == "FAILED" and (_ or got[0][2:] == (0, 0, 0))
+    assert store(spark).current_path("customers") is None
+    # A reader that has begun keeps the tables of one release.
+    reader = store(spark)
+    reader.current_path("trial/customers")
+    before = reader.current_path("trial/transactions")
+    storage_jobs.publish_loads(spark, [(holders, payments)], "trial/")
+    assert reader.current_path("trial/transactions") == before != store(spark).current_path("trial/transactions")
+
+
 def test_refresh_keeps_raw_values_in_the_quarantine(spark, fresh_store):
     storage_jobs.nightly_refresh(spark, SMALL)
     assert {"amount", "transaction_date", "reason"} <= set(store(spark).read("quarantine_payments").columns)
