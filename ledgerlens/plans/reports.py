@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import campaigns, dashboard, hotspots, insights, segments, sql_reports, trends, views
+from ..operators import branch_plan, campaigns, dashboard, hotspots, insights, segments, sql_reports, trends, views
 from ..operators.cleaning import stage_payments, holder_keys, REASON
 from ..operators.joins import join_holders
 from .common import clean_tables, sources
@@ -166,6 +166,11 @@ def failure_hotspots(spark: SparkSession, source_dir: str) -> DataFrame:
     return hotspots.failure_hotspots(*clean_tables(spark, source_dir))
 
 
+def branch_resource_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cash and counter capacity that each branch needs per weekday."""
+    return branch_plan.branch_resource_plan(clean_tables(spark, source_dir)[1])
+
+
 def reengagement_campaign(spark: SparkSession, source_dir: str) -> DataFrame:
     """Holders for a re-engagement campaign, a tenth of each kind held back as controls."""
     holders, payments = clean_tables(spark, source_dir, materialize=True)

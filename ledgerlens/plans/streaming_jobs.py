@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from .. import schemas
 from ..operators import cleaning
 from ..sources.extracts import PAYMENTS_TABLE, UPDATES_TABLE
+from ..streaming.daily_summary import LiveDailySummary
 from ..streaming.payments import StreamingFailureAlerts, StreamingPaymentCleaning, payment_stream
 from ..streaming.settlements import OverdueSettlements
 from .common import sources, store
@@ -50,3 +51,12 @@ def streaming_overdue_settlements(spark: SparkSession, source_dir: str) -> DataF
     job = OverdueSettlements(store(spark), namespace)
     job.run(_stream(spark, source_dir), _stream(spark, source_dir, UPDATES_TABLE), _stored_holders(spark, source_dir, namespace))
     return job.alerts()
+
+
+def live_daily_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily summary after every payment and correction that has landed."""
+    namespace = source_namespace("stream-summary", source_dir)
+    job = LiveDailySummary(store(spark), namespace)
+    streams = _stream(spark, source_dir), _stream(spark, source_dir, UPDATES_TABLE)
+    job.start(*streams, _stored_holders(spark, source_dir, namespace)).awaitTermination()
+    return job.table()

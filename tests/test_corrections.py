@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from table_checks import MEDIUM, SMALL, assert_same_rows, duck, duck_rows, rows_of
@@ -14,6 +15,7 @@ from ledgerlens.operators.cleaning_sql import CLEAN_TABLES_SQL
 from ledgerlens.operators.ordering import exact_quantiles, with_following
 from ledgerlens.plans import correction_jobs, reports, streaming_jobs
 from ledgerlens.plans.common import clean_tables, sources, store
+from ledgerlens.streaming.daily_summary import DAILY_SUMMARY_DUCKDB, LiveDailySummary
 from ledgerlens.streaming.payments import payment_stream
 from ledgerlens.streaming.settlements import OverdueSettlements
 
@@ -22,6 +24,7 @@ JOBS = {
     "settlement_delay_by_channel": (correction_jobs.settlement_delay_by_channel, corrections.SETTLEMENT_DELAY_BY_CHANNEL_DUCKDB),
     "restated_monthly_value": (correction_jobs.restated_monthly_value, corrections.RESTATED_MONTHLY_VALUE_DUCKDB),
     "streaming_overdue_settlements": (streaming_jobs.streaming_overdue_settlements, corrections.OVERDUE_SETTLEMENTS_DUCKDB),
+    "live_daily_summary": (streaming_jobs.live_daily_summary, DAILY_SUMMARY_DUCKDB),
     "failure_follow_up": (reports.failure_follow_up, trends.FAILURE_FOLLOW_UP_DUCKDB),
 }
 
@@ -145,3 +148,42 @@ def test_maturity_follows_a_payment_that_changes_month_and_is_displaced(spark):
     assert len(got) == 43 and {v[0] for v in got.values()} == {"2026-03"}
     assert [got[d][1] for d in (0, 1, 2, 3, 18, 19, 20, 42)] == [0, 10, 10, 0, 0, 0, 15, 15]
     assert got[1][2:] == (15.0, 100 * 10 / 15)
+
+
+class StopsAfterAppending(LiveDailySummary):
+    """Fails after a batch's movements are stored, before the summary and the stream's progress are."""
+
+    def _summary(self, before=None):
+        raise RuntimeError("stopped for the test")
+
+
+def test_live_summary_for_any_batches_order_and_after_a_stop(spark, fresh_store):
+    """The halves of both tables land newest first; one run stops in the middle of a batch."""
+    src = sources(spark, SMALL)
+    holders, _ = clean_tables(spark, SMALL, materialize=True)
+    newer = F.col("received_at") >= F.lit("2026-01-01").cast("timestamp_ntz")
+    raw = {"payments": src.raw_payments(), "updates": src.raw_updates()}
+
+    def land(name, part, rows):
+        rows.coalesce(1).write.parquet(f"{fresh_store}/landing/{name}/{part}")
+
+    def run(job):
+        streams = [payment_stream(spark, f"{fresh_store}/landing/{name}/*", max_files_per_trigger=1) for name in raw]
+        job.start(*streams, holders).awaitTermination()
+
+    for name, rows in raw.items():
+        land(name, "a", rows.filter(newer))
+    run(LiveDailySummary(store(spark), "halves"))
+    for name, rows in raw.items():
+        land(name, "b", rows.filter(~newer))
+        land(name, "c", rows.filter(newer))  # lines that were there already
+    with pytest.raises(StreamingQueryException):
+        run(StopsAfterAppending(store(spark), "halves"))
+    job = LiveDailySummary(store(spark), "halves")
+    run(job)
+    run(job)
+    assert rows_of(job.table()) == duck_rows(duck(SMALL), CLEAN_TABLES_SQL + DAILY_SUMMARY_DUCKDB)
+
+
+def test_live_summary_before_any_payment(spark, fresh_store):
+    assert LiveDailySummary(store(spark), "nothing").table().collect() == []

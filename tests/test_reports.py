@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from table_checks import SMALL, assert_same_rows, duck, duck_rows, rows_of
 from ledgerlens import schemas
-from ledgerlens.operators import cleaning_sql, dashboard, hotspots, insights, segments, sql_reports, trends, views
+from ledgerlens.operators import branch_plan, cleaning_sql, dashboard, hotspots, insights, segments, sql_reports, trends, views
 from ledgerlens.plans import reports, saved_views
 from ledgerlens.plans.common import clean_tables
 
@@ -39,6 +39,7 @@ ORACLES = {
     "month_over_month_value": (reports.month_over_month_value, trends.MONTH_OVER_MONTH_VALUE_DUCKDB),
     "late_arrival_report": (reports.late_arrival_report, trends.LATE_ARRIVAL_REPORT_DUCKDB),
     "late_arrival_report_by_channel": (reports.late_arrival_report_by_channel, trends.LATE_ARRIVAL_REPORT_BY_CHANNEL_DUCKDB),
+    "branch_resource_plan": (reports.branch_resource_plan, branch_plan.BRANCH_RESOURCE_PLAN_DUCKDB),
     "failure_hotspots": (reports.failure_hotspots, hotspots.FAILURE_HOTSPOTS_DUCKDB),
     "view_payments": (saved_views.view_payments, views.VIEW_PAYMENTS_DUCKDB),
     "view_city_distribution": (saved_views.view_city_distribution, views.VIEW_CITY_DISTRIBUTION_DUCKDB),
