@@ -18,12 +18,12 @@ import inspect
 import sys
 
 from .operators.filters import FilterSpec
-from .plans import cleaning_jobs, clustering, correction_jobs, csv_jobs, dashboard_jobs, forecasts, incremental, reports, saved_views, storage_jobs, streaming_jobs
+from .plans import cleaning_jobs, clustering, correction_jobs, csv_jobs, dashboard_jobs, forecasts, incremental, reports, saved_views, storage_jobs, streaming_jobs, synthetic_jobs
 from .session import build_session
 from .sources.extracts import SOURCE_FORMAT_KEY, SOURCE_FORMATS
 
 JOB_MODULES = (cleaning_jobs, reports, saved_views, storage_jobs, incremental, streaming_jobs, clustering,
-               correction_jobs, csv_jobs, forecasts)
+               correction_jobs, csv_jobs, forecasts, synthetic_jobs)
 #: The job that takes a selection instead of a source folder.
 DASHBOARD = "dashboard_refresh"
 #: Command-line filters that may be repeated, and the fields they fill.
