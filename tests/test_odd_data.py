@@ -6,10 +6,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from table_checks import ODD
-from ledgerlens.operators import cleaning, dashboard, quality, views
+from table_checks import ODD, rows_of
+from ledgerlens.operators import cleaning, corrections, dashboard, quality, synthetic, views
 from ledgerlens.plans import reports
+from ledgerlens.plans.common import store
 from ledgerlens.sources import SourceTables
+from ledgerlens.streaming.daily_summary import LiveDailySummary
+from ledgerlens.streaming.payments import payment_stream
 
 
 def test_holders_with_missing_age_stop_the_job(spark):
@@ -33,3 +36,26 @@ def test_laws_hold_when_bad_ages_are_dropped(spark):
     per_view = views.view_kpis(views.ViewScope(saved, holders, payments))
     assert per_view.count() == saved.count()
     assert quality.duplicate_payment_report(raw_p).filter(F.col("copies") < 2).count() == 0
+
+
+def test_live_summary_equals_the_corrected_payments(spark, fresh_store):
+    src = SourceTables(spark, ODD)
+    holders = store(spark).read_path(store(spark).write("odd_holders", cleaning.clean_holders(src.raw_holders(), on_bad_age="drop")))
+    job = LiveDailySummary(store(spark), "odd")
+    job.start(*[payment_stream(spark, f"{ODD}/{name}.parque[t]") for name in ("payments", "payment_updates")], holders).awaitTermination()
+    current = corrections.corrected_payments(corrections.payment_lines(src.raw_payments(), src.raw_updates(), holders))
+    status = F.col("transaction_status")
+    expected = current.groupBy(F.to_date("transaction_date").alias("day"), "transaction_type", "channel").agg(
+        F.count(F.lit(1)), *[F.count_if(F.coalesce(status == s, F.lit(False))) for s in ("Success", "Failed", "Pending")],
+        F.coalesce(F.sum(F.when(status == "Success", F.col("amount"))), F.lit(0)))
+    rows = rows_of(job.table())
+    assert rows and rows == rows_of(expected)
+
+
+def test_artificial_payments_of_odd_rows(spark, fresh_store):
+    src = SourceTables(spark, ODD)
+    holders = cleaning.clean_holders(src.raw_holders(), on_bad_age="drop")
+    payments = cleaning.clean_payments(src.raw_payments(), holders)
+    made = synthetic.artificial_payments(payments, synthetic.artificial_holders(holders))
+    kinds = ["transaction_type", "channel", "transaction_status", "branch"]
+    assert rows_of(made.groupBy(*kinds).count()) == rows_of(payments.groupBy(*kinds).count())
