@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from table_checks import SMALL, assert_same_rows, duck, duck_rows, rows_of
 from ledgerlens import schemas
+from ledgerlens.functions import dates
 from ledgerlens.operators import cleaning
 from ledgerlens.operators.cleaning_sql import (
     CLEAN_ACCOUNT_HOLDERS_SQL, CLEAN_PAYMENTS_SQL, CLEAN_TABLES_SQL, CLEANING_SUMMARY_SQL,
@@ -179,3 +180,13 @@ def test_hot_keys_keep_one_copy_and_quarantine_the_rest(spark):
     assert clean.count() + rejected.count() == raw.count()
     summary = {r.table_name: r for r in cleaning.cleaning_summary(holders, raw).collect()}["transactions"]
     assert (summary.rows_in, summary.removed_duplicates, summary.rows_out) == (1450, 1048, 402)
+
+
+def test_filters_on_cleaned_lines_do_not_parse_them_again(spark):
+    # Made up for the test.
+    values = ("T1", "C1", " 05/03/2026 10:20 ", "upi", "1.005", "success", "app", None, "a.csv", 1, dt.datetime(2026, 3, 5))
+    lines = spark.createDataFrame([values], schemas.RAW_PAYMENTS)
+    kept = cleaning.clean_payment_lines(lines).filter(F.col(cleaning.REASON).isNull() & (F.col("transaction_date") > "2026-01-01"))
+    assert [(r.transaction_date, float(r.amount)) for r in kept.collect()] == [(dt.datetime(2026, 3, 5, 10, 20), 1.0)]
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(dates.ISO_DATETIME) == 1
