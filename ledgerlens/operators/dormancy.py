@@ -12,7 +12,6 @@ import datetime as dt
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,5 +73,8 @@ def dormancy_scores(holders: DataFrame, payments: DataFrame, today: dt.date, mon
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=REGULARISATION),
     ]).fit(known.withColumn("label", F.col("dormant").cast("double")))
-    scored = model.transform(holder_features(holders, payments, today))
-    return scored.select("customer_id", F.get(vector_to_array("probability"), F.lit(1)).alias("dormancy_score"))
+    # The model is a weighted sum, so plain columns give the scores, and the result needs no fitted objects.
+    logistic = model.stages[-1]
+    weighted = [F.lit(float(w)) * F.col(c) for c, w in zip(FEATURES, logistic.coefficients)]
+    margin = sum(weighted, F.lit(float(logistic.intercept)))
+    return holder_features(holders, payments, today).select("customer_id", (1 / (1 + F.exp(-margin))).alias("dormancy_score"))

@@ -34,3 +34,10 @@ def test_later_payments_change_no_score(spark):
     before = dormancy.dormancy_scores(holders, payments.filter(F.col("transaction_date") < "2026-07-01"), forecasts.QUARTER)
     assert rows_of(before) == rows_of(dormancy.dormancy_scores(holders, payments, forecasts.QUARTER))
     assert dormancy.dormancy_scores(holders.limit(0), payments, forecasts.QUARTER).count() == 0
+
+
+def test_scores_need_no_fitted_objects(spark):
+    holders, payments = clean_tables(spark, SMALL, materialize=True)
+    scores = dormancy.dormancy_scores(holders, payments, forecasts.QUARTER)
+    assert "UDF" not in scores._jdf.queryExecution().optimizedPlan().toString()
+    assert all(0 <= r.dormancy_score <= 1 for r in scores.collect())
