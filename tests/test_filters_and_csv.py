@@ -209,3 +209,10 @@ def test_clean_csv_is_sorted_and_complete(spark, fresh_store):
         keys = [r[0] for f in files for r in csv_jobs.read_clean_csv(spark, f, schema).select(key).collect()]
         assert keys == sorted(keys)
         assert rows_of(csv_jobs.read_clean_csv(spark, f"{fresh_store}/clean/{table}", schema)) == rows_of(expected)
+
+
+def test_large_csv_is_written_as_many_files(spark, tmp_path):
+    rows = spark.range(2 * extracts.CSV_FILE_ROWS + 1).coalesce(1)
+    csv_jobs.write_clean_csv(rows, str(tmp_path / "ids"))
+    assert len(list((tmp_path / "ids").glob("part-*.csv"))) == 3
+    assert csv_jobs.read_clean_csv(spark, str(tmp_path / "ids"), "id bigint").distinct().count() == rows.count()
