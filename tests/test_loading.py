@@ -240,3 +240,15 @@ def test_a_holder_with_most_payments_is_split(spark):
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+def test_a_run_compares_the_stored_ids_once(spark, fresh_store, monkeypatch):
+    calls = []
+    read_parts = TableStore.read_parts
+    monkeypatch.setattr(TableStore, "read_parts", lambda self, *args, **kwargs: calls.append(args) or read_parts(self, *args, **kwargs))
+    raw = SourceTables(spark, SMALL).raw_payments()
+    holders = cleaning.clean_holders(SourceTables(spark, SMALL).raw_holders())
+    files = raw.select("extract_file").distinct().count()
+    job = incremental.IncrementalPaymentLoad(TableStore(spark, fresh_store), "once")
+    assert job.run(raw, holders, files_per_batch=files // 3) >= 3 and len(calls) == 1
+    assert rows_of(job.table()) == rows_of(cleaning.clean_payments(raw, holders))
