@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -190,3 +191,10 @@ def test_filters_on_cleaned_lines_do_not_parse_them_again(spark):
     assert [(r.transaction_date, float(r.amount)) for r in kept.collect()] == [(dt.datetime(2026, 3, 5, 10, 20), 1.0)]
     plan = kept._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count(dates.ISO_DATETIME) == 1
+
+
+def test_generated_code_leaves_room_for_the_reports(spark, capsys):
+    # The JVM compiles methods of up to 8,000 bytes; a report's own steps join the cleaning in one method.
+    cleaning.clean_payment_lines(spark.createDataFrame(PAYMENTS, schemas.RAW_PAYMENTS)).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 4000

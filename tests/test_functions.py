@@ -176,3 +176,12 @@ _amounts = st.one_of(
 def test_indian_currency_text_agrees_with_python_formatting(spark, values):
     got = [r[0] for r in one_col(spark, values, "double").select(money.inr_text(F.col("v"))).collect()]
     assert got == [_inr_python(v) for v in values]
+
+
+def test_titles_of_several_columns_follow_the_same_rule(spark):
+    rows = [("None", " KESTREL  bay", None), ("Old Market", "o'brien", "NA"), ("A b", "İzmir\u2003", "\u00a0"), ("x\x7f", "Ab\n", "Ab")]
+    df = spark.createDataFrame(rows, "a string, b string, c string")
+    together = text.with_clean_titles(df, {"a": None, "b": None, "c": "no branch"}).collect()
+    assert together == df.select(text.clean_title("a").alias("a"), text.clean_title("b").alias("b"), text.clean_title("c", "no branch").alias("c")).collect()
+    assert [tuple(r) for r in together][:2] == [(None, "Kestrel  Bay", "No Branch"), ("Old Market", "O'Brien", "No Branch")]
+    assert tuple(together[3]) == ("X\x7f", "Ab", "Ab")
