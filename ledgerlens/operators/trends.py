@@ -99,11 +99,13 @@ def month_over_month_value(payments: DataFrame) -> DataFrame:
     monthly = payments.groupBy(F.trunc(F.col("transaction_date").cast("date"), "month").alias("m")).agg(
         F.coalesce(F.sum(success_amount()), F.lit(0)).alias("value")
     )
-    previous = monthly.select(F.add_months("m", 1).alias("m"), F.col("value").alias("previous"))
+    # A row per month is left, so one window sees them all, and the payments are read only once.
+    in_time = Window.orderBy("m")
+    previous = F.when(F.lag("m").over(in_time) == F.add_months("m", -1), F.lag("value").over(in_time))
     total = money_half_even(F.col("value"))
     prev = money_half_even(F.col("previous"))
     return (
-        monthly.join(previous, "m", "left")
+        monthly.withColumn("previous", previous)
         .select(
             F.date_format("m", "yyyy-MM").alias("month"),
             total.alias("total_value"),

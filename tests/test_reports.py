@@ -159,3 +159,15 @@ def test_success_reports_of_a_few_payments(spark):
     assert got["type_success_report"] == [("ATM", 1, 500.0, 500.0, 25.0), ("UPI", 2, 150.01, 75.01, 50.0)]
     assert got["branch_success_report"] == [("A", 2, 600.0, 300.0), ("B", 1, 50.01, 50.01)]
     assert got["channel_distribution"] == [("Mobile", 2, 150.01, 50.0), ("Atm", 1, 500.0, 25.0), ("Internet", 1, 9.0, 25.0)]
+
+
+def test_monthly_change_reads_the_payments_once_and_skips_gaps(spark, capsys):
+    # Made up for the test: no payment in March.
+    payments = spark.range(1, 5).selectExpr(
+        "CAST(make_date(2025, IF(id < 3, id, id + 1), 5) AS TIMESTAMP_NTZ) AS transaction_date",
+        "'Success' AS transaction_status", "CAST(id * 100 AS DECIMAL(18,2)) AS amount")
+    report = trends.month_over_month_value(payments)
+    assert [tuple(r) for r in report.collect()] == [
+        ("2025-01", 100.0, None, None), ("2025-02", 200.0, 100.0, 100.0), ("2025-04", 300.0, None, None), ("2025-05", 400.0, 300.0, 33.33)]
+    report.explain("simple")
+    assert capsys.readouterr().out.split("== Initial Plan ==")[0].count("Range (") == 1
