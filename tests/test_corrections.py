@@ -187,3 +187,12 @@ def test_live_summary_for_any_batches_order_and_after_a_stop(spark, fresh_store)
 
 def test_live_summary_before_any_payment(spark, fresh_store):
     assert LiveDailySummary(store(spark), "nothing").table().collect() == []
+
+
+def test_delays_are_found_once_for_all_figures(spark, capsys):
+    # Made up for the test: one payment per hour of delay.
+    settled = spark.range(100).selectExpr("'UPI' AS transaction_type", "'Mobile' AS channel", "CAST(id AS DOUBLE) AS delay_hours")
+    report = corrections.settlement_delay_by_channel(settled)
+    assert rows_of(report) == [("UPI", "Mobile", 100, 100, 49.0, 89.0, 98.0)]
+    report.explain()
+    assert "Range (" not in capsys.readouterr().out
