@@ -1,26 +1,22 @@
 """The dashboard's daily summary, kept current while payments and their corrections stream in.
 
-Spark's state store holds two lines per payment: the first one of the payment extract, which
-decides whether the payment counts, and the latest valid one, which gives its values. A batch
-therefore touches only the payments that it has lines for. When a payment changes, its old line is
-taken out of its group and the new one is put in; only these movements, summed by group, are
-stored per micro-batch. The order in which lines arrive doesn't matter, nor do repeated lines.
+The store holds two lines per payment: the first one of the payment extract, which decides
+whether the payment counts, and the latest valid one, which gives its values. Every micro-batch
+adds a part with these two among its own lines, and looks up the earlier parts only for the
+payments that it has lines for. When a payment changes, its old line is taken out of its group and
+the new one is put in; only these movements, summed by group, enter the summary. The order in
+which lines arrive doesn't matter, nor do repeated lines.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
-from pyspark.sql.streaming.stateful_processor import TimerValues
+from pyspark.sql.streaming import StreamingQuery
 
 from .. import schemas
 from ..operators import cleaning, corrections
-from ..session import rocksdb_state
 from ..sources import TableStore
 from .payments import batch_key
 
@@ -29,66 +25,51 @@ COUNTS = {"success_payments": "Success", "failed_payments": "Failed", "pending_p
 SUMMARY = T.StructType([
     T.StructField("day", T.DateType()), T.StructField("transaction_type", T.StringType()), T.StructField("channel", T.StringType()),
     *[T.StructField(c, T.LongType()) for c in ("payments", *COUNTS)], T.StructField("success_value", schemas.MONEY)])
-#: A line as the state keeps it, written as JSON.
-LINE = ("extract_file string, line_no bigint, later int, sound boolean, "
-        "day date, transaction_type string, channel string, transaction_status string, amount decimal(18,2)")
-
-
-def _place(line: str) -> tuple:
-    values = json.loads(line)
-    return values["extract_file"], values["line_no"], values["later"]
-
-
-def _current(first: str | None, latest: str | None) -> str | None:
-    """The line that gives a payment its values; none if its first line broke a rule or hasn't come."""
-    if first is None or not json.loads(first)["sound"]:
-        return None
-    return latest if latest is not None and _place(latest) > _place(first) else first
-
-
-class PaymentFollower(StatefulProcessor):
-    """Takes new lines of a payment into its state; gives the line left (-1) and the one entered (+1)."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.lines = handle.getValueState("lines", "first string, latest string")
-
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
-        stored = first, latest = self.lines.get() or (None, None)
-        for row in rows:
-            if row.may_be_first and (first is None or _place(row.line) < _place(first)):
-                first = row.line
-            if row.valid and (latest is None or _place(row.line) > _place(latest)):
-                latest = row.line
-        if (first, latest) == tuple(stored):
-            return
-        self.lines.update((first, latest))
-        before, after = _current(*stored), _current(first, latest)
-        if before != after:
-            yield from (Row(line=line, n=n) for line, n in ((before, -1), (after, 1)) if line is not None)
-
-    def close(self) -> None:
-        pass
-
-
-def movements(payments: DataFrame, updates: DataFrame, holders: DataFrame) -> DataFrame:
-    """Lines that leave (n = -1) and enter (n = 1) the current payments, from both raw streams."""
-    later = F.col(corrections.LATER)
-    both = payments.withColumn(corrections.LATER, F.lit(0)).unionByName(updates.withColumn(corrections.LATER, F.lit(1)))
+#: A cleaned line; its place comes first, so lines compare by their order.
+LINE = T.StructType([
+    T.StructField("place", T.StructType([T.StructField("extract_file", T.StringType()), T.StructField("line_no", T.LongType()),
+                                         T.StructField(corrections.LATER, T.IntegerType())])),
+    T.StructField("sound", T.BooleanType()), *SUMMARY.fields[:len(GROUP)],
+    T.StructField("transaction_status", T.StringType()), T.StructField("amount", schemas.MONEY)])
+#: What one batch knows of a payment.
+DECISIVE = T.StructType([
+    T.StructField("transaction_id", T.StringType()), T.StructField("first", LINE), T.StructField("latest", LINE),
+    T.StructField("batch", T.StringType())])
+
+
+def decisive_lines(lines: DataFrame, holders: DataFrame) -> DataFrame:
+    """The first payment line and the latest valid line of every payment among raw ``lines``."""
     sound = F.isnull(cleaning.REASON)
-    checked = cleaning.check_holders(cleaning.clean_payment_lines(both), holders).withColumns(
-        {"sound": sound, "day": F.to_date("transaction_date")})
-    lines = checked.select("transaction_id", F.to_json(F.struct(*[part.split()[0] for part in LINE.split(", ")])).alias("line"),
-                           (later == 0).alias("may_be_first"), (sound & F.isnotnull("transaction_status")).alias("valid"))
-    return lines.filter("may_be_first or valid").groupBy("transaction_id").transformWithState(
-        PaymentFollower(), "line string, n int", outputMode="Update", timeMode="None")
-
-
-def summed_movements(moved: DataFrame) -> DataFrame:
-    """What the moved lines add to each group of the summary; figures may be negative."""
-    line = moved.select("n", F.from_json("line", LINE).alias("line")).select("n", "line.*")
+    checked = cleaning.check_holders(cleaning.clean_payment_lines(lines), holders).withColumns(
+        {"sound": sound, "day": F.to_date("transaction_date"), "place": F.struct(*corrections.PLACE)})
+    line = F.struct(*LINE.names)
+    found = checked.groupBy("transaction_id").agg(
+        F.min(F.when(F.col(corrections.LATER) == 0, line)).alias("first"),
+        F.max(F.when(sound & F.isnotnull("transaction_status"), line)).alias("latest"))
+    return found.filter(F.isnotnull("first") | F.isnotnull("latest"))
+
+
+def _current(first: Column, latest: Column) -> Column:
+    """The line that gives a payment its values; null if its first line broke a rule or hasn't come."""
+    return F.when(first.sound, F.when(latest.place > first.place, latest).otherwise(first))
+
+
+def summed_movements(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """What the lines of a batch change in each group of the summary; figures may be negative.
+
+    ``new`` has one row per payment; ``earlier`` has those of all batches before.
+    """
+    known = earlier.join(new.select("transaction_id"), "transaction_id", "left_semi").groupBy("transaction_id").agg(
+        F.min("first").alias("known_first"), F.max("latest").alias("known_latest"))
+    before = _current(F.col("known_first"), F.col("known_latest"))
+    after = _current(F.least("known_first", "first"), F.greatest("known_latest", "latest"))
+    changed = new.join(known, "transaction_id", "left").select(before.alias("before"), after.alias("after")).filter(
+        ~F.col("before").eqNullSafe(F.col("after")))
+    moved = changed.select(F.inline(F.array(
+        F.struct(F.col("before").alias("line"), F.lit(-1).alias("n")), F.struct(F.col("after").alias("line"), F.lit(1).alias("n")))))
     status = F.col("transaction_status")
     value = F.sum(F.when(status == "Success", F.col("amount") * F.col("n")).otherwise(F.lit(0)))
-    return line.groupBy(*GROUP).agg(
+    return moved.filter(F.isnotnull("line")).select("n", "line.*").groupBy(*GROUP).agg(
         F.sum("n").alias("payments"), *[F.sum(F.when(status == s, F.col("n")).otherwise(0)).alias(c) for c, s in COUNTS.items()],
         value.cast(schemas.MONEY).alias("success_value"))
 
@@ -98,20 +79,26 @@ class LiveDailySummary:
 
     def __init__(self, st: TableStore, namespace: str):
         self.store = st
-        self.movements_table = f"{namespace}/movements"
+        self.lines_table = f"{namespace}/decisive_lines"
+        self.movements_table = f"{namespace}/summed_movements"
         self.summary_table = f"{namespace}/daily_summary"
-        self.checkpoint = f"{st.root}/{namespace}/_checkpoint"
+        self.checkpoint = f"{st.root}/{namespace}/_summary_progress"
 
     def start(self, payments: DataFrame, updates: DataFrame, holders: DataFrame) -> StreamingQuery:
+        later = corrections.LATER
+        both = payments.withColumn(later, F.lit(0)).unionByName(updates.withColumn(later, F.lit(1)))
+
         def handle(batch: DataFrame, batch_id: int) -> None:
-            if not self.store.append(self.movements_table, summed_movements(batch), batch_key(batch_id)):
-                # Stored before a stop: the batch must still be read, or the state would lack its lines.
-                batch.write.format("noop").mode("overwrite").save()
-            self.store.replace(self.summary_table, self._summary(before=batch_key(batch_id + 1)))
-
-        writer = movements(payments, updates, holders).writeStream.outputMode("update").foreachBatch(handle)
-        with rocksdb_state(self.store.spark):
-            return writer.option("checkpointLocation", self.checkpoint).trigger(availableNow=True).start()
+            # A batch that is run again sees what it saw the first time, and adds no part twice.
+            key, following = batch_key(batch_id), batch_key(batch_id + 1)
+            self.store.append(self.lines_table, decisive_lines(batch, holders).withColumn("batch", F.lit(key)), key)
+            new = self.store.read_parts(self.lines_table, DECISIVE, before=following).filter(F.col("batch") == key)
+            earlier = self.store.read_parts(self.lines_table, DECISIVE, before=key)
+            self.store.append(self.movements_table, summed_movements(new, earlier), key)
+            self.store.replace(self.summary_table, self._summary(before=following))
+
+        writer = both.writeStream.foreachBatch(handle)
+        return writer.option("checkpointLocation", self.checkpoint).trigger(availableNow=True).start()
 
     def _summary(self, before: str | None = None) -> DataFrame:
         parts = self.store.read_parts(self.movements_table, SUMMARY, before=before)

@@ -15,7 +15,7 @@ from ledgerlens.operators.cleaning_sql import CLEAN_TABLES_SQL
 from ledgerlens.operators.ordering import exact_quantiles, with_following
 from ledgerlens.plans import correction_jobs, reports, streaming_jobs
 from ledgerlens.plans.common import clean_tables, sources, store
-from ledgerlens.streaming.daily_summary import DAILY_SUMMARY_DUCKDB, LiveDailySummary
+from ledgerlens.streaming.daily_summary import DAILY_SUMMARY_DUCKDB, DECISIVE, LiveDailySummary, decisive_lines, summed_movements
 from ledgerlens.streaming.payments import payment_stream
 from ledgerlens.streaming.settlements import OverdueSettlements
 
@@ -185,6 +185,14 @@ def test_live_summary_for_any_batches_order_and_after_a_stop(spark, fresh_store)
     assert rows_of(job.table()) == duck_rows(duck(SMALL), CLEAN_TABLES_SQL + DAILY_SUMMARY_DUCKDB)
 
 
+def test_live_summary_follows_payments_without_python(spark, capsys):
+    new = spark.createDataFrame([], DECISIVE)
+    summed_movements(new, new).explain()
+    decisive_lines(spark.createDataFrame([], schemas.RAW_PAYMENTS).withColumn("later", F.lit(0)),
+                   spark.createDataFrame([], schemas.CLEAN_HOLDERS)).explain()
+    assert "Python" not in capsys.readouterr().out
+
+
 def test_live_summary_before_any_payment(spark, fresh_store):
     assert LiveDailySummary(store(spark), "nothing").table().collect() == []
 
