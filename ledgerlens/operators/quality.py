@@ -81,18 +81,23 @@ def raw_column_profile(raw_holders: DataFrame, raw_payments: DataFrame) -> DataF
     non-null raw values exactly as written (a spelling such as 'NA' is a distinct
     value that is also counted as missing).
     """
-    long = _long_form(raw_holders, "account_holders", schemas.HOLDER_BUSINESS_COLUMNS).unionByName(
-        _long_form(raw_payments, "payments", schemas.PAYMENT_BUSINESS_COLUMNS)
-    )
-    per_value = long.groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    names = [("account_holders", c) for c in schemas.HOLDER_BUSINESS_COLUMNS] + [("payments", c) for c in schemas.PAYMENT_BUSINESS_COLUMNS]
+
+    def cells(raw: DataFrame, table: str) -> DataFrame:
+        # Most values occur once, so a number instead of both names makes every row of the shuffle shorter.
+        return raw.select(F.inline(F.array(*[
+            F.struct(F.lit(i).alias("cell"), F.col(c).alias("value")) for i, (t, c) in enumerate(names) if t == table])))
+
+    per_value = cells(raw_holders, "account_holders").unionByName(cells(raw_payments, "payments")).groupBy("cell", "value").agg(
+        F.count(F.lit(1)).alias("n"))
     missing = text.is_null_token(F.col("value"))
-    return per_value.groupBy("table_name", "column_name").agg(
+    return per_value.groupBy("cell").agg(
         F.sum("n").alias("total_rows"),
         F.sum(F.when(missing, F.col("n")).otherwise(0)).alias("null_values"),
         F.sum(F.when(text.is_padded(F.col("value")), F.col("n")).otherwise(0)).alias("padded_values"),
         F.count("value").alias("distinct_values"),
     ).select(
-        "table_name", "column_name",
+        *[F.get(F.array(*[F.lit(n[k]) for n in names]), F.col("cell")).alias(name) for k, name in enumerate(("table_name", "column_name"))],
         *[F.col(c).cast("bigint").alias(c) for c in ("total_rows", "null_values", "padded_values", "distinct_values")],
     )
 

@@ -224,3 +224,10 @@ def test_learned_clusters_are_reproducible(spark):
     again = rows_of(clustering.learned_spend_clusters(spark, SMALL).select("customer_id", "cluster"))
     assert first == again
     assert {c for _, c in first} <= {1, 2, 3, 4}
+
+
+def test_raw_column_profile_sends_no_names_and_matches_no_patterns(spark, capsys):
+    src = SourceTables(spark, SMALL)
+    quality.raw_column_profile(src.raw_holders(), src.raw_payments()).explain()
+    plan = capsys.readouterr().out
+    assert "RLIKE" not in plan and "hashpartitioning(cell" in plan
