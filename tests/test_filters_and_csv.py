@@ -216,3 +216,9 @@ def test_large_csv_is_written_as_many_files(spark, tmp_path):
     csv_jobs.write_clean_csv(rows, str(tmp_path / "ids"))
     assert len(list((tmp_path / "ids").glob("part-*.csv"))) == 3
     assert csv_jobs.read_clean_csv(spark, str(tmp_path / "ids"), "id bigint").distinct().count() == rows.count()
+
+
+def test_view_intervals_are_looked_up_by_day(spark, fresh_store, capsys):
+    holders, payments = clean_tables(spark, SMALL, materialize=True)
+    views.ViewScope(sources(spark, SMALL).saved_views(), holders, payments).success_by_customer().explain()
+    assert "BroadcastHashJoin [paid_day" in capsys.readouterr().out
