@@ -41,13 +41,14 @@ def clean_account_holders(spark: SparkSession, source_dir: str) -> DataFrame:
 def write_clean_payments(spark: SparkSession, payments: DataFrame) -> str:
     """Write clean payments partitioned by month ('yyyy-MM' of the payment time).
 
-    Rows are sorted by payment time within each task, so the Parquet row-group
-    statistics let date filters skip row groups inside a month as well. Returns the new
-    version's folder; the caller publishes it.
+    The rows of a month are brought together first, in tasks of about the same size however
+    large the table is, so a month gets few files and no task sorts much. Rows are sorted by
+    payment time within each task, so the Parquet row-group statistics let date filters skip
+    row groups inside a month as well. Returns the new version's folder; the caller publishes it.
     """
     return store(spark).write(
         PAYMENTS_TABLE,
-        payments.withColumn("month", F.date_format("transaction_date", "yyyy-MM")).sortWithinPartitions(
+        payments.withColumn("month", F.date_format("transaction_date", "yyyy-MM")).hint("rebalance", F.col("month")).sortWithinPartitions(
             "month", "transaction_date"
         ),
         partition_by=["month"],

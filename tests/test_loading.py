@@ -13,6 +13,7 @@ from ledgerlens import schemas
 from ledgerlens.operators import cleaning
 from ledgerlens.operators.joins import join_holders
 from ledgerlens.plans import incremental, reports, storage_jobs
+from ledgerlens.plans.cleaning_jobs import write_clean_payments
 from ledgerlens.plans.common import clean_tables, store
 from ledgerlens.sources import SourceTables, TableStore
 from ledgerlens.sources.extracts import SOURCE_FORMAT_KEY
@@ -252,3 +253,11 @@ def test_a_run_compares_the_stored_ids_once(spark, fresh_store, monkeypatch):
     job = incremental.IncrementalPaymentLoad(TableStore(spark, fresh_store), "once")
     assert job.run(raw, holders, files_per_batch=files // 3) >= 3 and len(calls) == 1
     assert rows_of(job.table()) == rows_of(cleaning.clean_payments(raw, holders))
+
+
+def test_months_get_few_files_from_many_tasks(spark, fresh_store):
+    # Made up for the test: payments of two months, spread over 16 tasks.
+    month = F.when(F.col("id") % 2 == 0, "2026-01-05").otherwise("2026-02-05").cast("timestamp_ntz")
+    payments = spark.range(0, 1600, 1, 16).select(F.col("id").cast("string").alias("transaction_id"), month.alias("transaction_date"))
+    stored = spark.read.parquet(write_clean_payments(spark, payments))
+    assert stored.count() == 1600 and len(stored.inputFiles()) <= 4
