@@ -87,8 +87,11 @@ def store_quarantine(spark: SparkSession, table: str, reasons: DataFrame, raw: D
     """Store rejected rows with their raw values; return (key, extract_file, line_no,
     reason) read back from the stored quarantine, so the rules run once."""
     lines = [key, "extract_file", "line_no"]
-    # Copies share their raw values, so one raw row per delivered line is enough.
-    quarantined = reasons.join(raw.dropDuplicates(["extract_file", "line_no"]), lines)
+    # Copies share their raw values, so one raw row per delivered line is enough. Only rejected lines are
+    # searched for copies: they are few, and all raw values would otherwise be sorted and moved once more.
+    counted = reasons.groupBy(*lines, cleaning.REASON).agg(F.count(F.lit(1)).alias("_times"))
+    found = counted.join(raw, lines).dropDuplicates([*lines, cleaning.REASON])
+    quarantined = found.withColumn("_time", F.explode(F.sequence(F.lit(1), F.col("_times")))).drop("_time", "_times")
     st = store(spark)
     return st.read_path(st.replace(table, quarantined)).select(*lines, cleaning.REASON)
 

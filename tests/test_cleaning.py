@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from table_checks import SMALL, assert_same_rows, duck, duck_rows, rows_of
 from ledgerlens import schemas
-from ledgerlens.functions import dates
+from ledgerlens.functions import dates, text
 from ledgerlens.operators import cleaning
 from ledgerlens.operators.cleaning_sql import (
     CLEAN_ACCOUNT_HOLDERS_SQL, CLEAN_PAYMENTS_SQL, CLEAN_TABLES_SQL, CLEANING_SUMMARY_SQL,
     REJECTED_HOLDER_ROWS_SQL, REJECTED_PAYMENT_ROWS_SQL,
 )
-from ledgerlens.sources import SourceTables
+from ledgerlens.plans import cleaning_jobs
+from ledgerlens.sources import SourceTables, TableStore
 
 T0 = dt.datetime(2025, 3, 5, 12, 0)
 
@@ -198,3 +199,30 @@ def test_generated_code_leaves_room_for_the_reports(spark, capsys):
     cleaning.clean_payment_lines(spark.createDataFrame(PAYMENTS, schemas.RAW_PAYMENTS)).explain("codegen")
     sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert sizes and max(sizes) < 4000
+
+
+def test_missing_spelling_that_looks_like_a_title(spark):
+    raw = spark.createDataFrame([("None",), ("Nonesuch",), ("NA",), (None,), ("self-employed",)], "c string")
+    assert [r.c for r in text.with_clean_titles(raw, {"c": None}).collect()] == [None, "Nonesuch", None, None, "Self-Employed"]
+
+
+def test_quarantine_looks_for_copies_among_rejected_lines_only(spark, fresh_store, capsys):
+    # Made up for the test: a line delivered three times, rejected twice as a copy, beside a good one.
+    raw = spark.createDataFrame([("T1", "a", 1, "x")] * 3 + [("T2", "a", 2, "y")], "k string, extract_file string, line_no bigint, v string")
+    reasons = spark.createDataFrame([("T1", "a", 1, "duplicate")] * 2, "k string, extract_file string, line_no bigint, reason string")
+    stored = []
+
+    class Kept(TableStore):
+        def replace(self, table, df, partition_by=None):
+            stored.append(df)
+            return super().replace(table, df, partition_by)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(cleaning_jobs, "store", lambda session: Kept(session, fresh_store))
+        got = cleaning_jobs.store_quarantine(spark, "quarantine_test", reasons, raw, "k")
+    assert [tuple(r) for r in got.collect()] == [("T1", "a", 1, "duplicate")] * 2
+    assert [r.v for r in stored[0].collect()] == ["x", "x"]
+    stored[0].explain()
+    plan = capsys.readouterr().out
+    # The aggregation that drops copies stands above the join.
+    assert "first(v" in plan and plan.index("first(v") < plan.index("Join")
