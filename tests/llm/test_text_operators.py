@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from ledgerlens.llm import language_id, near_duplicates, quality_rules, repeated_passages, token_counts
@@ -94,6 +95,19 @@ def test_repeated_passages_equal_brute_force(spark, monkeypatch, block, length):
         assert got[i].n_removed == cut.sum() and got[i].n_bytes == len(body)
 
 
+def test_chunks_of_short_texts_are_made_and_cut_together():
+    bodies = [" ".join(words(k, 60)).encode() for k in range(40)] + [None, b"short"]
+    frame = pd.DataFrame({"text_id": range(len(bodies)), "body": bodies})
+    (chunks,) = repeated_passages._chunks(iter([frame]), 200)
+    alone = pd.concat([c for k in range(len(bodies)) for c in repeated_passages._chunks(iter([frame[k:k + 1]]), 200)])
+    assert chunks.to_numpy().tolist() == alone.to_numpy().tolist()
+
+    wanted = chunks.assign(variants=2).groupby("text_id").agg(list).map(np.array).reset_index()
+    (cut,) = repeated_passages._cut_chunks(iter([wanted.merge(frame, on="text_id")]))
+    assert cut["body"].tolist() == [bodies[c.text_id][c.start:c.start + c.size] for c in chunks.itertuples()]
+    assert cut["content"].tolist() == chunks["content"].tolist()
+
+
 def test_quality_rules(spark):
     good = [" ".join(words(k % 7, 80)) for k in range(30)]
     junk = [" ".join(w + "&&&" for w in words(0, 80)) for _ in range(30)]
