@@ -1,7 +1,7 @@
 """Saved-view jobs: every dashboard report for all saved views in one run.
 
-The clean tables are materialised once per job (each view report reads them in
-several branches) and the views' signature mapping is built once per scope.
+The clean tables are materialised once per job, the payments with their holder's city
+(each view report reads them in several branches), and the views' signature mapping is built once per scope.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import insights, views
-from .common import clean_tables, sources
+from .common import clean_tables, clean_tables_with_city, sources
 
 
 def _inputs(spark: SparkSession, source_dir: str, materialize: bool = True):
@@ -19,7 +19,7 @@ def _inputs(spark: SparkSession, source_dir: str, materialize: bool = True):
 
 
 def _scope(spark: SparkSession, source_dir: str) -> views.ViewScope:
-    return views.ViewScope(*_inputs(spark, source_dir))
+    return views.ViewScope(sources(spark, source_dir).saved_views(), *clean_tables_with_city(spark, source_dir))
 
 
 def view_payments(spark: SparkSession, source_dir: str) -> DataFrame:

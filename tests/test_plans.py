@@ -86,3 +86,8 @@ def test_duplicate_report_needs_no_join(spark):
 
     plan = optimized_of(quality.duplicate_payment_report(SourceTables(spark, SMALL).raw_payments()))
     assert "Join" not in plan
+
+
+def test_view_reports_read_stored_cities(spark):
+    scope = saved_views._scope(spark, SMALL)
+    assert "Join" not in optimized_of(scope.paid)
