@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import insights, views
-from .common import clean_tables, clean_tables_with_city, sources
+from .common import clean_tables, clean_tables_with_city, sources, store
 
 
 def _inputs(spark: SparkSession, source_dir: str, materialize: bool = True):
@@ -53,7 +53,8 @@ def view_city_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def view_insights(spark: SparkSession, source_dir: str) -> DataFrame:
     """Insight cards of every saved view, built from the per-view reports."""
-    scope = _scope(spark, source_dir)
+    scope, st = _scope(spark, source_dir), store(spark)
+    scope.store_aggregates(lambda name, table: st.read_path(st.write(f"intermediate/{name}", table), table.schema))
     kpis = views.view_kpis(scope)
     breakdowns = views.breakdowns_from_cube(scope.cube())
     seg = views.view_segment_summary(scope)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from table_checks import SMALL
 from ledgerlens.operators import dashboard, views
 from ledgerlens.plans import reports, saved_views, storage_jobs
-from ledgerlens.plans.common import clean_tables
+from ledgerlens.plans.common import clean_tables, store
 
 
 def plan_of(df) -> str:
@@ -88,6 +88,11 @@ def test_duplicate_report_needs_no_join(spark):
     assert "Join" not in plan
 
 
-def test_view_reports_read_stored_cities(spark):
+def test_view_reports_read_stored_cities_and_aggregates(spark):
     scope = saved_views._scope(spark, SMALL)
     assert "Join" not in optimized_of(scope.paid)
+    before = set(scope.cube().collect())
+    st = store(spark)
+    scope.store_aggregates(lambda name, table: st.read_path(st.write(f"intermediate/{name}", table), table.schema))
+    assert "Aggregate" not in optimized_of(scope.cube()) + optimized_of(scope.success_by_customer())
+    assert set(scope.cube().collect()) == before
